@@ -20,12 +20,19 @@ from marketbars.operators.clean import adjust_prices, conform_bars, trading_day
 VALUE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
+# A provider frame is one ticker's rows of one call.
+FRAME_KEY = ["ticker", "fetch_id"]
+
+
 def fetch_catalog(feed: DataFrame) -> DataFrame:
-    """One row per fetch: ticker, fetched_at, landed_at and its row count."""
-    return feed.groupBy("fetch_id").agg(
-        F.any_value("ticker").alias("ticker"),
-        F.any_value("fetched_at").alias("fetched_at"),
-        F.any_value("landed_at").alias("landed_at"),
+    """One row per frame (ticker, fetch_id): fetched_at, landed_at and row count.
+
+    Keyed on the ticker too, so a stray row echoing another symbol under
+    the same call id never makes that call count as the other ticker's.
+    """
+    return feed.groupBy(*FRAME_KEY).agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -52,8 +59,8 @@ def latest_fetch_bars(feed: DataFrame) -> DataFrame:
     Rows without a parseable date are dropped; rows sharing a date with
     different values are all kept (they make the ticker's refresh invalid).
     """
-    newest = newest_fetches(fetch_catalog(feed)).select("fetch_id")
-    rows = feed.join(newest, "fetch_id", "left_semi")
+    newest = newest_fetches(fetch_catalog(feed)).select(*FRAME_KEY)
+    rows = feed.join(newest, FRAME_KEY, "left_semi")
     bars = adjust_prices(conform_bars(rows)).where(F.col("date").isNotNull())
     return bars.dropDuplicates()
 

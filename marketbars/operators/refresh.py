@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.clean import adjust_prices, conform_bars
-from marketbars.operators.feed import fetch_catalog, newest_fetches
+from marketbars.operators.feed import FRAME_KEY, fetch_catalog, newest_fetches
 from marketbars.schema import BAR_COLUMNS, PRICE_COLUMNS
 
 _VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -57,7 +57,7 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     job that writes both scans and aggregates the feed only once.
     """
     newest = newest_fetches(fetch_catalog(feed))
-    rows = feed.join(newest.select("fetch_id"), "fetch_id", "left_semi")
+    rows = feed.join(newest.select(*FRAME_KEY), FRAME_KEY, "left_semi")
     conformed = conform_bars(rows).where(F.col("date").isNotNull())
     days = _day_groups(conformed)
     if materialize is not None:
@@ -72,14 +72,14 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
             F.format_string("conflicting values on %d date(s)", F.col("dates")).alias("reason"),
         )
     )
-    accepted = days.where(F.col("agrees")).join(rejected.select("fetch_id"), "fetch_id", "left_anti")
+    accepted = days.where(F.col("agrees")).join(rejected.select(*FRAME_KEY), FRAME_KEY, "left_anti")
     bars = adjust_prices(accepted).select(*BAR_COLUMNS)
     return RefreshPlan(newest=newest, bars=bars, rejected=rejected)
 
 
 def refreshed_tickers(plan: RefreshPlan) -> DataFrame:
     """Tickers whose newest fetch is accepted (one row each)."""
-    return plan.newest.join(plan.rejected.select("fetch_id"), "fetch_id", "left_anti").select("ticker")
+    return plan.newest.join(plan.rejected.select(*FRAME_KEY), FRAME_KEY, "left_anti").select("ticker")
 
 
 def apply_refresh(stored: DataFrame, plan: RefreshPlan) -> DataFrame:
@@ -92,8 +92,8 @@ def refresh_report(stored: DataFrame, plan: RefreshPlan) -> DataFrame:
     """Per ticker: 'refreshed', 'rejected' or 'kept', with bar counts before and after."""
     before = stored.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars_before"))
     new_counts = plan.bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("_new"))
-    status = plan.newest.select("ticker", "fetch_id").join(
-        plan.rejected.select("fetch_id", F.lit(True).alias("_rej")), "fetch_id", "left"
+    status = plan.newest.select(*FRAME_KEY).join(
+        plan.rejected.select(*FRAME_KEY, F.lit(True).alias("_rej")), FRAME_KEY, "left"
     )
     outcome = F.when(F.col("_rej"), F.lit("rejected")).when(F.col("fetch_id").isNotNull(), "refreshed")
     joined = status.join(before, "ticker", "full").join(new_counts, "ticker", "left")
