@@ -1,0 +1,47 @@
+"""Provider calls on executors: ok, empty and failing symbols in one run."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from marketbars.operators.refresh import plan_refresh
+from marketbars.sources.provider import fetch_frames
+
+
+def make_stub_provider():
+    """Made-up provider for the test: formula bars, nothing for EMPTY, an error for BROKEN.
+
+    Built as a closure so executors receive its code rather than a reference
+    to this test module.
+    """
+
+    def stub_provider(symbol: str, period: str):
+        import pandas as pd
+
+        if symbol == "EMPTY":
+            return pd.DataFrame()
+        if symbol == "BROKEN":
+            raise ConnectionError("provider unreachable")
+        days = pd.date_range("2024-01-01", periods=5, freq="D", name="Date")
+        cols = pd.MultiIndex.from_product([["Open", "High", "Low", "Close", "Adj Close", "Volume"], [symbol]])
+        values = [[10.0 + i] * 5 + [1000.0] for i in range(5)]
+        return pd.DataFrame(values, index=days, columns=cols)
+
+    return stub_provider
+
+
+def test_fetch_frames_reports_every_request(spark):
+    stub_provider = make_stub_provider()
+    reqs = spark.createDataFrame(
+        [(1, "AAA", "5y"), (2, "EMPTY", "1mo"), (3, "BROKEN", "1y"), (4, "BBB", "1mo")],
+        "request_id long, symbol string, period string",
+    )
+    result = fetch_frames(reqs, stub_provider, concurrency=2)
+    status = {r["request_id"]: (r["status"], r["bars"], r["error"]) for r in result.status.collect()}
+    assert status[1] == ("ok", 5, None)
+    assert status[2] == ("empty", 0, None)
+    assert status[3][0] == "error" and "provider unreachable" in status[3][2]
+    assert result.bars.count() == 10
+    plan = plan_refresh(result.bars)
+    got = sorted((r["ticker"], r["date"]) for r in plan.bars.collect())
+    assert got[0] == ("AAA", dt.date(2024, 1, 1)) and len(got) == 10
