@@ -23,9 +23,10 @@ _VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
 class RefreshPlan(NamedTuple):
-    newest: DataFrame  # ticker, fetch_id, fetched_at: each ticker's newest fetch
-    bars: DataFrame  # the new history of every accepted ticker (Bronze columns)
-    rejected: DataFrame  # ticker, fetch_id, reason
+    newest: DataFrame  # ticker, fetch_id, fetched_at: each ticker's newest frame
+    bars: DataFrame  # the new history of every refreshed ticker (Bronze columns)
+    refreshed: DataFrame  # ticker, fetch_id: newest frames accepted
+    rejected: DataFrame  # ticker, fetch_id, reason: newest frames with conflicting days
 
 
 def _day_groups(conformed: DataFrame) -> DataFrame:
@@ -50,11 +51,15 @@ def _day_groups(conformed: DataFrame) -> DataFrame:
 
 
 def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> RefreshPlan:
-    """Choose, validate and price each ticker's newest fetch.
-
-    `materialize` (for example ``DataFrame.checkpoint``) is applied to the
-    per-day table that both the new bars and the rejections come from, so a
-    job that writes both scans and aggregates the feed only once.
+    """Choose, validate and price each ticker's newest frame.
+
+    The feed is read once: per-frame facts pick each ticker's newest frame,
+    its rows are grouped per day, and everything else (accepted bars,
+    refreshed and rejected tickers) derives from that per-day table.
+    `materialize` (for example ``DataFrame.checkpoint``) is applied to it,
+    so a job that writes bars and reports does not scan the feed twice.
+    A newest frame without any dated row has nothing to apply, and its
+    ticker keeps its stored history.
     """
     newest = newest_fetches(fetch_catalog(feed))
     rows = feed.join(newest.select(*FRAME_KEY), FRAME_KEY, "left_semi")
@@ -62,24 +67,22 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     days = _day_groups(conformed)
     if materialize is not None:
         days = materialize(days)
-    rejected = (
-        days.where(~F.col("agrees"))
-        .groupBy("ticker", "fetch_id")
-        .agg(F.count(F.lit(1)).alias("dates"))
-        .select(
-            "ticker",
-            "fetch_id",
-            F.format_string("conflicting values on %d date(s)", F.col("dates")).alias("reason"),
-        )
+    frames = days.groupBy(*FRAME_KEY).agg(
+        F.min(F.col("agrees").cast("int")).alias("_ok"),
+        F.count_if(~F.col("agrees")).alias("_bad_days"),
+    )
+    rejected = frames.where(F.col("_ok") == 0).select(
+        *FRAME_KEY, F.format_string("conflicting values on %d date(s)", F.col("_bad_days")).alias("reason")
     )
-    accepted = days.where(F.col("agrees")).join(rejected.select(*FRAME_KEY), FRAME_KEY, "left_anti")
+    refreshed = frames.where(F.col("_ok") == 1).select(*FRAME_KEY)
+    accepted = days.join(refreshed, FRAME_KEY, "left_semi")
     bars = adjust_prices(accepted).select(*BAR_COLUMNS)
-    return RefreshPlan(newest=newest, bars=bars, rejected=rejected)
+    return RefreshPlan(newest=newest, bars=bars, refreshed=refreshed, rejected=rejected)
 
 
 def refreshed_tickers(plan: RefreshPlan) -> DataFrame:
-    """Tickers whose newest fetch is accepted (one row each)."""
-    return plan.newest.join(plan.rejected.select(*FRAME_KEY), FRAME_KEY, "left_anti").select("ticker")
+    """Tickers whose newest frame is accepted (one row each)."""
+    return plan.refreshed.select("ticker")
 
 
 def apply_refresh(stored: DataFrame, plan: RefreshPlan) -> DataFrame:
@@ -92,15 +95,16 @@ def refresh_report(stored: DataFrame, plan: RefreshPlan) -> DataFrame:
     """Per ticker: 'refreshed', 'rejected' or 'kept', with bar counts before and after."""
     before = stored.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars_before"))
     new_counts = plan.bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("_new"))
-    status = plan.newest.select(*FRAME_KEY).join(
-        plan.rejected.select(*FRAME_KEY, F.lit(True).alias("_rej")), FRAME_KEY, "left"
+    outcomes = plan.refreshed.select("ticker", F.lit("refreshed").alias("_outcome")).unionByName(
+        plan.rejected.select("ticker", F.lit("rejected").alias("_outcome"))
     )
-    outcome = F.when(F.col("_rej"), F.lit("rejected")).when(F.col("fetch_id").isNotNull(), "refreshed")
-    joined = status.join(before, "ticker", "full").join(new_counts, "ticker", "left")
-    refreshed = F.col("fetch_id").isNotNull() & F.col("_rej").isNull()
+    feed_only = plan.newest.select("ticker")
+    tickers = feed_only.unionByName(stored.select("ticker")).distinct()
+    joined = tickers.join(outcomes, "ticker", "left").join(before, "ticker", "left").join(new_counts, "ticker", "left")
+    refreshed = F.col("_outcome") == "refreshed"
     return joined.select(
         "ticker",
-        F.coalesce(outcome, F.lit("kept")).alias("outcome"),
+        F.coalesce("_outcome", F.lit("kept")).alias("outcome"),
         F.coalesce("bars_before", F.lit(0)).cast("bigint").alias("bars_before"),
         F.when(refreshed, F.coalesce("_new", F.lit(0)))
         .otherwise(F.coalesce("bars_before", F.lit(0)))

@@ -153,12 +153,9 @@ def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed to Bronze with validation, quarantine and a rejection report."""
-    raw_path, gold_path = _run_stores(spark, "ingest-bronze")
+    raw_path, _ = _run_stores(spark, "ingest-bronze")
     runs.import_store(_stored(spark, data_dir), raw_path)
-    plan = rf.plan_refresh(_feed(spark, data_dir))
-    store.write_bars(plan.bars, raw_path)
-    plan.rejected.write.mode("overwrite").parquet(posixpath.join(raw_path, "_rejected"))
-    feed.feed_quarantine(_feed(spark, data_dir)).write.mode("overwrite").parquet(runs.quarantine_path(raw_path))
+    runs.ingest(spark, _feed(spark, data_dir), raw_path)
     return store.read_bars(spark, raw_path)
 
 

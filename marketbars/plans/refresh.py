@@ -60,6 +60,11 @@ def quarantine_path(raw_path: str) -> str:
     return posixpath.join(raw_path, "_quarantine")
 
 
+def rejected_path(raw_path: str) -> str:
+    """Rejected newest frames with their reason, kept beside the raw store."""
+    return posixpath.join(raw_path, "_rejected")
+
+
 def finished_batches(spark: SparkSession, raw_path: str, run_id: str) -> set[int]:
     """Batches of `run_id` already recorded as finished (at most `batches` rows)."""
     try:
@@ -100,6 +105,22 @@ def rebuild_gold(spark: SparkSession, raw_path: str, gold_path: str, targets: Da
     write_gold(gold_metrics(bars), gold_path)
 
 
+def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> RefreshPlan:
+    """Feed to Bronze: replace accepted tickers' histories, report and quarantine the rest.
+
+    Rejected frames are listed in ``_rejected`` and the feed's unusable rows
+    in ``_quarantine``, both beside the store; rejected and absent tickers
+    keep their stored rows.  Running it again on the same input leaves the
+    same store.
+    """
+    ensure_checkpoint_dir(spark)
+    plan = plan_refresh(feed, materialize=lambda df: df.checkpoint(eager=True))
+    write_bars(plan.bars, raw_path)
+    plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
+    feed_quarantine(feed).write.mode("overwrite").parquet(quarantine_path(raw_path))
+    return plan
+
+
 def refresh(
     spark: SparkSession,
     feed: DataFrame,
@@ -130,6 +151,7 @@ def refresh(
         record_batch(spark, raw_path, run_id, b, batches)
         ran.append(b)
     if quarantine and ran:
+        plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
         feed_quarantine(feed).write.mode("overwrite").parquet(quarantine_path(raw_path))
     return RefreshOutcome(run_id=run_id, refreshed=refreshed, rejected=plan.rejected, batches_run=ran)
 

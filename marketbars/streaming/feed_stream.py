@@ -130,10 +130,10 @@ class FrameApplier:
         s = self.stores
         frames = batch.checkpoint(eager=True)
         plan = plan_refresh(frames)
-        rejected_keys = plan.rejected.select(*FRAME_KEY, F.lit(False).alias("_ok"))
-        candidates = plan.newest.join(rejected_keys, FRAME_KEY, "left").select(
-            *FRAME_KEY, "fetched_at", F.coalesce("_ok", F.lit(True)).alias("accepted")
+        flags = plan.refreshed.select(*FRAME_KEY, F.lit(True).alias("accepted")).unionByName(
+            plan.rejected.select(*FRAME_KEY, F.lit(False).alias("accepted"))
         )
+        candidates = plan.newest.join(flags, FRAME_KEY).select(*FRAME_KEY, "fetched_at", "accepted")
         log = _read_or_empty(spark, s.frame_log, FRAME_LOG_SCHEMA)
         current = (
             log.join(candidates.select("ticker"), "ticker", "left_semi")
