@@ -100,19 +100,19 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
 
 
 def fetch_summary(feed: DataFrame) -> DataFrame:
-    """Per fetch: rows, date span, NULL dates, NULL/NaN closes and repeated rows.
+    """Per call id: rows, date span, NULL dates, NULL/NaN closes and repeated rows.
 
     Identical rows (NaN equal to NaN) are first counted in a partial
-    aggregation on the full row, then folded per fetch, so repeated rows are
-    counted without collecting any fetch into one place.
+    aggregation on the full row, then folded per frame and per call, so
+    repeats are counted without collecting any call into one place.  The
+    reported ticker and fetched_at are those of the call's largest frame
+    (ties: smaller ticker), so a stray row never decides them.
     """
-    raw_cols = [c for c in feed.columns]
-    per_row = feed.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("n"))
+    per_row = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
     day = trading_day(F.col("date"))
     bad_close = F.col("close").isNull() | F.isnan("close")
-    return per_row.groupBy("fetch_id").agg(
-        F.any_value("ticker").alias("ticker"),
-        F.any_value("fetched_at").alias("fetched_at"),
+    per_frame = per_row.groupBy("fetch_id", "ticker").agg(
+        F.max("fetched_at").alias("fetched_at"),
         F.sum("n").alias("rows"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
@@ -120,23 +120,59 @@ def fetch_summary(feed: DataFrame) -> DataFrame:
         F.sum(F.when(bad_close, F.col("n")).otherwise(0)).alias("null_closes"),
         F.sum(F.col("n") - 1).alias("repeats"),
     )
+    largest_first = F.struct((-F.col("rows")).alias("r"), F.col("ticker").alias("t"))
+    summary = per_frame.groupBy("fetch_id").agg(
+        F.min_by(F.struct("ticker", "fetched_at"), largest_first).alias("_main"),
+        F.sum("rows").alias("rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("bad_dates").alias("bad_dates"),
+        F.sum("null_closes").alias("null_closes"),
+        F.sum("repeats").alias("repeats"),
+    )
+    return summary.select(
+        "fetch_id",
+        F.col("_main.ticker").alias("ticker"),
+        F.col("_main.fetched_at").alias("fetched_at"),
+        "rows",
+        "first_date",
+        "last_date",
+        "bad_dates",
+        "null_closes",
+        "repeats",
+    )
 
 
-def late_fetch_report(feed: DataFrame) -> DataFrame:
-    """Fetches that landed after a newer fetch of the same ticker had landed.
+def late_fetch_report(feed: DataFrame, chunk: str = "day") -> DataFrame:
+    """Frames that landed after a newer frame of the same ticker had landed.
 
-    Over the fetch catalogue (one row per fetch, so small), a per-ticker
-    window ordered by landing time keeps the newest fetch among those that
-    landed strictly earlier; a fetch is late when that one is newer than it.
-    No pairs of fetches are formed.
+    A frame is late when, among the ticker's frames that landed strictly
+    earlier, the newest one (by fetched_at, then fetch_id) is newer than it;
+    that one is reported as ``newer_fetch_id``.  No pairs of frames are
+    formed: it is a running maximum in landing order.  To keep a hot ticker
+    from landing in one task, the running maximum is split by landing
+    `chunk` (a `date_trunc` unit): a window inside each (ticker, chunk), plus
+    a prefix maximum over the ticker's earlier chunks, whose count is
+    bounded by the landing calendar.
     """
-    cat = fetch_catalog(feed).withColumn("_landed", F.unix_micros("landed_at"))
-    earlier = Window.partitionBy("ticker").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    cat = fetch_catalog(feed).withColumns(
+        {"_landed": F.unix_micros("landed_at"), "_chunk": F.date_trunc(chunk, F.col("landed_at"))}
+    )
     me = newer_key(F.col("fetched_at"), F.col("fetch_id"))
-    best = F.max(me).over(earlier)
+    inside = Window.partitionBy("ticker", "_chunk").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    cat = cat.withColumns({"_me": me, "_in": F.max(me).over(inside)})
+    earlier = Window.partitionBy("ticker").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (
+        cat.groupBy("ticker", "_chunk")
+        .agg(F.max("_me").alias("_chunk_max"))
+        .withColumn("_before", F.max("_chunk_max").over(earlier))
+        .select("ticker", "_chunk", "_before")
+    )
+    best = F.greatest(F.col("_in"), F.col("_before"))
     return (
-        cat.withColumn("_best", best)
-        .where(F.col("_best").isNotNull() & (F.col("_best") > me))
+        cat.join(chunks, ["ticker", "_chunk"])
+        .withColumn("_best", best)
+        .where(F.col("_best").isNotNull() & (F.col("_best") > F.col("_me")))
         .select(
             "fetch_id",
             "ticker",

@@ -29,9 +29,15 @@ def _newest_first(key: str = "ticker", order: str = "date"):
 
 
 def chronological_series(bars: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
-    """Rows in (ticker, date) order with ``seq``, the 1-based position in the ticker."""
+    """Rows in (ticker, date) order with ``seq``, the 1-based position in the ticker.
+
+    Range-partitioning on the ticker satisfies both the window (all rows of
+    a ticker together) and the global order, so the table is shuffled once
+    instead of once for the window and again for the sort.
+    """
     w = Window.partitionBy(key).orderBy(order)
-    return bars.withColumn("seq", F.row_number().over(w)).orderBy(key, order)
+    ranged = bars.repartitionByRange(key).sortWithinPartitions(key, order)
+    return ranged.withColumn("seq", F.row_number().over(w)).orderBy(key, order)
 
 
 def default_missing_metrics(gold: DataFrame, metrics: Iterable[str] = SNAPSHOT_METRICS) -> DataFrame:

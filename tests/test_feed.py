@@ -6,6 +6,8 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
+
 from pyspark.sql import Row
 
 from marketbars.operators import feed, requests
@@ -23,16 +25,18 @@ def frame_rows(fetch_id, ticker, fetched, landed, dates, close=10.0):
     return [(fetch_id, ticker, d, close, close, close, close, close, 100.0, ts(fetched), ts(landed)) for d in dates]
 
 
-def test_late_fetch_report_matches_pairwise_definition(spark):
+@pytest.mark.parametrize("chunk", ["day", "hour"])
+def test_late_fetch_report_matches_pairwise_definition(spark, chunk):
     rnd = random.Random(3)
     rows, frames = [], []
     for fid in range(1, 40):
         ticker = rnd.choice(["A", "B", "C"])
-        fetched, landed = rnd.randint(0, 30), rnd.randint(0, 30)
+        # Landing times spread over several days, so the report crosses chunks.
+        fetched, landed = rnd.randint(0, 30) * 170, rnd.randint(0, 30) * 170
         n = rnd.randint(1, 3)
         frames.append((fid, ticker, fetched, landed, n))
         rows += frame_rows(fid, ticker, fetched, landed, [f"2024-01-0{i + 1}" for i in range(n)])
-    got = {r["fetch_id"]: (r["rows"], r["newer_fetch_id"]) for r in feed.late_fetch_report(spark.createDataFrame(rows, FEED_SCHEMA)).collect()}
+    got = {r["fetch_id"]: (r["rows"], r["newer_fetch_id"]) for r in feed.late_fetch_report(spark.createDataFrame(rows, FEED_SCHEMA), chunk).collect()}
     expected = {}
     for a, b in itertools.permutations(frames, 2):
         newer = (b[2], b[0]) > (a[2], a[0])
