@@ -47,12 +47,52 @@ FRAME_LOG_SCHEMA = T.StructType(
 )
 
 SNAPSHOT_BUCKETS = 16
+LOG_BUCKETS = 64
+# Every this many micro-batches the frame log is rewritten to one entry per ticker.
+COMPACT_EVERY = 50
 
 
 def snapshot_bucket(buckets: int = SNAPSHOT_BUCKETS):
     return F.pmod(F.xxhash64(F.col("ticker")), F.lit(buckets)).cast("int")
 
 
+def log_bucket():
+    return F.pmod(F.xxhash64(F.col("ticker")), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def read_frame_log(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The frame log, optionally only some buckets (partition pruning)."""
+    schema = T.StructType([*FRAME_LOG_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+    log = _read_or_empty(spark, path, schema)
+    if buckets is not None:
+        log = log.where(F.col("bucket").isin(buckets))
+    return log
+
+
+def current_frames(log: DataFrame) -> DataFrame:
+    """Each ticker's current frame: the newest log entry by (fetched_at, fetch_id)."""
+    newest = log.groupBy("ticker").agg(F.max(F.struct("fetched_at", "fetch_id", "accepted", "batch_id")).alias("_k"))
+    return newest.select("ticker", "_k.fetch_id", "_k.fetched_at", "_k.accepted", "_k.batch_id")
+
+
+def append_frame_log(entries: DataFrame, path: str, mode: str = "append") -> None:
+    writer = entries.select(*(f.name for f in FRAME_LOG_SCHEMA.fields)).withColumn("bucket", log_bucket())
+    writer = writer.repartition("bucket").write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
+
+
+def compact_frame_log(spark: SparkSession, path: str) -> None:
+    """Rewrite the log with one entry per ticker, bucket by bucket.
+
+    The compacted rows are checkpointed before the overwrite, so the write
+    never reads the files it replaces.
+    """
+    compacted = current_frames(read_frame_log(spark, path)).checkpoint(eager=True)
+    append_frame_log(compacted, path, mode="overwrite")
+
+
 class StreamStores:
     """Paths of everything the stream maintains, all under one root."""
 
@@ -134,12 +174,10 @@ class FrameApplier:
             plan.rejected.select(*FRAME_KEY, F.lit(False).alias("accepted"))
         )
         candidates = plan.newest.join(flags, FRAME_KEY).select(*FRAME_KEY, "fetched_at", "accepted")
-        log = _read_or_empty(spark, s.frame_log, FRAME_LOG_SCHEMA)
-        current = (
-            log.join(candidates.select("ticker"), "ticker", "left_semi")
-            .groupBy("ticker")
-            .agg(F.max(newer_key(F.col("fetched_at"), F.col("fetch_id"))).alias("_cur"))
-        )
+        candidates = candidates.checkpoint(eager=True)
+        touched = [r["bucket"] for r in candidates.select(log_bucket().alias("bucket")).distinct().collect()]
+        log = read_frame_log(spark, s.frame_log, touched).join(candidates.select("ticker"), "ticker", "left_semi")
+        current = log.groupBy("ticker").agg(F.max(newer_key(F.col("fetched_at"), F.col("fetch_id"))).alias("_cur"))
         mine = newer_key(F.col("fetched_at"), F.col("fetch_id"))
         winners = (
             candidates.join(current, "ticker", "left")
@@ -157,7 +195,9 @@ class FrameApplier:
         feed_quarantine(frames.join(winners.where(~F.col("accepted")).select(*FRAME_KEY), FRAME_KEY, "left_semi")).write.mode(
             "append"
         ).parquet(s.quarantine)
-        winners.select(*(f.name for f in FRAME_LOG_SCHEMA.fields)).write.mode("append").parquet(s.frame_log)
+        append_frame_log(winners, s.frame_log)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_frame_log(spark, s.frame_log)
         changed = winners.select("ticker")
         fresh_gold = gold_metrics(read_bars(spark, s.raw).join(changed, "ticker", "left_semi"))
         write_gold(fresh_gold, s.gold)
