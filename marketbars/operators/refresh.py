@@ -80,6 +80,25 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     return RefreshPlan(newest=newest, bars=bars, refreshed=refreshed, rejected=rejected)
 
 
+def validate_bars(bars: DataFrame, sample: int = 5) -> None:
+    """Raise unless every (ticker, date) is non-NULL and appears once.
+
+    Run on the bars about to be written, so a bad history never reaches the
+    store.  The check is one aggregation; only a few offending keys are
+    brought back for the message.
+    """
+    bad = (
+        bars.groupBy("ticker", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("ticker").isNull() | F.col("date").isNull() | (F.col("n") > 1))
+        .limit(sample)
+        .collect()
+    )
+    if bad:
+        keys = ", ".join(f"({r['ticker']!r}, {r['date']}) x{r['n']}" for r in bad)
+        raise ValueError(f"bars are not unique per non-NULL (ticker, date): {keys}")
+
+
 def refreshed_tickers(plan: RefreshPlan) -> DataFrame:
     """Tickers whose newest frame is accepted (one row each)."""
     return plan.refreshed.select("ticker")

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from marketbars.operators.feed import feed_quarantine
 from marketbars.operators.indicators import add_indicators, gold_metrics
-from marketbars.operators.refresh import RefreshPlan, plan_refresh, refreshed_tickers
+from marketbars.operators.refresh import RefreshPlan, plan_refresh, refresh_report, refreshed_tickers, validate_bars
 from marketbars.schema import BAR_COLUMNS, GOLD_COLUMNS
 from marketbars.sources.store import append_partitioned, read_bars, read_gold, write_bars, write_gold
 from marketbars.sources.workspace import ensure_checkpoint_dir
@@ -65,6 +65,11 @@ def rejected_path(raw_path: str) -> str:
     return posixpath.join(raw_path, "_rejected")
 
 
+def report_path(raw_path: str) -> str:
+    """Per-ticker outcome of the latest refresh, kept beside the raw store."""
+    return posixpath.join(raw_path, "_refresh_report")
+
+
 def finished_batches(spark: SparkSession, raw_path: str, run_id: str) -> set[int]:
     """Batches of `run_id` already recorded as finished (at most `batches` rows)."""
     try:
@@ -115,6 +120,7 @@ def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> RefreshPlan:
     """
     ensure_checkpoint_dir(spark)
     plan = plan_refresh(feed, materialize=lambda df: df.checkpoint(eager=True))
+    validate_bars(plan.bars)
     write_bars(plan.bars, raw_path)
     plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
     feed_quarantine(feed).write.mode("overwrite").parquet(quarantine_path(raw_path))
@@ -129,17 +135,24 @@ def refresh(
     run_id: str | None = None,
     batches: int = 1,
     quarantine: bool = True,
+    requested: list[str] | None = None,
 ) -> RefreshOutcome:
     """Ingest the feed's newest fetches into the raw store, then bring Gold up to date.
 
     Works on an empty or absent store.  Rejected tickers keep their stored
     rows and Gold; their feed rows go to the quarantine beside the store.
+    The per-ticker outcome is written to ``_refresh_report`` beside the
+    store; `requested` tickers without any frame are reported as 'empty'.
     """
     run_id = run_id or uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
     plan: RefreshPlan = plan_refresh(feed, materialize=lambda df: df.checkpoint(eager=True))
     refreshed = refreshed_tickers(plan)
     done = finished_batches(spark, raw_path, run_id)
+    if not done:
+        # Fresh run: check the new histories and record the outcome before the store changes.
+        validate_bars(plan.bars)
+        write_report(refresh_report(read_bars(spark, raw_path), plan), raw_path, requested)
     ran: list[int] = []
     for b in range(batches):
         if b in done:
@@ -156,11 +169,35 @@ def refresh(
     return RefreshOutcome(run_id=run_id, refreshed=refreshed, rejected=plan.rejected, batches_run=ran)
 
 
+def write_report(report: DataFrame, raw_path: str, requested: list[str] | None = None) -> None:
+    """Write the refresh report; named tickers with no frame become 'empty' rows."""
+    if requested:
+        spark = report.sparkSession
+        asked = spark.createDataFrame([(t,) for t in requested], "ticker string")
+        report = report.join(asked, "ticker", "left_semi").unionByName(
+            asked.join(report, "ticker", "left_anti").select(
+                "ticker",
+                F.lit("empty").alias("outcome"),
+                F.lit(0).cast("bigint").alias("bars_before"),
+                F.lit(0).cast("bigint").alias("bars_after"),
+            )
+        )
+    report.write.mode("overwrite").parquet(report_path(raw_path))
+
+
+def read_report(spark: SparkSession, raw_path: str) -> DataFrame:
+    return spark.read.parquet(report_path(raw_path))
+
+
 def refresh_tickers(
     spark: SparkSession, feed: DataFrame, raw_path: str, gold_path: str, tickers: list[str], **kw
 ) -> RefreshOutcome:
-    """Manual trigger for named tickers: only their partitions are touched."""
-    return refresh(spark, feed.where(F.col("ticker").isin(tickers)), raw_path, gold_path, **kw)
+    """Manual trigger for named tickers: only their partitions are touched.
+
+    The feed is cut to those tickers before planning (pushed to the scan),
+    and the report lists each named ticker, 'empty' when it had no frame.
+    """
+    return refresh(spark, feed.where(F.col("ticker").isin(tickers)), raw_path, gold_path, requested=tickers, **kw)
 
 
 def incremental_gold(

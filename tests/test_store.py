@@ -121,3 +121,32 @@ def test_incremental_gold_equals_full_recompute(spark, scratch_dir):
     for g, e in zip(got, expected):
         assert g[:7] == e[:7]
         assert all((x is None and y is None) or abs(x - y) < 1e-9 * max(1, abs(y)) for x, y in zip(g[7:], e[7:]))
+
+
+def test_manual_refresh_reports_empty_and_rejected(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
+    runs.import_store(bars(spark, {"A": 10, "R": 4, "Q": 3}), raw)
+    store.write_gold(gold_metrics(store.read_bars(spark, raw)), gold)
+    bad = feed_frame(spark, "R", 2, fetch_id=9)
+    bad = bad.unionByName(bad.withColumn("close", F.col("close") + 1))
+    feed = feed_frame(spark, "A", 3).unionByName(bad)
+    runs.refresh_tickers(spark, feed, raw, gold, ["A", "R", "NONE"])
+    report = {r["ticker"]: (r["outcome"], r["bars_before"], r["bars_after"]) for r in runs.read_report(spark, raw).collect()}
+    assert report == {"A": ("refreshed", 10, 3), "R": ("rejected", 4, 4), "NONE": ("empty", 0, 0)}
+    assert store.read_bars(spark, raw, ["R"]).count() == 4
+    assert store.read_bars(spark, raw, ["Q"]).count() == 3
+
+
+def test_validate_bars_rejects_repeated_or_null_days(spark):
+    import pytest
+
+    from marketbars.operators.refresh import validate_bars
+
+    good = bars(spark, {"A": 3})
+    validate_bars(good)
+    with pytest.raises(ValueError):
+        validate_bars(good.unionByName(good.limit(1)))
+    with pytest.raises(ValueError):
+        validate_bars(spark.createDataFrame([("A", None, 1.0, 1.0, 1.0, 1.0, 1)], BAR_SCHEMA))
