@@ -202,3 +202,28 @@ def add_indicators(df: DataFrame, key: str = "ticker", order: str = "date", pric
 def gold_metrics(bars: DataFrame) -> DataFrame:
     """Bronze bars to Gold rows: the six indicators, one row per input row."""
     return add_indicators(bars).select(*GOLD_COLUMNS)
+
+
+# Rows that fix a row's indicators: the widest frame (200 rows) ends at it.
+CONTEXT_ROWS = max(SMA_LENGTHS)
+
+
+def newest_rows(bars: DataFrame, n: int, key: str = "ticker", order: str = "date") -> DataFrame:
+    """Each series' newest `n` rows.
+
+    Filtering a descending `row_number` lets Spark apply the per-series
+    limit on the map side, before the shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return bars.withColumn("_recent", F.row_number().over(w)).where(F.col("_recent") <= n).drop("_recent")
+
+
+def gold_for_newest(bars: DataFrame, n: int = 1) -> DataFrame:
+    """Gold rows for each ticker's newest `n` bars, equal to those of full Gold.
+
+    A row's indicators depend on at most the `CONTEXT_ROWS` rows ending at
+    it, so only the newest n + CONTEXT_ROWS - 1 bars are shuffled and
+    windowed, however long the stored history is.
+    """
+    tail = newest_rows(bars, n + CONTEXT_ROWS - 1)
+    return newest_rows(gold_metrics(tail), n)

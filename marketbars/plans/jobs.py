@@ -52,6 +52,11 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.gold_metrics(_stored(spark, data_dir))
 
 
+def _latest_gold(spark: SparkSession, data_dir: str, rows: int = 2) -> DataFrame:
+    """Gold of each ticker's newest rows only (snapshot queries need the last two)."""
+    return ind.gold_for_newest(_stored(spark, data_dir), rows)
+
+
 def _run_stores(spark: SparkSession, job: str) -> tuple[str, str]:
     run = new_run_dir(spark, job)
     return posixpath.join(run, "raw"), posixpath.join(run, "gold")
@@ -276,11 +281,11 @@ def chronological_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.latest_snapshot(_gold(spark, data_dir))
+    return serving.latest_snapshot(_latest_gold(spark, data_dir))
 
 
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.recent_rows(_gold(spark, data_dir), RECENT_ROWS)
+    return serving.recent_rows(ind.gold_for_newest(_stored(spark, data_dir), RECENT_ROWS), RECENT_ROWS)
 
 
 def price_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,23 +303,23 @@ def default_missing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.format_snapshot(serving.latest_snapshot(_gold(spark, data_dir)))
+    return serving.format_snapshot(serving.latest_snapshot(_latest_gold(spark, data_dir)))
 
 
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.snapshot_report(serving.latest_snapshot(_gold(spark, data_dir)))
+    return serving.snapshot_report(serving.latest_snapshot(_latest_gold(spark, data_dir)))
 
 
 def rsi_zone_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.rsi_zone_screen(_gold(spark, data_dir))
+    return serving.rsi_zone_screen(_latest_gold(spark, data_dir, rows=1))
 
 
 def top_volatility_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.top_volatility_tickers(serving.latest_snapshot(_gold(spark, data_dir)), TOP_N)
+    return serving.top_volatility_tickers(serving.latest_snapshot(_latest_gold(spark, data_dir)), TOP_N)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.top_movers(serving.latest_snapshot(_gold(spark, data_dir)), TOP_N)
+    return serving.top_movers(serving.latest_snapshot(_latest_gold(spark, data_dir)), TOP_N)
 
 
 def display_range_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +331,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_volatility_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = serving.latest_snapshot(_gold(spark, data_dir))
+    snap = serving.latest_snapshot(_latest_gold(spark, data_dir))
     return stats.approx_percentiles(snap, "volatility_30d")
 
 

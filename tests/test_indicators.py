@@ -124,3 +124,20 @@ def test_plan_has_one_exchange_and_no_python(spark, small_dir):
     assert plan.count("Exchange hashpartitioning(ticker") == 1
     assert "SinglePartition" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_gold_for_newest_equals_full_gold_tail(spark):
+    rnd = random.Random(17)
+    series = {
+        f"T{i}": [None if rnd.random() < 0.03 else round(rnd.uniform(1, 500), 4) for _ in range(rnd.randint(1, 600))]
+        for i in range(6)
+    }
+    df = bars_from_closes(spark, series).repartition(4)
+    full = ind.gold_metrics(df)
+    for n in (1, 2, 100):
+        expected = sorted(map(tuple, ind.newest_rows(full, n).collect()))
+        got = sorted(map(tuple, ind.gold_for_newest(df, n).collect()))
+        assert len(got) == len(expected)
+        for g, e in zip(got, expected):
+            assert g[:7] == e[:7]
+            assert all(close_enough(x, y, 1e-12) for x, y in zip(g[7:], e[7:]))
