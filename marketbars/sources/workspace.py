@@ -2,7 +2,8 @@
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can
 reach (HDFS, object storage, a shared mount).  Only when the session leaves
-it unset, as in local runs, is a private temporary folder chosen and set.
+it unset, as in local runs and tests, is a private temporary folder used,
+one per application.
 """
 
 from __future__ import annotations
@@ -14,27 +15,32 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Fallback folders chosen for applications whose session names none.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a local one only if unset."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="marketbars-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The session's shared checkpoint folder; a local one only if none is set."""
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    app = sc.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    chosen = sc.getCheckpointDir()
+    if chosen:
+        # Set by the caller with setCheckpointDir: a folder the cluster shares.
+        return posixpath.dirname(chosen.rstrip("/"))
+    _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="marketbars-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint()` usable: point the context at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(posixpath.join(shared_root(spark), "rdd-checkpoints"))
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(posixpath.join(shared_root(spark), "rdd-checkpoints"))
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
