@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions import indicators as X
 from marketbars.functions.formatting import label
+from marketbars.functions.periods import period_window
 from marketbars.schema import GOLD_COLUMNS
 
 SNAPSHOT_METRICS = ["rsi_14", "volatility_30d", "sma_50"]
@@ -115,6 +116,25 @@ def rsi_bands(gold: DataFrame) -> DataFrame:
     return gold.select("ticker", "date", "rsi_14", X.rsi_zone(F.col("rsi_14")).alias("zone"))
 
 
+def price_history(
+    bars: DataFrame, period: str, as_of: dt.date | str, tickers: Iterable[str] | None = None
+) -> DataFrame:
+    """Bars within a trailing period ending at `as_of`: start < date <= as_of.
+
+    The start is `as_of` minus the period in calendar months ('5y', '6mo';
+    'max' has no start).  Both bounds and the ticker list are plain
+    predicates on scan columns, so they reach the Parquet reader (and prune
+    ticker partitions of a partitioned store).
+    """
+    start, end = period_window(as_of, period)
+    cond = F.col("date") <= end
+    if start is not None:
+        cond = cond & (F.col("date") > start)
+    if tickers is not None:
+        cond = cond & F.col("ticker").isin(list(tickers))
+    return bars.where(cond)
+
+
 def display_range(gold: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Gold rows with start <= date <= end, the indicators computed beforehand."""
     return gold.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

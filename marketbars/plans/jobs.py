@@ -14,16 +14,14 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketbars.functions.periods import period_window
 from marketbars.operators import clean, feed, requests, serving, stats
 from marketbars.operators import indicators as ind
 from marketbars.operators import refresh as rf
 from marketbars.plans import refresh as runs
 from marketbars.plans.baskets import basket_bars, basket_ticker_map
 from marketbars.plans.dashboard import ticker_dashboard as dashboard_for
-from marketbars.schema import BAR_SCHEMA, gold_projection as project_gold
+from marketbars.schema import gold_projection as project_gold
 from marketbars.sources import store
 from marketbars.sources.tables import read_table
 from marketbars.sources.workspace import new_run_dir
@@ -140,11 +138,7 @@ def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    start, end = period_window(HISTORY_AS_OF, HISTORY_PERIOD)
-    cond = F.col("date") <= end
-    if start is not None:
-        cond = cond & (F.col("date") > start)
-    return _stored(spark, data_dir).where(cond)
+    return serving.price_history(_stored(spark, data_dir), HISTORY_PERIOD, HISTORY_AS_OF)
 
 
 def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:

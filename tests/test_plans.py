@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from marketbars.operators import serving
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans import jobs

@@ -94,3 +94,15 @@ def test_dashboard_has_series_positions_and_labels(spark):
     assert len(page) == 150
     assert sum(1 for r in page if r["recent_pos"] is not None) == 100
     assert page[-1]["price_label"] == "$150.00"
+
+
+def test_price_history_period_edges(spark):
+    import datetime as dt
+
+    rows = [("A", dt.date(2023, 2, 28), 1.0), ("A", dt.date(2023, 3, 1), 2.0), ("A", dt.date(2024, 2, 29), 3.0), ("B", dt.date(2024, 2, 29), 4.0)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    got = sorted((r["ticker"], r["date"]) for r in serving.price_history(df, " 1Y ", "2024-02-29").collect())
+    # 2024-02-29 minus 12 months clips to 2023-02-28, which is excluded.
+    assert got == [("A", dt.date(2023, 3, 1)), ("A", dt.date(2024, 2, 29)), ("B", dt.date(2024, 2, 29))]
+    assert serving.price_history(df, "max", "2024-02-29", tickers=["A"]).count() == 3
+    assert serving.price_history(df, "1mo", "2024-02-29").count() == 2
