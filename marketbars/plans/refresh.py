@@ -96,17 +96,24 @@ def import_store(bars: DataFrame, raw_path: str) -> None:
     write_bars(bars.select(*BAR_COLUMNS), raw_path)
 
 
-def gold_targets(spark: SparkSession, raw_path: str, gold_path: str, refreshed: DataFrame) -> DataFrame:
-    """Tickers whose Gold must be (re)built: refreshed ones and stored ones without Gold."""
-    raw_tickers = read_bars(spark, raw_path).select("ticker").distinct()
-    gold_tickers = read_gold(spark, gold_path).select("ticker").distinct()
+def gold_targets(
+    spark: SparkSession, raw_path: str, gold_path: str, refreshed: DataFrame, scope: list[str] | None = None
+) -> DataFrame:
+    """Tickers whose Gold must be (re)built: refreshed ones and stored ones without Gold.
+
+    `scope`, when given, limits every store read to those ticker partitions.
+    """
+    raw_tickers = read_bars(spark, raw_path, scope).select("ticker").distinct()
+    gold_tickers = read_gold(spark, gold_path, scope).select("ticker").distinct()
     missing = raw_tickers.join(gold_tickers, "ticker", "left_anti")
     return refreshed.unionByName(missing).distinct()
 
 
-def rebuild_gold(spark: SparkSession, raw_path: str, gold_path: str, targets: DataFrame) -> None:
+def rebuild_gold(
+    spark: SparkSession, raw_path: str, gold_path: str, targets: DataFrame, scope: list[str] | None = None
+) -> None:
     """Recompute and replace Gold for the target tickers from the raw store."""
-    bars = read_bars(spark, raw_path).join(targets, "ticker", "left_semi")
+    bars = read_bars(spark, raw_path, scope).join(targets, "ticker", "left_semi")
     write_gold(gold_metrics(bars), gold_path)
 
 
@@ -142,7 +149,9 @@ def refresh(
     Works on an empty or absent store.  Rejected tickers keep their stored
     rows and Gold; their feed rows go to the quarantine beside the store.
     The per-ticker outcome is written to ``_refresh_report`` beside the
-    store; `requested` tickers without any frame are reported as 'empty'.
+    store.  When `requested` names the tickers of the run, store reads are
+    pruned to their partitions and those without any frame are reported as
+    'empty'.
     """
     run_id = run_id or uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
@@ -152,15 +161,15 @@ def refresh(
     if not done:
         # Fresh run: check the new histories and record the outcome before the store changes.
         validate_bars(plan.bars)
-        write_report(refresh_report(read_bars(spark, raw_path), plan), raw_path, requested)
+        write_report(refresh_report(read_bars(spark, raw_path, requested), plan), raw_path, requested)
     ran: list[int] = []
     for b in range(batches):
         if b in done:
             continue
         in_batch = ticker_batch(batches) == b
         write_bars(plan.bars.where(in_batch), raw_path)
-        targets = gold_targets(spark, raw_path, gold_path, refreshed).where(in_batch)
-        rebuild_gold(spark, raw_path, gold_path, targets)
+        targets = gold_targets(spark, raw_path, gold_path, refreshed, requested).where(in_batch)
+        rebuild_gold(spark, raw_path, gold_path, targets, requested)
         record_batch(spark, raw_path, run_id, b, batches)
         ran.append(b)
     if quarantine and ran:
