@@ -25,6 +25,7 @@ _VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 class RefreshPlan(NamedTuple):
     newest: DataFrame  # ticker, fetch_id, fetched_at: each ticker's newest frame
     bars: DataFrame  # the new history of every refreshed ticker (Bronze columns)
+    raw: DataFrame  # the same bars before adjustment, with adj_close
     refreshed: DataFrame  # ticker, fetch_id: newest frames accepted
     rejected: DataFrame  # ticker, fetch_id, reason: newest frames with conflicting days
 
@@ -75,9 +76,9 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
         *FRAME_KEY, F.format_string("conflicting values on %d date(s)", F.col("_bad_days")).alias("reason")
     )
     refreshed = frames.where(F.col("_ok") == 1).select(*FRAME_KEY)
-    accepted = days.join(refreshed, FRAME_KEY, "left_semi")
+    accepted = days.join(refreshed, FRAME_KEY, "left_semi").drop("agrees")
     bars = adjust_prices(accepted).select(*BAR_COLUMNS)
-    return RefreshPlan(newest=newest, bars=bars, refreshed=refreshed, rejected=rejected)
+    return RefreshPlan(newest=newest, bars=bars, raw=accepted, refreshed=refreshed, rejected=rejected)
 
 
 def validate_bars(bars: DataFrame, sample: int = 5) -> None:

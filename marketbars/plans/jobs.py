@@ -15,7 +15,7 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators import clean, feed, requests, serving, stats
+from marketbars.operators import clean, corporate_actions, feed, requests, serving, stats
 from marketbars.operators import indicators as ind
 from marketbars.operators import refresh as rf
 from marketbars.plans import refresh as runs
@@ -205,6 +205,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_gold(spark, gold_path)
 
 
+def split_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits seen in each ticker's accepted newest frame."""
+    return corporate_actions.split_events(rf.plan_refresh(_feed(spark, data_dir)).raw)
+
+
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.refresh_report(_stored(spark, data_dir), rf.plan_refresh(_feed(spark, data_dir)))
 

@@ -420,6 +420,22 @@ WHERE o.ticker IS NULL OR n.ticker IS NULL
    OR o.volume IS DISTINCT FROM n.volume"""
 )
 
+SPLIT_EVENTS_SQL = (
+    _REFRESH
+    + """,
+_raw AS (
+  SELECT ticker, date, close, adj_close FROM newest_rows
+  WHERE (fetch_id, ticker) NOT IN (SELECT (fetch_id, ticker) FROM rejected) AND close > 0 AND adj_close > 0
+),
+_steps AS (
+  SELECT ticker, date, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS close_before, close,
+    lag(close / adj_close) OVER (PARTITION BY ticker ORDER BY date) / (close / adj_close) AS split_ratio
+  FROM _raw
+)
+SELECT ticker, date, split_ratio, close_before, close FROM _steps
+WHERE split_ratio >= 1.2 OR split_ratio <= 1.0 / 1.2"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -470,4 +486,5 @@ REFERENCE_SQL = {
     "gold_incremental_refresh": GOLD_INCREMENTAL_REFRESH_SQL,
     "refresh_report": REFRESH_REPORT_SQL,
     "refresh_diff": REFRESH_DIFF_SQL,
+    "split_events": SPLIT_EVENTS_SQL,
 }
