@@ -150,3 +150,14 @@ def test_validate_bars_rejects_repeated_or_null_days(spark):
         validate_bars(good.unionByName(good.limit(1)))
     with pytest.raises(ValueError):
         validate_bars(spark.createDataFrame([("A", None, 1.0, 1.0, 1.0, 1.0, 1)], BAR_SCHEMA))
+
+
+def test_newest_frame_without_dates_keeps_stored_rows(spark, scratch_dir):
+    raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
+    runs.import_store(bars(spark, {"A": 6}), raw)
+    # Made-up frame whose every date text is unparseable.
+    rows = [(5, "A", text, 1.0, 1.0, 1.0, 1.0, 1.0, 10.0, T0, T0) for text in ("N/A", "", None)]
+    runs.refresh(spark, spark.createDataFrame(rows, FEED_SCHEMA), raw, gold)
+    assert store.read_bars(spark, raw, ["A"]).count() == 6
+    report = {r["ticker"]: r["outcome"] for r in runs.read_report(spark, raw).collect()}
+    assert report == {"A": "kept"}
