@@ -1,9 +1,10 @@
 """Where jobs put the stores they build: a folder under the shared checkpoint directory.
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-reach (HDFS, object storage, a shared mount).  Only when the session leaves
-it unset, as in local runs and tests, is a private temporary folder used,
-one per application.
+reach (HDFS, object storage, a shared mount).  Only a local-mode session
+(tests, a laptop) that leaves it unset gets a private temporary folder, one
+per application; a cluster session without it is refused, since a folder on
+one machine is invisible to the executors and lost with that machine.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def shared_root(spark: SparkSession) -> str:
     if chosen:
         # Set by the caller with setCheckpointDir: a folder the cluster shares.
         return posixpath.dirname(chosen.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder every executor can reach "
+            "(HDFS, object storage or a shared mount) before running marketbars jobs"
+        )
     _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="marketbars-")
     return _LOCAL_ROOTS[app]
 

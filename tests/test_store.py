@@ -161,3 +161,13 @@ def test_newest_frame_without_dates_keeps_stored_rows(spark, scratch_dir):
     assert store.read_bars(spark, raw, ["A"]).count() == 6
     report = {r["ticker"]: r["outcome"] for r in runs.read_report(spark, raw).collect()}
     assert report == {"A": "kept"}
+
+
+def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
+    from marketbars.sources import workspace
+
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert workspace.shared_root(spark) == root
+    first = workspace.new_run_dir(spark, "refresh")
+    second = workspace.new_run_dir(spark, "refresh")
+    assert first.startswith(root) and second.startswith(root) and first != second
