@@ -73,6 +73,29 @@ def latest_snapshot(gold: DataFrame, key: str = "ticker", order: str = "date") -
     )
 
 
+def snapshot_history(gold: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
+    """Per ticker and day, the snapshot as it read at that day's close, for back-tests.
+
+    Row d holds what `latest_snapshot` gives on the ticker's history cut
+    at d: d's close as the last close, the bar before it as the previous
+    close, and d's metrics.  Every indicator looks only backwards, so
+    cutting the history leaves d's row unchanged; one `lag` over Gold
+    therefore gives every day's snapshot, and it shares the ticker
+    partitioning and date order of the indicator windows (no extra shuffle).
+    """
+    gold = default_missing_metrics(gold)
+    prev = F.lag("close").over(Window.partitionBy(key).orderBy(order))
+    lagged = gold.select(key, order, F.col("close").alias("last_close"), prev.alias("prev_close"), *SNAPSHOT_METRICS)
+    return lagged.select(
+        key,
+        order,
+        "last_close",
+        "prev_close",
+        X.percent_change(F.col("last_close"), F.col("prev_close")).alias("change_pct"),
+        *SNAPSHOT_METRICS,
+    )
+
+
 def format_snapshot(snapshot: DataFrame) -> DataFrame:
     """Display labels: '$' price, '%' change, RSI, volatility in %, '$' 50-row average."""
     return snapshot.select("ticker", *_labels())

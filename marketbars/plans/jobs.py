@@ -305,6 +305,11 @@ def format_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.format_snapshot(serving.latest_snapshot(_latest_gold(spark, data_dir)))
 
 
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored day's snapshot numbers, as a screen run that day would have seen them."""
+    return serving.snapshot_history(_gold(spark, data_dir))
+
+
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.snapshot_report(serving.latest_snapshot(_latest_gold(spark, data_dir)))
 

@@ -167,6 +167,19 @@ _STORED_SNAPSHOT = _STORED_INDICATORS + "," + _snapshot_from("gold")
 LATEST_SNAPSHOT_SQL = _STORED_SNAPSHOT + "\nSELECT * FROM snap"
 FORMAT_SNAPSHOT_SQL = _STORED_SNAPSHOT + f"\nSELECT ticker, {_LABELS} FROM snap"
 SNAPSHOT_REPORT_SQL = _STORED_SNAPSHOT + f"\nSELECT *, {_LABELS} FROM snap"
+SNAPSHOT_HISTORY_SQL = (
+    _STORED_INDICATORS
+    + """,
+_history AS (
+  SELECT ticker, date, close AS last_close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
+    rsi_14, volatility_30d, sma_50
+  FROM gold
+)
+SELECT ticker, date, last_close, prev_close,
+  CASE WHEN prev_close = 0 THEN NULL ELSE (last_close - prev_close) / prev_close * 100.0 END AS change_pct,
+  rsi_14, volatility_30d, sma_50
+FROM _history"""
+)
 RSI_ZONE_SCREEN_SQL = (
     _STORED_INDICATORS
     + """
@@ -458,6 +471,7 @@ REFERENCE_SQL = {
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
     "format_snapshot": FORMAT_SNAPSHOT_SQL,
     "snapshot_report": SNAPSHOT_REPORT_SQL,
+    "snapshot_history": SNAPSHOT_HISTORY_SQL,
     "rsi_zone_screen": RSI_ZONE_SCREEN_SQL,
     "top_volatility_tickers": TOP_VOLATILITY_TICKERS_SQL,
     "top_movers": TOP_MOVERS_SQL,

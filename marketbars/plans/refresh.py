@@ -103,9 +103,11 @@ def gold_targets(
 
     `scope`, when given, limits every store read to those ticker partitions.
     """
-    raw_tickers = read_bars(spark, raw_path, scope).select("ticker").distinct()
-    gold_tickers = read_gold(spark, gold_path, scope).select("ticker").distinct()
-    missing = raw_tickers.join(gold_tickers, "ticker", "left_anti")
+    return _gold_targets(read_bars(spark, raw_path, scope), read_gold(spark, gold_path, scope), refreshed)
+
+
+def _gold_targets(raw: DataFrame, gold: DataFrame, refreshed: DataFrame) -> DataFrame:
+    missing = raw.select("ticker").distinct().join(gold.select("ticker").distinct(), "ticker", "left_anti")
     return refreshed.unionByName(missing).distinct()
 
 
@@ -113,8 +115,11 @@ def rebuild_gold(
     spark: SparkSession, raw_path: str, gold_path: str, targets: DataFrame, scope: list[str] | None = None
 ) -> None:
     """Recompute and replace Gold for the target tickers from the raw store."""
-    bars = read_bars(spark, raw_path, scope).join(targets, "ticker", "left_semi")
-    write_gold(gold_metrics(bars), gold_path)
+    _rebuild_gold(read_bars(spark, raw_path, scope), gold_path, targets)
+
+
+def _rebuild_gold(raw: DataFrame, gold_path: str, targets: DataFrame) -> None:
+    write_gold(gold_metrics(raw.join(targets, "ticker", "left_semi")), gold_path)
 
 
 def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> RefreshPlan:
@@ -168,8 +173,10 @@ def refresh(
             continue
         in_batch = ticker_batch(batches) == b
         write_bars(plan.bars.where(in_batch), raw_path)
-        targets = gold_targets(spark, raw_path, gold_path, refreshed, requested).where(in_batch)
-        rebuild_gold(spark, raw_path, gold_path, targets, requested)
+        # One listing of the store serves both the target choice and the rebuild.
+        raw = read_bars(spark, raw_path, requested)
+        targets = _gold_targets(raw, read_gold(spark, gold_path, requested), refreshed).where(in_batch)
+        _rebuild_gold(raw, gold_path, targets)
         record_batch(spark, raw_path, run_id, b, batches)
         ran.append(b)
     if quarantine and ran:

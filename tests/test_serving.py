@@ -9,7 +9,7 @@ import pytest
 from marketbars.operators import serving
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans.dashboard import ticker_dashboard
-from tests.helpers import bars_from_closes
+from tests.helpers import bars_from_closes, close_enough
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +106,20 @@ def test_price_history_period_edges(spark):
     assert got == [("A", dt.date(2023, 3, 1)), ("A", dt.date(2024, 2, 29)), ("B", dt.date(2024, 2, 29))]
     assert serving.price_history(df, "max", "2024-02-29", tickers=["A"]).count() == 3
     assert serving.price_history(df, "1mo", "2024-02-29").count() == 2
+
+
+def test_snapshot_history_equals_snapshot_of_each_cut_history(spark):
+    # Made-up closes with a NULL, a zero and a flat stretch.
+    closes = {"a": [10.0, 11.0, None, 12.0, 0.0, 3.0, 3.0, 3.0], "b": [5.0], "c": [2.0, 1.0, 4.0]}
+    bars = bars_from_closes(spark, closes)
+    history = {(r["ticker"], r["date"]): r for r in serving.snapshot_history(gold_metrics(bars)).collect()}
+    assert len(history) == sum(len(v) for v in closes.values())
+    for day in sorted({d for _, d in history}):
+        cut = serving.latest_snapshot(gold_metrics(bars.where(bars.date <= day))).collect()
+        for snap in cut:
+            last_day = max(d for t, d in history if t == snap["ticker"] and d <= day)
+            if last_day != day:
+                continue
+            row = history[(snap["ticker"], day)]
+            for c in serving.SNAPSHOT_COLUMNS[1:]:
+                assert close_enough(row[c], snap[c]), (snap["ticker"], day, c)
