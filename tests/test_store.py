@@ -171,3 +171,34 @@ def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
     first = workspace.new_run_dir(spark, "refresh")
     second = workspace.new_run_dir(spark, "refresh")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+class _Conf(dict):
+    def get(self, key, default=None):
+        return super().get(key, default)
+
+
+class _Context:
+    """Stand-in for a SparkContext of a cluster session with no checkpoint folder set."""
+
+    applicationId = "app-cluster"
+    master = "yarn"
+
+    def getConf(self):
+        return _Conf()
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _Session:
+    sparkContext = _Context()
+
+
+def test_cluster_session_without_checkpoint_folder_is_refused():
+    import pytest
+
+    from marketbars.sources import workspace
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        workspace.shared_root(_Session())
