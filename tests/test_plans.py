@@ -38,3 +38,10 @@ def test_snapshot_reuses_the_indicator_shuffle(spark, small_dir):
     text = plan_text(snap)
     assert text.count("Exchange hashpartitioning(ticker") == 1
     assert "SinglePartition" not in text
+
+
+def test_snapshot_history_shares_the_indicator_shuffle_and_sort(spark, small_dir):
+    text = plan_text(jobs.snapshot_history(spark, small_dir))
+    assert text.count("Exchange hashpartitioning(ticker") == 1
+    assert text.count("Sort [") == 1
+    assert "ReadSchema: struct<ticker:string,date:date,close:double>" in text
