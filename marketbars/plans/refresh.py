@@ -107,8 +107,12 @@ def gold_targets(
 
 
 def _gold_targets(raw: DataFrame, gold: DataFrame, refreshed: DataFrame) -> DataFrame:
-    missing = raw.select("ticker").distinct().join(gold.select("ticker").distinct(), "ticker", "left_anti")
-    return refreshed.unionByName(missing).distinct()
+    return refreshed.unionByName(_without_gold(raw, gold)).distinct()
+
+
+def _without_gold(raw: DataFrame, gold: DataFrame) -> DataFrame:
+    """Stored tickers that have no Gold partition (both sides read footers only)."""
+    return raw.select("ticker").distinct().join(gold.select("ticker").distinct(), "ticker", "left_anti")
 
 
 def rebuild_gold(
@@ -168,15 +172,21 @@ def refresh(
         validate_bars(plan.bars)
         write_report(refresh_report(read_bars(spark, raw_path, requested), plan), raw_path, requested)
     ran: list[int] = []
+    # Stored tickers lacking Gold, found once per run: a batch writes only its
+    # own tickers, so the set restricted to a later batch does not change, and
+    # refreshed tickers are targets anyway.  Small (at most one row per ticker).
+    without_gold = None
     for b in range(batches):
         if b in done:
             continue
+        if without_gold is None:
+            without_gold = _without_gold(
+                read_bars(spark, raw_path, requested), read_gold(spark, gold_path, requested)
+            ).checkpoint(eager=True)
         in_batch = ticker_batch(batches) == b
         write_bars(plan.bars.where(in_batch), raw_path)
-        # One listing of the store serves both the target choice and the rebuild.
-        raw = read_bars(spark, raw_path, requested)
-        targets = _gold_targets(raw, read_gold(spark, gold_path, requested), refreshed).where(in_batch)
-        _rebuild_gold(raw, gold_path, targets)
+        targets = refreshed.unionByName(without_gold).distinct().where(in_batch)
+        _rebuild_gold(read_bars(spark, raw_path, requested), gold_path, targets)
         record_batch(spark, raw_path, run_id, b, batches)
         ran.append(b)
     if quarantine and ran:
