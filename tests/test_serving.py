@@ -123,3 +123,23 @@ def test_snapshot_history_equals_snapshot_of_each_cut_history(spark):
             row = history[(snap["ticker"], day)]
             for c in serving.SNAPSHOT_COLUMNS[1:]:
                 assert close_enough(row[c], snap[c]), (snap["ticker"], day, c)
+
+
+def test_dashboard_parts_equal_the_whole_table_queries(spark, small_dir):
+    from marketbars.plans import jobs
+
+    t = jobs.SELECTED_TICKER
+    page = {r["date"]: r for r in jobs.ticker_dashboard(spark, small_dir).collect()}
+    chart = {r["date"]: r for r in jobs.price_chart_series(spark, small_dir).where(f"ticker = '{t}'").collect()}
+    bands = {r["date"]: r for r in jobs.rsi_bands(spark, small_dir).where(f"ticker = '{t}'").collect()}
+    recent = {r["date"]: r["pos"] for r in jobs.recent_rows(spark, small_dir).where(f"ticker = '{t}'").collect()}
+    labels = jobs.format_snapshot(spark, small_dir).where(f"ticker = '{t}'").collect()
+    assert page and set(page) == set(chart) == set(bands)
+    for day, row in page.items():
+        for c, want in chart[day].asDict().items():
+            same = close_enough(row[c], want, tol=1e-12) if isinstance(want, float) else row[c] == want
+            assert same, (day, c)
+        assert row["zone"] == bands[day]["zone"]
+        assert row["recent_pos"] == recent.get(day)
+        for c in serving.LABEL_COLUMNS:
+            assert row[c] == labels[0][c]
