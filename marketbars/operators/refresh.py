@@ -58,11 +58,16 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     its rows are grouped per day, and everything else (accepted bars,
     refreshed and rejected tickers) derives from that per-day table.
     `materialize` (for example ``DataFrame.checkpoint``) is applied to it,
-    so a job that writes bars and reports does not scan the feed twice.
+    to the newest-frame list and to the per-frame verdicts, so a job that
+    writes bars and reports does not scan the feed again or re-aggregate
+    the days for each output.
     A newest frame without any dated row has nothing to apply, and its
     ticker keeps its stored history.
     """
     newest = newest_fetches(fetch_catalog(feed))
+    if materialize is not None:
+        # One row per ticker; the report reads it again after planning.
+        newest = materialize(newest)
     rows = feed.join(newest.select(*FRAME_KEY), FRAME_KEY, "left_semi")
     conformed = conform_bars(rows).where(F.col("date").isNotNull())
     days = _day_groups(conformed)
@@ -72,6 +77,11 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
         F.min(F.col("agrees").cast("int")).alias("_ok"),
         F.count_if(~F.col("agrees")).alias("_bad_days"),
     )
+    if materialize is not None:
+        # One row per newest frame, read by every consumer of the plan (bars,
+        # report, Gold targets, rejections): kept so the per-day table is not
+        # aggregated again for each of them.
+        frames = materialize(frames)
     rejected = frames.where(F.col("_ok") == 0).select(
         *FRAME_KEY, F.format_string("conflicting values on %d date(s)", F.col("_bad_days")).alias("reason")
     )
