@@ -103,11 +103,8 @@ def gold_targets(
 
     `scope`, when given, limits every store read to those ticker partitions.
     """
-    return _gold_targets(read_bars(spark, raw_path, scope), read_gold(spark, gold_path, scope), refreshed)
-
-
-def _gold_targets(raw: DataFrame, gold: DataFrame, refreshed: DataFrame) -> DataFrame:
-    return refreshed.unionByName(_without_gold(raw, gold)).distinct()
+    missing = _without_gold(read_bars(spark, raw_path, scope), read_gold(spark, gold_path, scope))
+    return refreshed.unionByName(missing).distinct()
 
 
 def _without_gold(raw: DataFrame, gold: DataFrame) -> DataFrame:
