@@ -87,15 +87,36 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
     'bad_date' when the date text does not parse; otherwise 'conflict' when
     another row of the same fetch and day differs in a price or volume (NaN
     equals NaN).  Both sides of a conflict are listed; exact repeats and
-    missing prices are not bad on their own.  One pass: a window on
-    (fetch_id, day) compares the smallest and largest value tuple.
+    missing prices are not bad on their own.
+
+    Whether a (fetch_id, day) conflicts is decided per column by its
+    smallest and largest value and non-NULL count (NaN equals NaN), with
+    partial aggregation on the map side, so copies of a row are folded
+    before the shuffle however many there are.  The bad rows are then listed by one scan of four columns,
+    left-joined to the conflicting keys (normally few, so adaptive execution
+    broadcasts them after measuring them; otherwise a shuffle join whose
+    skewed partitions it splits).  Every copy is listed by the task that
+    reads it.
     """
     day = trading_day(F.col("date"))
-    raw_vals = F.struct(*(F.col(c) for c in VALUE_COLUMNS))
-    w = Window.partitionBy("fetch_id", "_day")
-    tagged = feed.select("fetch_id", "ticker", F.col("date").alias("raw_date"), day.alias("_day"), raw_vals.alias("_v"))
-    differs = ~F.min("_v").over(w).eqNullSafe(F.max("_v").over(w))
-    reason = F.when(F.col("_day").isNull(), F.lit("bad_date")).when(differs, F.lit("conflict"))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    agree = F.lit(True)
+    for c in VALUE_COLUMNS:
+        # Fixed-width min/max/count per column keep this a hash aggregation.
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
+        all_null = F.col(f"_nn_{c}") == 0
+        all_same = (F.col(f"_nn_{c}") == F.col("_n")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
+        agree = agree & (all_null | all_same)
+    conflicts = (
+        feed.where(day.isNotNull())
+        .groupBy(F.col("fetch_id"), day.alias("_day"))
+        .agg(*aggs)
+        .where(~agree)
+        .select("fetch_id", "_day", F.lit(True).alias("_conflict"))
+    )
+    rows = feed.select("fetch_id", "ticker", F.col("date").alias("raw_date"), day.alias("_day"))
+    tagged = rows.join(conflicts, ["fetch_id", "_day"], "left")
+    reason = F.when(F.col("_day").isNull(), F.lit("bad_date")).when(F.col("_conflict"), F.lit("conflict"))
     return tagged.select("fetch_id", "ticker", "raw_date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

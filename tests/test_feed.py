@@ -122,3 +122,16 @@ def test_skip_empty_lists_symbols_without_bars(spark):
     stored = spark.createDataFrame([Row("GONE", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 5)], BAR_SCHEMA)
     out = requests.skip_empty(reqs, bars, stored).collect()
     assert [(r["ticker"], r["requests"], r["kept_bars"]) for r in out] == [("GONE", 2, 1)]
+
+
+def test_quarantine_lists_every_copy_of_a_large_group(spark):
+    # Made-up frame: 250 copies of one row that conflicts with 3 copies of
+    # another on the same day, and 7 copies of a row whose date does not parse.
+    hot = frame_rows(5, "H", 10, 10, ["2024-03-01"]) * 250
+    other = frame_rows(5, "H", 10, 10, ["2024-03-01"], close=11.0) * 3
+    undated = frame_rows(5, "H", 10, 10, ["bad"]) * 7
+    fine = frame_rows(5, "H", 10, 10, ["2024-03-02", "2024-03-02"])
+    df = spark.createDataFrame(hot + other + undated + fine, FEED_SCHEMA)
+    listed = feed.feed_quarantine(df.repartition(4))
+    counts = {(r["raw_date"], r["reason"]): r["count"] for r in listed.groupBy("raw_date", "reason").count().collect()}
+    assert counts == {("2024-03-01", "conflict"): 253, ("bad", "bad_date"): 7}
