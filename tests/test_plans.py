@@ -45,3 +45,9 @@ def test_snapshot_history_shares_the_indicator_shuffle_and_sort(spark, small_dir
     assert text.count("Exchange hashpartitioning(ticker") == 1
     assert text.count("Sort [") == 1
     assert "ReadSchema: struct<ticker:string,date:date,close:double>" in text
+
+
+def test_quarantine_folds_copies_in_a_hash_aggregation_without_windows(spark, small_dir):
+    text = plan_text(jobs.feed_quarantine(spark, small_dir))
+    assert "HashAggregate" in text
+    assert "Window" not in text and "SortAggregate" not in text
