@@ -202,3 +202,16 @@ def test_cluster_session_without_checkpoint_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_root(_Session())
+
+
+def test_batched_refresh_builds_gold_for_stored_tickers_in_every_batch(spark, scratch_dir):
+    raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
+    stored = bars(spark, {t: 3 for t in ["P", "Q", "R", "S", "T", "U"]})
+    runs.import_store(stored, raw)
+    store.write_gold(gold_metrics(stored.where("ticker = 'P'")), gold)
+    out = runs.refresh(spark, feed_frame(spark, "V", 4), raw, gold, run_id="b1", batches=4)
+    assert out.batches_run == [0, 1, 2, 3]
+    counts = {r["ticker"]: r["count"] for r in store.read_gold(spark, gold).groupBy("ticker").count().collect()}
+    assert counts == {"P": 3, "Q": 3, "R": 3, "S": 3, "T": 3, "U": 3, "V": 4}
+    batches = {r["b"] for r in spark.createDataFrame([(t,) for t in counts], "ticker string").select(runs.ticker_batch(4).alias("b")).collect()}
+    assert len(batches) > 1
