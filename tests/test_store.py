@@ -7,11 +7,12 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans import refresh as runs
 from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA
-from marketbars.sources import store
+from marketbars.sources import store, workspace
 
 T0 = dt.datetime(2025, 1, 1)
 AWKWARD = ["0700", "^IDX", "A-B", "FX=X", "000123.SZ", "abc", "ABC", "B.L"]
@@ -140,8 +141,6 @@ def test_manual_refresh_reports_empty_and_rejected(spark, scratch_dir):
 
 
 def test_validate_bars_rejects_repeated_or_null_days(spark):
-    import pytest
-
     from marketbars.operators.refresh import validate_bars
 
     good = bars(spark, {"A": 3})
@@ -164,8 +163,6 @@ def test_newest_frame_without_dates_keeps_stored_rows(spark, scratch_dir):
 
 
 def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
-    from marketbars.sources import workspace
-
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     assert workspace.shared_root(spark) == root
     first = workspace.new_run_dir(spark, "refresh")
@@ -196,10 +193,6 @@ class _Session:
 
 
 def test_cluster_session_without_checkpoint_folder_is_refused():
-    import pytest
-
-    from marketbars.sources import workspace
-
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_root(_Session())
 
