@@ -15,8 +15,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +30,13 @@ from marketbars.sources.tables import read_table
 
 # Bytes of context.
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+# Contexts are dealt to tasks by so many of their last bytes.
+NEAR = 2
+BLOCK_BYTES = 16 << 20
 # Text of a block whose contexts are sorted at once.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 END = b"\n"
-CONTEXT, WORD = 0, 1
 
 
 def normalised(text: str | None) -> list[bytes]:
@@ -67,10 +71,18 @@ def _parts(texts: list, limit: int = PART_BYTES) -> Iterator[slice]:
             start, size = place + 1, 0
 
 
+def word_items(words) -> np.ndarray:
+    """Hashes of words as negative numbers, which contexts never are."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return (hashes | np.uint64(1 << 63)).view(np.int64)
+
+
 def block_counts(table: pa.Table) -> pa.Table:
-    """What occurs in a block: distinct contexts and words (as hashes), with their counts in training texts."""
-    texts, trains = table["text"].to_pylist(), np.array(table["trains"].to_pylist(), bool)
-    seen, times, words, known = [], [], set(), Counter()
+    """What occurs in a block: distinct contexts and words, with their counts in training texts."""
+    texts, trains = table["text"].to_pylist(), table["trains"].to_numpy()
+    seen, times = [], []
+    # Words of texts held out, and of training texts.
+    words = Counter(), Counter()
     for part in _parts(texts):
         split = [normalised(text) for text in texts[part]]
         found, sizes = contexts(split)
@@ -79,121 +91,144 @@ def block_counts(table: pa.Table) -> pa.Table:
             values, counts = np.unique(found[weight == flag], return_counts=True)
             seen.append(values)
             times.append(counts * flag)
-        for row, train in zip(split, trains[part], strict=True):
-            words.update(row)
-            if train:
-                known.update(row)
-    seen, times = np.concatenate(seen), np.concatenate(times)
-    values, place = np.unique(seen, return_inverse=True)
-    counts = np.bincount(place, weights=times, minlength=len(values)).astype(np.int64)
-    words.add(END)
-    known[END] = int(trains.sum())
-    names = np.fromiter((xxhash.xxh64_intdigest(word) for word in words), np.uint64, len(words)).view(np.int64)
-    uses = np.fromiter((known[word] for word in words), np.int64, len(words))
-    total = len(values) + len(names)
-    return pa.table(
-        {
-            "block": np.full(total, table["block"][0].as_py(), np.int32),
-            "kind": np.repeat(np.array([CONTEXT, WORD], np.int32), [len(values), len(names)]),
-            "item": np.concatenate([values, names]),
-            "n": np.concatenate([counts, uses]),
-        }
-    )
-
-
-def log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x >= 0.5, by Stirling's series beyond x + 8."""
+        for row, train in zip(split, trains[part].tolist(), strict=True):
+            words[train].update(row)
+            words[train][END] += 1
+    place, values = pd.factorize(np.concatenate(seen))
+    counts = np.bincount(place, weights=np.concatenate(times), minlength=len(values)).astype(np.int64)
+    new = words[0].keys() - words[1].keys()
+    items = np.concatenate([values, word_items(words[1]), word_items(new)])
+    uses = np.concatenate([counts, np.fromiter(words[1].values(), np.int64, len(words[1])), np.zeros(len(new), np.int64)])
+    return pa.table({"block": np.full(len(items), table["block"][0].as_py(), np.int32), "item": items, "n": uses})
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for x >= 0.5, by Stirling's series at x + 8."""
     far = x + 8
-    steps = F.log(x * (x + 1) * (x + 2) * (x + 3)) + F.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
-    return (far - 0.5) * F.log(far) - far + 0.5 * math.log(2 * math.pi) + 1 / (12 * far) - 1 / (360 * F.pow(far, 3)) - steps
-
-
-def log_estimate(zeros: Column, ones: Column) -> Column:
-    """Krichevsky-Trofimov probability of a sequence with these counts, as a logarithm."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
-
-
-def byte_probabilities(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    steps = np.log(x * (x + 1) * (x + 2) * (x + 3)) + np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+    return (far - 0.5) * np.log(far) - far + 0.5 * math.log(2 * math.pi) + 1 / (12 * far) - 1 / (360 * far**3) - steps
+
+
+@dataclass
+class Level:
+    """Nodes of one depth: context and bits of the byte so far as a number, counts, and how they are mixed."""
+
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    # Log probability of the training texts under the node's own estimate mixed with the deeper nodes.
+    weighted: np.ndarray
+    # Weight of the node's own estimate in that mix.
+    share: np.ndarray
+    # Place of each node's parent in the next level.
+    parent: np.ndarray | None = None
+
+    @property
+    def one(self) -> np.ndarray:
+        """Krichevsky-Trofimov estimate of the next bit being 1."""
+        return (self.ones + 0.5) / (self.zeros + self.ones + 1)
+
+    def above(self, length: int) -> Level:
+        """The nodes whose contexts are the last `length` bytes of these."""
+        mask = ((1 << (8 * length)) - 1) << 8 | 255
+        key, self.parent = np.unique(self.key & mask, return_inverse=True)
+        zeros, ones, deeper = (np.bincount(self.parent, x, len(key)) for x in (self.zeros, self.ones, self.weighted))
+        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+        mixed = np.logaddexp(own, deeper) - math.log(2)
+        return Level(key, zeros, ones, mixed, np.exp(own - mixed - math.log(2)))
+
+    def below(self, p: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of a 1 gathered down to these nodes, and the weight left for deeper ones, from those of the parents."""
+        p, left = p[self.parent], left[self.parent]
+        return p + left * self.share * self.one, left * (1 - self.share)
+
+
+def subtree(items: np.ndarray, n: np.ndarray) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """Levels from DEPTH up to NEAR bytes of context; per item its eight nodes in the first one, and its bits."""
+    places = np.arange(8)
+    byte = items[:, None] & 255
+    bits = (byte >> (7 - places)) & 1
+    # The bits of the byte so far stand behind a 1 that tells how many they are.
+    key, node = np.unique((items[:, None] >> 8 << 8) | ((byte | 256) >> (8 - places)), return_inverse=True)
+    node = node.reshape(bits.shape)
+    ones = np.bincount(node.ravel(), (n[:, None] * bits).ravel(), len(key))
+    zeros = np.bincount(node.ravel(), (n[:, None] * (1 - bits)).ravel(), len(key))
+    own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+    # At the deepest level there is nothing to mix with.
+    levels = [Level(key, zeros, ones, own, np.ones(len(key)))]
+    for length in range(DEPTH - 1, NEAR - 1, -1):
+        levels.append(levels[-1].above(length))
+    return levels, node, bits
+
+
+def near_nodes(table: pa.Table) -> pa.Table:
+    """The topmost level of one subtree."""
+    top = subtree(table["item"].to_numpy(), table["n"].to_numpy())[0][-1]
+    return pa.table({name: getattr(top, name) for name in ("key", "zeros", "ones", "weighted", "share")})
+
+
+def tree_top(table: pa.Table) -> pa.Table:
+    """Mix the levels above the subtrees: what these start with."""
+    nodes = Level(*[table[name].to_numpy() for name in ("key", "zeros", "ones", "weighted", "share")])
+    levels = [nodes]
+    for length in range(NEAR - 1, -1, -1):
+        levels.append(levels[-1].above(length))
+    root = levels.pop()
+    p, left = root.share * root.one, 1 - root.share
+    for level in reversed(levels):
+        p, left = level.below(p, left)
+    return pa.table({"near": nodes.key >> 8, "key": nodes.key, "p": p, "remaining": left})
+
+
+def subtree_values(counts: pa.Table, start: pa.Table) -> pa.Table:
+    """log10 probability of each byte of one subtree in its context."""
+    items = counts["item"].to_numpy()
+    levels, node, bits = subtree(items, counts["n"].to_numpy())
+    order = np.argsort(start["key"].to_numpy())
+    p, left = start["p"].to_numpy()[order], start["remaining"].to_numpy()[order]
+    for level in reversed(levels[:-1]):
+        p, left = level.below(p, left)
+    return pa.table({"item": items, "value": np.log10(np.where(bits == 1, p[node], 1 - p[node])).sum(axis=1)})
+
+
+def byte_probabilities(counts: DataFrame) -> DataFrame:
     """log10 probability of each byte in its context: item, value.
 
-    `counts` has an item, a byte with the `depth` bytes before it as one number,
-    and its count `n` in the training texts, which may be 0.
+    `counts` has an item, a byte with the DEPTH bytes before it as one number,
+    and its count `n` in the training texts, which may be 0.  Contexts with the
+    same last NEAR bytes form a subtree, which one task handles.  What lies
+    above these is small: at most 256 ** NEAR contexts.
     """
-    places = F.sequence(F.lit(0), F.lit(7))
-    byte = F.col("item").bitwiseAND(255)
-
-    def decision(place: Column) -> Column:
-        # The bits of the byte so far, behind a 1 that tells how many they are.
-        prefix = F.call_function("shiftright", byte + 256, (8 - place).cast("int"))
-        bit = F.call_function("shiftright", byte, (7 - place).cast("int")).bitwiseAND(1)
-        return F.struct(prefix.alias("prefix"), bit.alias("bit"))
-
-    context = F.shiftright("item", 8).alias("context")
-    decisions = counts.select("item", "n", context, F.inline(F.transform(places, decision)))
-    ones = F.sum(F.col("n") * F.col("bit")).cast("double")
-    level = decisions.groupBy("context", "prefix").agg((F.sum("n").cast("double") - ones).alias("zeros"), ones.alias("ones"))
-    # At the deepest level there is nothing to mix with.
-    estimate = log_estimate(F.col("zeros"), F.col("ones"))
-    levels = [saved(level.select("*", estimate.alias("weighted"), F.lit(1.0).alias("share")), "contexts")]
-    for length in range(depth - 1, -1, -1):
-        nearer = F.col("context").bitwiseAND((1 << (8 * length)) - 1).alias("context")
-        summed = levels[-1].groupBy(nearer, "prefix").agg(*[F.sum(name).alias(name) for name in ("zeros", "ones", "weighted")])
-        both = summed.withColumn("own", estimate)
-        larger, smaller = F.greatest("own", "weighted"), F.least("own", "weighted")
-        mixed = larger + F.log1p(F.exp(smaller - larger)) - math.log(2)
-        levels.append(
-            saved(
-                both.select("context", "prefix", "zeros", "ones", mixed.alias("weighted"), F.exp(F.col("own") - mixed - math.log(2)).alias("share")),
-                "contexts",
-            )
-        )
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    reached = levels[-1].select("context", "prefix", (F.col("share") * one).alias("p"), (1 - F.col("share")).alias("left"))
-    for length, nodes in zip(range(1, depth + 1), reversed(levels[:-1]), strict=True):
-        nearer = F.col("n.context").bitwiseAND((1 << (8 * (length - 1))) - 1)
-        reached = nodes.alias("n").join(
-            reached.alias("r"), (nearer == F.col("r.context")) & (F.col("n.prefix") == F.col("r.prefix"))
-        ).select(
-            "n.context",
-            "n.prefix",
-            (F.col("r.p") + F.col("r.left") * F.col("share") * one).alias("p"),
-            (F.col("r.left") * (1 - F.col("share"))).alias("left"),
-        )
-    bit = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return decisions.join(reached, ["context", "prefix"]).groupBy("item").agg(F.sum(F.log10(bit)).alias("value"))
+    near = F.shiftright("item", 8).bitwiseAND((1 << (8 * NEAR)) - 1).alias("near")
+    dealt = counts.select("item", "n", near)
+    nodes = dealt.groupBy("near").applyInArrow(near_nodes, "key long, zeros double, ones double, weighted double, share double")
+    top = saved(nodes.groupBy(F.lit(0).alias("all")).applyInArrow(tree_top, "near long, key long, p double, remaining double"), "contexts")
+    return dealt.groupBy("near").cogroup(top.groupBy("near")).applyInArrow(subtree_values, "item long, value double")
 
 
-def block_scores(texts: pa.Table, values: pa.Table) -> pa.Table:
-    """Scores of a block's documents from the values of its contexts and words."""
-    kind, item = values["kind"].to_numpy(), values["item"].to_numpy()
-    value, n = values["value"].to_numpy(), values["n"].to_numpy()
-    order = np.argsort(item[kind == CONTEXT])
-    items, logs = item[kind == CONTEXT][order], value[kind == CONTEXT][order]
-    by_word = dict(zip(item[kind == WORD].tolist(), zip(value[kind == WORD].tolist(), (n[kind == WORD] > 0).tolist(), strict=True), strict=True))
+def block_scores(texts: pa.Table, values: pa.Table, unknown: float) -> pa.Table:
+    """Scores of a block's documents from the values of its contexts and words; `unknown` is a new word's value."""
+    items, logs = pd.Index(values["item"].to_numpy()), values["value"].to_numpy().astype(float)
     base, known, tokens, scores = [], [], [], []
     rows = texts["text"].to_pylist()
     for part in _parts(rows):
         split = [normalised(text) for text in rows[part]]
         found, sizes = contexts(split)
-        each = logs[np.searchsorted(items, found)]
-        scores.append(np.add.reduceat(each, np.cumsum(sizes) - sizes))
-        distinct = {word: by_word[xxhash.xxh64_intdigest(word) - (1 << 64) if xxhash.xxh64_intdigest(word) >> 63 else xxhash.xxh64_intdigest(word)] for word in {END}.union(*split)}
+        place, distinct = pd.factorize(found)
+        scores.append(np.add.reduceat(logs[items.get_indexer(distinct)][place], np.cumsum(sizes) - sizes))
         for words in split:
             words.append(END)
-            pairs = [distinct[word] for word in words]
-            base.append(math.fsum(pair[0] for pair in pairs))
-            known.append(sum(pair[1] for pair in pairs))
-            tokens.append(len(pairs))
-    return pa.table(
-        {
-            "doc_id": texts["doc_id"],
-            "held_out": texts["held_out"],
-            "n_tokens": np.array(tokens, np.int64),
-            "n_known": np.array(known, np.int64),
-            "base_score": np.array(base, float),
-            "score": np.concatenate(scores),
-        }
-    )
+        names = list(set().union(*split))
+        number = dict(zip(names, range(len(names)), strict=True))
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        each = logs[items.get_indexer(word_items(names))]
+        each = each[np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())]
+        starts = np.cumsum(counts) - counts
+        base.append(np.add.reduceat(each, starts))
+        known.append(np.add.reduceat((each > unknown * (1 - 1e-6)).astype(np.int64), starts))
+        tokens.append(counts)
+    columns = {"n_tokens": tokens, "n_known": known, "base_score": base, "score": scores}
+    return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {k: np.concatenate(v) for k, v in columns.items()})
 
 
 def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -209,21 +244,23 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     training = dealt.select("block", "text", (~F.col("held_out")).alias("trains"))
-    counts = saved(training.groupBy("block").applyInArrow(block_counts, "block int, kind int, item long, n long"), "text-counts")
-    totals = saved(counts.groupBy("kind", "item").agg(F.sum("n").alias("n")), "text-totals")
-    words = totals.where(F.col("kind") == WORD)
+    counts = saved(training.groupBy("block").applyInArrow(block_counts, "block int, item long, n long"), "text-counts")
+    totals = saved(counts.groupBy("item").agg(F.sum("n").alias("n")), "text-totals")
+    words = totals.where("item < 0")
     train, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    frequency = F.log10((F.col("n") + 1) / F.lit(float(train + distinct + 1)))
-    bytes_ = byte_probabilities(totals.where(F.col("kind") == CONTEXT).select("item", "n"))
-    model = saved(
-        words.select("kind", "item", frequency.alias("value"), "n").union(
-            bytes_.select(F.lit(CONTEXT).alias("kind"), "item", "value", F.lit(0).cast("long").alias("n"))
-        ),
-        "text-model",
-    )
-    values = counts.select("block", "kind", "item").join(model, ["kind", "item"]).select("block", "kind", "item", "value", "n")
-    scored = dealt.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
-        block_scores, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    everything = float(train + distinct + 1)
+    frequencies = words.select("item", F.log10((F.col("n") + 1) / F.lit(everything)).alias("value"))
+    model = saved(frequencies.union(byte_probabilities(totals.where("item >= 0"))), "text-model")
+    # Single precision is enough for a value and halves what is sent back.
+    values = counts.select("block", "item").join(model, "item").select("block", "item", F.col("value").cast("float"))
+    unknown = -math.log10(everything)
+    scored = (
+        dealt.groupBy("block")
+        .cogroup(values.groupBy("block"))
+        .applyInArrow(
+            lambda texts, values: block_scores(texts, values, unknown),
+            "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+        )
     )
     return scored.withColumn("train_tokens", F.lit(train).cast("long"))
 
