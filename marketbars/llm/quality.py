@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.llm.staging import saved
 from marketbars.sources.tables import read_table
 
 # Labelled texts to learn from, and the longest of them in bytes: at most 128 MB reach the driver, usually a tenth.
@@ -97,10 +98,13 @@ def held_out(doc_id: Column) -> Column:
 def learn(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
     """Fit a classifier on a bounded sample of the labelled documents that aren't held out."""
     marked = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    texts = docs.select("doc_id", "text").where(F.length("text") > 0).where(F.octet_length("text") <= LONGEST)
-    labelled = texts.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "quality").limit(SAMPLE)
-    rows = labelled.select("quality", "text").collect()
-    return fit([row["text"] for row in rows if row["quality"] == 1], [row["text"] for row in rows if row["quality"] == 0])
+    usable = docs.where(F.octet_length("text").between(1, LONGEST)).select("doc_id")
+    chosen = usable.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE)
+    # Only ids are sorted; the chosen ones, a small table of known size, then pick their texts from a scan.
+    chosen = saved(chosen.distinct(), "quality-sample")
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id", "text", "quality").collect()
+    texts = {label: [row["text"] for row in rows if row["quality"] == label and 0 < len(row["text"] or "")] for label in (0, 1)}
+    return fit(texts[1], texts[0])
 
 
 def quality_score(model: CompressionClassifier, text: Column) -> Column:
