@@ -17,11 +17,11 @@ def period_text(period: Column) -> Column:
 
 
 def period_months(period: Column) -> Column:
-    """12N for 'Ny', N for 'Nmo', NULL for 'max' or anything else."""
+    """12N for 'Ny', N for 'Nmo', NULL for 'max', a number out of range or anything else."""
     years = F.regexp_extract(period, r"^([0-9]+)y$", 1)
     months = F.regexp_extract(period, r"^([0-9]+)mo$", 1)
     return (
-        F.when(years != "", years.try_cast("int") * 12)
+        F.when(years != "", F.try_multiply(years.try_cast("int"), F.lit(12)))
         .when(months != "", months.try_cast("int"))
         .otherwise(F.lit(None).cast("int"))
     )

@@ -34,55 +34,6 @@ def trailing(n: int, key: str = "ticker", order: str = "date") -> WindowSpec:
     return series_window(key, order).rowsBetween(-(n - 1), Window.currentRow)
 
 
-# Scale of the coarse part of a price: multiples of 2**-20 add up exactly in a
-# double while the running total stays below 2**33.
-_COARSE = float(2**20)
-
-
-def running_totals(df: DataFrame, key: str = "ticker", order: str = "date", price: str = "close") -> DataFrame:
-    """Add per-series running totals of the price from the first row on.
-
-    Each price is split into a coarse part (rounded to a multiple of 2**-20,
-    so running sums of it are exact) and the small remainder, whose running
-    sum carries only a negligible rounding error.  The difference of two
-    running totals is then the sum over the rows between them, so a trailing
-    mean costs O(1) per row whatever the frame width.  NULL prices are not
-    counted; NaN prices are counted separately so a frame holding one can
-    still yield NaN, as a frame average would.
-    """
-    x = F.col(price)
-    clean = F.when(~F.isnan(x), x)
-    coarse = F.rint(clean * _COARSE) / _COARSE
-    running = series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns(
-        {
-            "_sum_hi": F.sum(coarse).over(running),
-            "_sum_lo": F.sum(clean - coarse).over(running),
-            "_n": F.count(clean).over(running),
-            "_nan": F.count_if(F.isnan(x)).over(running),
-        }
-    )
-
-
-def trailing_mean_from_totals(n: int, key: str = "ticker", order: str = "date") -> Column:
-    """Mean of the non-NULL prices among the last `n` rows, from `running_totals`.
-
-    NULL when the frame holds no price; NaN when it holds a NaN price.
-    """
-    w = series_window(key, order)
-
-    def window_diff(c: str, zero) -> Column:
-        return F.col(c) - F.coalesce(F.lag(c, n).over(w), F.lit(zero))
-
-    count = window_diff("_n", 0)
-    total = window_diff("_sum_hi", 0.0) + window_diff("_sum_lo", 0.0)
-    mean = F.when(count > 0, total / count)
-    return F.when(window_diff("_nan", 0) > 0, F.lit(float("nan"))).otherwise(mean)
-
-
-TOTAL_COLUMNS = ["_sum_hi", "_sum_lo", "_n", "_nan"]
-
-
 def moving_averages(
     df: DataFrame,
     lengths: tuple[int, ...] = SMA_LENGTHS,
@@ -92,12 +43,10 @@ def moving_averages(
 ) -> DataFrame:
     """Add ``sma_<n>``: the mean of the non-NULL prices among the last n rows.
 
-    Computed from running totals (see `running_totals`), so the cost per
-    row does not grow with the frame width.
+    Each mean is taken over its own rows, so a huge or infinite price has no
+    effect on a frame that doesn't hold it.
     """
-    with_totals = running_totals(df, key, order, price)
-    means = {f"sma_{n}": trailing_mean_from_totals(n, key, order) for n in lengths}
-    return with_totals.withColumns(means).drop(*TOTAL_COLUMNS)
+    return df.withColumns({f"sma_{n}": F.avg(price).over(trailing(n, key, order)) for n in lengths})
 
 
 def previous_close(df: DataFrame, key: str = "ticker", order: str = "date", price: str = "close") -> DataFrame:
@@ -165,15 +114,15 @@ def volatility(
 def add_indicators(df: DataFrame, key: str = "ticker", order: str = "date", price: str = "close") -> DataFrame:
     """Add every indicator and its intermediates, one projection per dependency level.
 
-    Level 1 reads the price through windows (running totals, lag); level 2
+    Level 1 reads the price through windows (lag); level 2
     is row-local arithmetic; level 3 windows over level-1 and level-2
-    columns (moving averages from the totals, RSI means, volatility); level
+    columns (moving averages, RSI means, volatility); level
     4 is row-local again.  Catalyst collapses the two window levels onto one
     exchange and one sort because they share the same window spec.
     """
     w = series_window(key, order)
     p = F.col(price)
-    df = running_totals(df, key, order, price).withColumn("prev_close", F.lag(price, 1).over(w))
+    df = df.withColumn("prev_close", F.lag(price, 1).over(w))
     diff = X.price_change(p, F.col("prev_close"))
     df = df.withColumns(
         {
@@ -186,7 +135,7 @@ def add_indicators(df: DataFrame, key: str = "ticker", order: str = "date", pric
     w_rsi = trailing(RSI_LENGTH, key, order)
     df = df.withColumns(
         {
-            **{f"sma_{n}": trailing_mean_from_totals(n, key, order) for n in SMA_LENGTHS},
+            **{f"sma_{n}": F.avg(price).over(trailing(n, key, order)) for n in SMA_LENGTHS},
             "avg_gain": F.avg("gain").over(w_rsi),
             "avg_loss": F.avg("loss").over(w_rsi),
             "volatility_30d": X.annualise(
@@ -196,7 +145,7 @@ def add_indicators(df: DataFrame, key: str = "ticker", order: str = "date", pric
     )
     g, l_ = F.col("avg_gain"), F.col("avg_loss")
     df = df.withColumns({"rs": X.relative_strength(g, l_), "rsi_14": X.rsi_from_means(g, l_)})
-    return df.drop(*TOTAL_COLUMNS)
+    return df
 
 
 def gold_metrics(bars: DataFrame) -> DataFrame:

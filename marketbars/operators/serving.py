@@ -121,7 +121,7 @@ def recent_rows(gold: DataFrame, n: int = 100, key: str = "ticker", order: str =
     newest = gold.withColumn("_rn", F.row_number().over(_newest_first(key, order))).where(F.col("_rn") <= n)
     pos = F.row_number().over(Window.partitionBy(key).orderBy(order))
     cols = [c for c in gold.columns if c not in (key, order)]
-    return newest.withColumn("pos", pos).select(key, order, "pos", *cols).orderBy(key, order)
+    return newest.withColumn("pos", pos).select(key, order, "pos", *cols)
 
 
 def price_chart_series(gold: DataFrame) -> DataFrame:

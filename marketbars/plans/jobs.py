@@ -21,9 +21,10 @@ from marketbars.operators import refresh as rf
 from marketbars.plans import refresh as runs
 from marketbars.plans.baskets import basket_bars, basket_ticker_map
 from marketbars.plans.dashboard import ticker_dashboard as dashboard_for
+from marketbars.schema import BAR_SCHEMA
 from marketbars.schema import gold_projection as project_gold
 from marketbars.sources import store
-from marketbars.sources.tables import read_table
+from marketbars.sources.tables import read_table, table_path
 from marketbars.sources.workspace import new_run_dir
 
 # The ticker the single-ticker jobs serve or refresh.
@@ -39,7 +40,13 @@ TOP_N = 10
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_bars")
+    """The stored raw layer; without a store yet, no bars."""
+    try:
+        return read_table(spark, data_dir, "stored_bars")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], BAR_SCHEMA)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +133,7 @@ def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    try:
-        stored = _stored(spark, data_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], "ticker string")
-    return store.list_tickers(stored)
+    return store.list_tickers(_stored(spark, data_dir))
 
 
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +167,11 @@ def basket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     basket = read_table(spark, data_dir, "basket_feed")
     reqs = read_table(spark, data_dir, "fetch_requests")
     mapping = basket_ticker_map(basket, reqs)
-    store.write_bars(basket_bars(basket, reqs, mapping), raw_path)
-    return store.read_bars(spark, raw_path, tickers=sorted(mapping.values()))
+    bars = basket_bars(basket, reqs, mapping)
+    store.write_bars(bars, raw_path)
+    # At most one row per ticker of the header; a ticker without bars keeps its old history.
+    written = [row["ticker"] for row in bars.select("ticker").distinct().collect()]
+    return store.read_bars(spark, raw_path, tickers=sorted(written))
 
 
 # ---- whole refresh runs ---------------------------------------------------
@@ -222,7 +228,8 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.normalize_headers(_feed(spark, data_dir))
+    """The feed under clean names; it is read with the names in its own files."""
+    return clean.normalize_headers(spark.read.parquet(table_path(data_dir, "bar_feed")))
 
 
 def conform_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,6 +312,20 @@ def format_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.format_snapshot(serving.latest_snapshot(_latest_gold(spark, data_dir)))
 
 
+def serve_saved_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard of every ticker from the saved indicators, without analysing anything again.
+
+    The chart series, the RSI series and the newest rows are written to a run
+    folder; the headline numbers with their labels are returned.
+    """
+    saved = read_table(spark, data_dir, "saved_gold")
+    run = new_run_dir(spark, "saved-dashboard")
+    serving.price_chart_series(saved).write.parquet(posixpath.join(run, "price_series"))
+    serving.rsi_bands(saved).write.parquet(posixpath.join(run, "rsi_series"))
+    serving.recent_rows(saved, RECENT_ROWS).write.parquet(posixpath.join(run, "recent_rows"))
+    return serving.snapshot_report(serving.latest_snapshot(saved))
+
+
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored day's snapshot numbers, as a screen run that day would have seen them."""
     return serving.snapshot_history(_gold(spark, data_dir))

@@ -176,7 +176,9 @@ class FrameApplier:
         candidates = plan.newest.join(flags, FRAME_KEY).select(*FRAME_KEY, "fetched_at", "accepted")
         candidates = candidates.checkpoint(eager=True)
         touched = [r["bucket"] for r in candidates.select(log_bucket().alias("bucket")).distinct().collect()]
-        log = read_frame_log(spark, s.frame_log, touched).join(candidates.select("ticker"), "ticker", "left_semi")
+        # A batch that is run again after a stop must not lose against its own entries.
+        log = read_frame_log(spark, s.frame_log, touched).where(F.col("batch_id") != batch_id)
+        log = log.join(candidates.select("ticker"), "ticker", "left_semi")
         current = log.groupBy("ticker").agg(F.max(newer_key(F.col("fetched_at"), F.col("fetch_id"))).alias("_cur"))
         mine = newer_key(F.col("fetched_at"), F.col("fetch_id"))
         winners = (
@@ -192,16 +194,16 @@ class FrameApplier:
         base_rows = spark.read.schema(BAR_SCHEMA).parquet(s.base).join(fallback, "ticker", "left_semi")
         write_bars(new_rows.unionByName(base_rows.select(*new_rows.columns)), s.raw)
         self._drop_partitions(spark, fallback.join(base_rows.select("ticker"), "ticker", "left_anti"))
-        feed_quarantine(frames.join(winners.where(~F.col("accepted")).select(*FRAME_KEY), FRAME_KEY, "left_semi")).write.mode(
-            "append"
-        ).parquet(s.quarantine)
-        append_frame_log(winners, s.frame_log)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_frame_log(spark, s.frame_log)
+        set_aside = frames.join(winners.where(~F.col("accepted")).select(*FRAME_KEY), FRAME_KEY, "left_semi")
+        feed_quarantine(set_aside).write.mode("overwrite").parquet(posixpath.join(s.quarantine, f"batch_id={batch_id}"))
         changed = winners.select("ticker")
         fresh_gold = gold_metrics(read_bars(spark, s.raw).join(changed, "ticker", "left_semi"))
         write_gold(fresh_gold, s.gold)
         self._upsert_snapshot(spark, changed)
+        # Last of all: a frame counts as applied only when every store has it.
+        append_frame_log(winners, s.frame_log)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_frame_log(spark, s.frame_log)
 
     def _drop_partitions(self, spark: SparkSession, tickers: DataFrame) -> None:
         """Empty the raw and Gold partitions of tickers whose newest frame was

@@ -141,3 +141,12 @@ def test_gold_for_newest_equals_full_gold_tail(spark):
         for g, e in zip(got, expected):
             assert g[:7] == e[:7]
             assert all(close_enough(x, y, 1e-12) for x, y in zip(g[7:], e[7:]))
+
+
+@pytest.mark.parametrize("bad", [1e15, float("inf")])
+def test_bad_price_leaves_no_trace_beyond_its_frame(spark, bad):
+    closes = [5.0, bad] + [5.0] * 30
+    df = ind.moving_averages(bars_from_closes(spark, {"A": closes}), lengths=(20,))
+    means = [r["sma_20"] for r in df.orderBy("date").collect()]
+    assert means[0] == 5.0
+    assert means[21:] == [5.0] * 11

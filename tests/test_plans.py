@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from marketbars.operators import serving
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans import jobs
@@ -51,3 +54,16 @@ def test_quarantine_folds_copies_in_a_hash_aggregation_without_windows(spark, sm
     text = plan_text(jobs.feed_quarantine(spark, small_dir))
     assert "HashAggregate" in text
     assert "Window" not in text and "SortAggregate" not in text
+
+
+def test_jobs_without_a_store(spark, small_dir, scratch_dir):
+    shutil.copyfile(os.path.join(small_dir, "bar_feed.parquet"), os.path.join(scratch_dir, "bar_feed.parquet"))
+    assert jobs.bronze_scan(spark, scratch_dir).count() == 0
+    assert jobs.list_tickers(spark, scratch_dir).count() == 0
+    assert jobs.refresh_all(spark, scratch_dir).count() > 0
+
+
+def test_headers_are_cleaned_with_their_values(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bar_feed.parquet")
+    spark.createDataFrame([(1, 2.5)], "`Fetch Id` long, `Adj Close` double").write.parquet(path)
+    assert [r.asDict() for r in jobs.normalize_headers(spark, scratch_dir).collect()] == [{"fetch_id": 1, "adj_close": 2.5}]

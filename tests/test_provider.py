@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marketbars.operators.refresh import plan_refresh
 from marketbars.sources.provider import fetch_frames
 
 
-def make_stub_provider():
+def make_stub_provider(fields_first: bool = True):
     """Made-up provider for the test: formula bars, nothing for EMPTY, an error for BROKEN.
 
     Built as a closure so executors receive its code rather than a reference
@@ -25,13 +27,15 @@ def make_stub_provider():
         days = pd.date_range("2024-01-01", periods=5, freq="D", name="Date")
         cols = pd.MultiIndex.from_product([["Open", "High", "Low", "Close", "Adj Close", "Volume"], [symbol]])
         values = [[10.0 + i] * 5 + [1000.0] for i in range(5)]
-        return pd.DataFrame(values, index=days, columns=cols)
+        frame = pd.DataFrame(values, index=days, columns=cols)
+        return frame if fields_first else frame.swaplevel(axis=1)
 
     return stub_provider
 
 
-def test_fetch_frames_reports_every_request(spark):
-    stub_provider = make_stub_provider()
+@pytest.mark.parametrize("fields_first", [True, False])
+def test_fetch_frames_reports_every_request(spark, fields_first):
+    stub_provider = make_stub_provider(fields_first)
     reqs = spark.createDataFrame(
         [(1, "AAA", "5y"), (2, "EMPTY", "1mo"), (3, "BROKEN", "1y"), (4, "BBB", "1mo")],
         "request_id long, symbol string, period string",
@@ -42,6 +46,7 @@ def test_fetch_frames_reports_every_request(spark):
     assert status[2] == ("empty", 0, None)
     assert status[3][0] == "error" and "provider unreachable" in status[3][2]
     assert result.bars.count() == 10
+    assert [r["close"] for r in result.bars.where("ticker = 'AAA'").orderBy("date").collect()] == [10.0, 11.0, 12.0, 13.0, 14.0]
     plan = plan_refresh(result.bars)
     got = sorted((r["ticker"], r["date"]) for r in plan.bars.collect())
     assert got[0] == ("AAA", dt.date(2024, 1, 1)) and len(got) == 10

@@ -8,7 +8,9 @@ import pytest
 
 from marketbars.operators import serving
 from marketbars.operators.indicators import gold_metrics
+from marketbars.plans import jobs
 from marketbars.plans.dashboard import ticker_dashboard
+from marketbars.schema import GOLD_SCHEMA
 from tests.helpers import bars_from_closes, close_enough
 
 
@@ -143,3 +145,15 @@ def test_dashboard_parts_equal_the_whole_table_queries(spark, small_dir):
         assert row["recent_pos"] == recent.get(day)
         for c in serving.LABEL_COLUMNS:
             assert row[c] == labels[0][c]
+
+
+def test_saved_indicators_are_served_as_saved(spark, scratch_dir):
+    rows = [("A", 1, 10.0, 71.0), ("A", 2, 12.0, 33.0), ("B", 1, 5.0, None)]
+    saved = spark.createDataFrame(
+        [(t, dt.date(2024, 1, d), c, c, c, c, 9, 1.0, 2.0, 3.0, r, 0.5, 0.25) for t, d, c, r in rows], GOLD_SCHEMA
+    )
+    saved.write.parquet(f"{scratch_dir}/saved_gold.parquet")
+    found = {r["ticker"]: r for r in jobs.serve_saved_gold(spark, scratch_dir).collect()}
+    assert (found["A"]["last_close"], found["A"]["prev_close"], found["A"]["change_pct"]) == (12.0, 10.0, 20.0)
+    assert (found["A"]["rsi_14"], found["A"]["sma_50"], found["A"]["volatility_30d"]) == (33.0, 2.0, 0.25)
+    assert found["B"]["prev_close"] is None and found["B"]["rsi_14"] is None

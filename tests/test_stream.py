@@ -11,6 +11,7 @@ from marketbars.operators.refresh import apply_refresh, plan_refresh
 from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA
 from marketbars.sources import store
 from marketbars.streaming.feed_stream import (
+    FrameApplier,
     StreamStores,
     compact_frame_log,
     current_frames,
@@ -71,3 +72,23 @@ def test_stream_matches_batch_refresh(spark, scratch_dir):
     assert log.count() == log.select("ticker").distinct().count()
     current = {r["ticker"]: r["fetch_id"] for r in current_frames(log).collect()}
     assert current == {"A": 2, "B": 4, "C": 6}
+
+
+def test_batch_run_again_after_a_stop_completes_every_store(spark, scratch_dir):
+    base = spark.createDataFrame([("A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], BAR_SCHEMA)
+    base_path = os.path.join(scratch_dir, "base")
+    base.write.parquet(base_path)
+    stores = StreamStores(os.path.join(scratch_dir, "stream"), base_path)
+    initialise_stores(spark, stores, base)
+    batch = spark.createDataFrame(frame(2, "A", 20, 4) + frame(4, "B", 30, 2, conflict=True), FEED_SCHEMA)
+
+    def state():
+        tables = store.read_bars(spark, stores.raw), store.read_gold(spark, stores.gold), read_snapshot(spark, stores.snapshot)
+        return [sorted(map(tuple, table.collect())) for table in tables] + [spark.read.parquet(stores.quarantine).count()]
+
+    FrameApplier(stores)(batch, 0)
+    whole = state()
+    # Gold as it was before the batch, as if the batch had stopped ahead of it.
+    store.write_gold(gold_metrics(base), stores.gold)
+    FrameApplier(stores)(batch, 0)
+    assert state() == whole
