@@ -29,7 +29,9 @@ class Postings:
         self.lists = []
         for term in range(weights.shape[1]):
             documents = np.flatnonzero(weights[:, term])
-            self.lists.append((documents, weights[documents, term]))
+            # A list of most documents is read faster as a whole column, with zeros for the others.
+            documents = slice(None) if 2 * len(documents) > len(ids) else documents
+            self.lists.append((documents, np.ascontiguousarray(weights[documents, term])))
         self.most, self.least = weights.max(axis=0), weights.min(axis=0)
 
     def best(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
