@@ -99,7 +99,9 @@ def block_counts(table: pa.Table) -> pa.Table:
     new = words[0].keys() - words[1].keys()
     items = np.concatenate([values, word_items(words[1]), word_items(new)])
     uses = np.concatenate([counts, np.fromiter(words[1].values(), np.int64, len(words[1])), np.zeros(len(new), np.int64)])
-    return pa.table({"block": np.full(len(items), table["block"][0].as_py(), np.int32), "item": items, "n": uses})
+    # Neighbours in order share their leading bytes, so they take less room in files and shuffles.
+    order = np.argsort(items)
+    return pa.table({"block": np.full(len(items), table["block"][0].as_py(), np.int32), "item": items[order], "n": uses[order]})
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     did it, and the planner knows the table's real size when it picks a join.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
