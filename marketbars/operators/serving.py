@@ -177,6 +177,33 @@ def rsi_zone_screen(gold: DataFrame) -> DataFrame:
     return zoned.where(F.col("zone").isin("overbought", "oversold"))
 
 
+def rsi_backtest(gold: DataFrame, horizons: Iterable[int] = (5, 20, 60)) -> DataFrame:
+    """Per zone and horizon, the returns after tickers entered the zone: count, mean and share of gains.
+
+    A ticker's first bar enters nothing.  Horizons count the ticker's rows.
+    RSI is rounded to 6 places first, so that noise in the last digits does
+    not move a bar across a level.  The windows share the partitioning and
+    order of the indicators, and only sums leave the tasks.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    zoned = gold.select("ticker", "date", "close", X.rsi_zone(F.round("rsi_14", 6)).alias("zone"))
+    later = [F.struct(F.lit(h).alias("horizon"), F.lead("close", h).over(w).alias("later")) for h in horizons]
+    moves = zoned.select("zone", "close", F.lag("zone").over(w).alias("before"), F.array(*later).alias("ahead"))
+    signals = moves.where(F.col("zone").isin("overbought", "oversold") & (F.col("zone") != F.col("before")))
+    returns = signals.select("zone", "close", F.inline("ahead")).select(
+        "zone", "horizon", F.try_divide(F.col("later") - F.col("close"), F.col("close")).alias("change")
+    )
+    return (
+        returns.where(F.col("change").isNotNull())
+        .groupBy("zone", "horizon")
+        .agg(
+            F.count("change").alias("signals"),
+            F.avg("change").alias("mean_return"),
+            F.avg((F.col("change") > 0).cast("double")).alias("win_share"),
+        )
+    )
+
+
 def top_by(df: DataFrame, value: str, n: int, descending: bool, key: str = "ticker") -> DataFrame:
     """The `n` rows with the largest (or smallest) non-NULL `value`, ranked 1..n.
 

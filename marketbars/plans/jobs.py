@@ -15,15 +15,17 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators import clean, corporate_actions, feed, requests, serving, stats
+from marketbars.operators import clean, corporate_actions, feed, replies, requests, serving, stats
 from marketbars.operators import indicators as ind
 from marketbars.operators import refresh as rf
+from marketbars.plans import provider_runs
 from marketbars.plans import refresh as runs
 from marketbars.plans.baskets import basket_bars, basket_ticker_map
 from marketbars.plans.dashboard import ticker_dashboard as dashboard_for
 from marketbars.schema import BAR_SCHEMA
 from marketbars.schema import gold_projection as project_gold
 from marketbars.sources import store
+from marketbars.sources.calls import make_calls
 from marketbars.sources.tables import read_table, table_path
 from marketbars.sources.workspace import new_run_dir
 
@@ -224,6 +226,42 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.refresh_diff(_stored(spark, data_dir), rf.plan_refresh(_feed(spark, data_dir)))
 
 
+# ---- provider calls -------------------------------------------------------
+
+
+def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
+    calls = read_table(spark, data_dir, "provider_replies")
+    return make_calls(calls, calls.schema["bars"].dataType)
+
+
+def provider_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call's bars with its status; empty and failing calls have one row."""
+    return replies.reply_bars(_answered(spark, data_dir))
+
+
+def provider_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider calls to the raw layer, with every column the provider sends."""
+    raw_path, _ = _run_stores(spark, "provider-bronze")
+    runs.import_store(_stored(spark, data_dir), raw_path)
+    return provider_runs.store_replies(_answered(spark, data_dir), raw_path)
+
+
+def provider_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider calls to indicators in one run."""
+    raw_path, gold_path = _run_stores(spark, "provider-gold")
+    runs.import_store(_stored(spark, data_dir), raw_path)
+    return provider_runs.analyse_replies(_answered(spark, data_dir), raw_path, gold_path)
+
+
+def analyse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved indicator store after redoing the tickers that no longer match the raw layer."""
+    raw_path, gold_path = _run_stores(spark, "backlog")
+    runs.import_store(_stored(spark, data_dir), raw_path)
+    store.write_gold(read_table(spark, data_dir, "saved_gold"), gold_path)
+    provider_runs.analyse_backlog(spark, raw_path, gold_path)
+    return store.read_gold(spark, gold_path)
+
+
 # ---- feed hygiene ---------------------------------------------------------
 
 
@@ -339,6 +377,11 @@ def rsi_zone_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.rsi_zone_screen(_latest_gold(spark, data_dir, rows=1))
 
 
+def rsi_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What prices did after a ticker became overbought or oversold."""
+    return serving.rsi_backtest(_gold(spark, data_dir))
+
+
 def top_volatility_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.top_volatility_tickers(serving.latest_snapshot(_latest_gold(spark, data_dir)), TOP_N)
 

@@ -449,6 +449,93 @@ SELECT ticker, date, split_ratio, close_before, close FROM _steps
 WHERE split_ratio >= 1.2 OR split_ratio <= 1.0 / 1.2"""
 )
 
+SERVE_SAVED_GOLD_SQL = "WITH " + _snapshot_from("saved_gold").lstrip() + f"\nSELECT *, {_LABELS} FROM snap"
+RSI_BACKTEST_SQL = (
+    _STORED_INDICATORS
+    + """,
+_zoned AS (
+  SELECT ticker, date, close, CASE WHEN round(rsi_14, 6) > 70 THEN 'overbought'
+    WHEN round(rsi_14, 6) < 30 THEN 'oversold' ELSE 'neutral' END AS zone
+  FROM gold
+),
+_ahead AS (
+  SELECT zone, close, lag(zone) OVER w AS before,
+    lead(close, 5) OVER w AS c5, lead(close, 20) OVER w AS c20, lead(close, 60) OVER w AS c60
+  FROM _zoned WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+_signals AS (SELECT * FROM _ahead WHERE zone <> 'neutral' AND before <> zone AND close <> 0),
+_returns AS (
+  SELECT zone, 5 AS horizon, (c5 - close) / close AS r FROM _signals
+  UNION ALL SELECT zone, 20, (c20 - close) / close FROM _signals
+  UNION ALL SELECT zone, 60, (c60 - close) / close FROM _signals
+)
+SELECT zone, horizon, count(r) AS signals, avg(r) AS mean_return, avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END) AS win_share
+FROM _returns WHERE r IS NOT NULL GROUP BY zone, horizon"""
+)
+
+
+def _clean(value: str) -> str:
+    return f"CASE WHEN lower(CAST({value} AS VARCHAR)) = 'nan' THEN NULL ELSE {value} END"
+
+
+_REPLIES = f"""
+_calls AS (
+  SELECT call_id, ticker, called_at, error, list_filter(bars, lambda b: b IS NOT NULL) AS bars FROM provider_replies
+),
+_bars AS (
+  SELECT call_id, ticker, called_at, b.Date AS date, {_clean('b.Open')} AS open, {_clean('b.High')} AS high,
+    {_clean('b.Low')} AS low, {_clean('b.Close')} AS close, CAST({_clean('b.Volume')} AS BIGINT) AS volume,
+    {_clean('b.Dividends')} AS dividends, {_clean('b."Stock Splits"')} AS stock_splits
+  FROM (SELECT call_id, ticker, called_at, unnest(bars) AS b FROM _calls WHERE error IS NULL)
+)"""
+PROVIDER_FETCH_STATUS_SQL = (
+    "WITH "
+    + _REPLIES.lstrip()
+    + """
+SELECT call_id, ticker, date, open, high, low, close, volume, 'ok' AS status, NULL AS error FROM _bars
+UNION ALL
+SELECT call_id, ticker, NULL, NULL, NULL, NULL, NULL, NULL, CASE WHEN error IS NULL THEN 'empty' ELSE 'error' END, error
+FROM _calls WHERE error IS NOT NULL OR coalesce(len(bars), 0) = 0"""
+)
+_REPLY_STORE = (
+    _REPLIES
+    + """,
+_newest AS (
+  SELECT ticker, call_id FROM _calls WHERE error IS NULL AND len(bars) > 0
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY called_at DESC, call_id DESC) = 1
+),
+_fresh AS (
+  SELECT DISTINCT ticker, date, open, high, low, close, volume, dividends, stock_splits
+  FROM _bars SEMI JOIN _newest USING (ticker, call_id) WHERE date IS NOT NULL
+),
+_usable AS (SELECT ticker FROM _fresh GROUP BY ticker HAVING count(*) = count(DISTINCT date)),
+reply_store AS (
+  SELECT * FROM _fresh SEMI JOIN _usable USING (ticker)
+  UNION ALL
+  SELECT ticker, date, open, high, low, close, volume, NULL, NULL FROM stored_bars ANTI JOIN _usable USING (ticker)
+)"""
+)
+PROVIDER_TO_BRONZE_SQL = "WITH " + _REPLY_STORE.lstrip() + "\nSELECT * FROM reply_store"
+PROVIDER_TO_GOLD_SQL = "WITH " + _REPLY_STORE.lstrip() + "," + _gold_from("reply_store") + "\nSELECT * FROM gold"
+ANALYSE_BACKLOG_SQL = (
+    _STORED_INDICATORS
+    + """,
+_same AS (
+  SELECT ticker, date, open, high, low, close, volume FROM stored_bars
+  INTERSECT SELECT ticker, date, open, high, low, close, volume FROM saved_gold
+),
+_counts AS (
+  SELECT ticker, (SELECT count(*) FROM _same s WHERE s.ticker = b.ticker) AS same, count(*) AS stored,
+    (SELECT count(*) FROM saved_gold g WHERE g.ticker = b.ticker) AS saved
+  FROM stored_bars b GROUP BY ticker
+),
+_redo AS (SELECT ticker FROM _counts WHERE same <> stored OR same <> saved)
+SELECT * FROM gold SEMI JOIN _redo USING (ticker)
+UNION ALL
+SELECT ticker, date, open, high, low, close, volume, sma_20, sma_50, sma_200, rsi_14, daily_return, volatility_30d
+FROM saved_gold ANTI JOIN _redo USING (ticker)"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -501,4 +588,10 @@ REFERENCE_SQL = {
     "refresh_report": REFRESH_REPORT_SQL,
     "refresh_diff": REFRESH_DIFF_SQL,
     "split_events": SPLIT_EVENTS_SQL,
+    "serve_saved_gold": SERVE_SAVED_GOLD_SQL,
+    "rsi_backtest": RSI_BACKTEST_SQL,
+    "provider_fetch_status": PROVIDER_FETCH_STATUS_SQL,
+    "provider_to_bronze": PROVIDER_TO_BRONZE_SQL,
+    "provider_to_gold": PROVIDER_TO_GOLD_SQL,
+    "analyse_backlog": ANALYSE_BACKLOG_SQL,
 }

@@ -14,7 +14,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Fallback folders chosen for applications whose session names none.
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -53,3 +53,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of `job`; writers create it on demand."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
     return posixpath.join(shared_root(spark), "marketbars-runs", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """`df` written to a fresh run folder and read back.
+
+    The rows no longer depend on the executors that made them, and the planner
+    knows the table's real size before it chooses a join.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["bar_feed", "basket_feed", "fetch_requests", "fetch_errors", "stored_bars"]
+TABLES = ["bar_feed", "basket_feed", "fetch_requests", "fetch_errors", "stored_bars", "saved_gold", "provider_replies"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
