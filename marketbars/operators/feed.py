@@ -11,6 +11,8 @@ small fetch catalogue, and rows are then selected with a join on
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,13 +55,17 @@ def conformed_values(df: DataFrame) -> Column:
     return F.struct(*(F.col(c) for c in VALUE_COLUMNS if c in df.columns))
 
 
-def latest_fetch_bars(feed: DataFrame) -> DataFrame:
+def latest_fetch_bars(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each ticker's newest fetch, conformed and adjusted, identical rows once.
 
     Rows without a parseable date are dropped; rows sharing a date with
     different values are all kept (they make the ticker's refresh invalid).
+    `materialize` writes the list of newest frames and reads it back, so that
+    its size is known before the feed is joined with it.
     """
     newest = newest_fetches(fetch_catalog(feed)).select(*FRAME_KEY)
+    if materialize is not None:
+        newest = materialize(newest)
     rows = feed.join(newest, FRAME_KEY, "left_semi")
     bars = adjust_prices(conform_bars(rows)).where(F.col("date").isNotNull())
     return bars.dropDuplicates()

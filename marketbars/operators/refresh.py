@@ -57,10 +57,12 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     The feed is read once: per-frame facts pick each ticker's newest frame,
     its rows are grouped per day, and everything else (accepted bars,
     refreshed and rejected tickers) derives from that per-day table.
-    `materialize` (for example ``DataFrame.checkpoint``) is applied to it,
-    to the newest-frame list and to the per-frame verdicts, so a job that
-    writes bars and reports does not scan the feed again or re-aggregate
-    the days for each output.
+    `materialize` (a function that writes a table and reads it back) is
+    applied to it, to the newest-frame list and to the per-frame verdicts, so
+    a job that writes bars and reports does not scan the feed again or
+    re-aggregate the days for each output.  The newest-frame list then has a
+    known size: while it is small, the feed is filtered where it is read and
+    only the newest frames' rows are shuffled.
     A newest frame without any dated row has nothing to apply, and its
     ticker keeps its stored history.
     """
@@ -168,12 +170,14 @@ def refresh_diff(stored: DataFrame, plan: RefreshPlan) -> DataFrame:
     return j.select("ticker", "date", change.alias("change"), "old_close", "new_close").where(F.col("change").isNotNull())
 
 
-def bars_after_store(feed: DataFrame, stored: DataFrame) -> DataFrame:
+def bars_after_store(
+    feed: DataFrame, stored: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Accepted newest-fetch bars dated after their ticker's last stored day.
 
     Only tickers already in the store qualify, and a ticker whose newest
     fetch has conflicting rows adds nothing.
     """
-    plan = plan_refresh(feed)
+    plan = plan_refresh(feed, materialize)
     last = stored.groupBy("ticker").agg(F.max("date").alias("_last"))
     return plan.bars.join(last, "ticker").where(F.col("date") > F.col("_last")).select(*BAR_COLUMNS)

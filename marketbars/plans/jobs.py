@@ -55,6 +55,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_feed")
 
 
+def _plan(spark: SparkSession, data_dir: str) -> rf.RefreshPlan:
+    return rf.plan_refresh(_feed(spark, data_dir), runs.keep_plan)
+
+
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.gold_metrics(_stored(spark, data_dir))
 
@@ -150,7 +154,7 @@ def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted new histories written over a copy of the stored raw layer."""
     raw_path, _ = _run_stores(spark, "bronze-write")
     runs.import_store(_stored(spark, data_dir), raw_path)
-    plan = rf.plan_refresh(_feed(spark, data_dir))
+    plan = _plan(spark, data_dir)
     store.write_bars(plan.bars, raw_path)
     return store.read_bars(spark, raw_path)
 
@@ -208,22 +212,22 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     runs.import_store(stored, raw_path)
     store.write_gold(ind.gold_metrics(store.read_bars(spark, raw_path)), gold_path)
-    fresh = rf.bars_after_store(_feed(spark, data_dir), store.read_bars(spark, raw_path))
+    fresh = rf.bars_after_store(_feed(spark, data_dir), store.read_bars(spark, raw_path), runs.keep_plan)
     runs.incremental_gold(spark, fresh, raw_path, gold_path)
     return store.read_gold(spark, gold_path)
 
 
 def split_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits seen in each ticker's accepted newest frame."""
-    return corporate_actions.split_events(rf.plan_refresh(_feed(spark, data_dir)).raw)
+    return corporate_actions.split_events(_plan(spark, data_dir).raw)
 
 
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rf.refresh_report(_stored(spark, data_dir), rf.plan_refresh(_feed(spark, data_dir)))
+    return rf.refresh_report(_stored(spark, data_dir), _plan(spark, data_dir))
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rf.refresh_diff(_stored(spark, data_dir), rf.plan_refresh(_feed(spark, data_dir)))
+    return rf.refresh_diff(_stored(spark, data_dir), _plan(spark, data_dir))
 
 
 # ---- provider calls -------------------------------------------------------
@@ -285,7 +289,7 @@ def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_fetch_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.latest_fetch_bars(_feed(spark, data_dir))
+    return feed.latest_fetch_bars(_feed(spark, data_dir), runs.keep_plan)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

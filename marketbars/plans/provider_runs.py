@@ -14,7 +14,7 @@ from marketbars.operators.replies import reply_histories
 from marketbars.plans.refresh import gold_targets, rebuild_gold
 from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA
 from marketbars.sources.store import read_bars, read_gold, read_partitioned, write_gold, write_partitioned
-from marketbars.sources.workspace import new_run_dir
+from marketbars.sources.workspace import written_once
 
 
 def call_report_path(raw_path: str) -> str:
@@ -31,10 +31,8 @@ def store_replies(answered: DataFrame, raw_path: str) -> DataFrame:
     """
     spark = answered.sparkSession
     # Written once: checks, store and report must see the same histories.
-    run = new_run_dir(spark, "reply-histories")
     histories = reply_histories(answered)
-    histories.bars.write.parquet(posixpath.join(run, "bars"))
-    bars = spark.read.schema(histories.bars.schema).parquet(posixpath.join(run, "bars"))
+    bars = written_once(histories.bars, "reply-histories")
     validate_bars(bars)
     extra = [field for field in bars.schema if field.name not in BAR_COLUMNS]
     write_partitioned(bars, raw_path, [*BAR_COLUMNS, *(field.name for field in extra)])
@@ -71,8 +69,6 @@ def analyse_backlog(spark: SparkSession, raw_path: str, gold_path: str) -> DataF
     Whole tickers are replaced, so a run that stopped is completed by the next
     one, and a run with nothing to do writes nothing.
     """
-    path = posixpath.join(new_run_dir(spark, "backlog"), "redone")
-    outdated_tickers(read_bars(spark, raw_path), read_gold(spark, gold_path)).write.parquet(path)
-    redone = spark.read.schema("ticker string").parquet(path)
+    redone = written_once(outdated_tickers(read_bars(spark, raw_path), read_gold(spark, gold_path)), "outdated-tickers")
     write_gold(gold_metrics(read_bars(spark, raw_path).join(redone, "ticker", "left_semi")), gold_path)
     return redone

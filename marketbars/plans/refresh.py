@@ -10,8 +10,8 @@ stopped partway is resumed by calling `refresh` again with the same
 ``run_id``: finished batches are skipped, unfinished ones are redone
 completely, so no ticker keeps a half-replaced history.
 
-The per-day table behind the plan is checkpointed once to the shared
-checkpoint folder, which cuts lineage so a lost executor does not force
+The per-day table behind the plan is written once to a run folder under the
+shared checkpoint folder, which cuts lineage so a lost executor does not force
 the feed to be re-read, and lets the bars and the report share one scan.
 """
 
@@ -22,16 +22,17 @@ import posixpath
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.operators.feed import feed_quarantine
-from marketbars.operators.indicators import add_indicators, gold_metrics
+from marketbars.operators.indicators import add_indicators, gold_metrics, newest_rows
 from marketbars.operators.refresh import RefreshPlan, plan_refresh, refresh_report, refreshed_tickers, validate_bars
 from marketbars.schema import BAR_COLUMNS, GOLD_COLUMNS
 from marketbars.sources.store import append_partitioned, read_bars, read_gold, write_bars, write_gold
-from marketbars.sources.workspace import ensure_checkpoint_dir
+from marketbars.sources.workspace import written_once
 
 JOURNAL_SCHEMA = T.StructType(
     [
@@ -50,6 +51,15 @@ class RefreshOutcome(NamedTuple):
     batches_run: list[int]
 
 
+# Journal entry of a run whose report is written: comes before its first batch.
+REPORTED = -1
+
+
+def keep_plan(df: DataFrame) -> DataFrame:
+    """Write one table of a refresh plan to the run folders and read it back."""
+    return written_once(df, "refresh-plan")
+
+
 def journal_path(raw_path: str) -> str:
     """Journal of finished batches, kept beside the raw store (ignored by its readers)."""
     return posixpath.join(raw_path, "_refresh_journal")
@@ -131,8 +141,7 @@ def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> RefreshPlan:
     keep their stored rows.  Running it again on the same input leaves the
     same store.
     """
-    ensure_checkpoint_dir(spark)
-    plan = plan_refresh(feed, materialize=lambda df: df.checkpoint(eager=True))
+    plan = plan_refresh(feed, materialize=keep_plan)
     validate_bars(plan.bars)
     write_bars(plan.bars, raw_path)
     plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
@@ -160,14 +169,15 @@ def refresh(
     'empty'.
     """
     run_id = run_id or uuid.uuid4().hex
-    ensure_checkpoint_dir(spark)
-    plan: RefreshPlan = plan_refresh(feed, materialize=lambda df: df.checkpoint(eager=True))
+    plan: RefreshPlan = plan_refresh(feed, materialize=keep_plan)
     refreshed = refreshed_tickers(plan)
     done = finished_batches(spark, raw_path, run_id)
     if not done:
         # Fresh run: check the new histories and record the outcome before the store changes.
         validate_bars(plan.bars)
         write_report(refresh_report(read_bars(spark, raw_path, requested), plan), raw_path, requested)
+        # A resumed run finds the store half replaced, so it must not count again.
+        record_batch(spark, raw_path, run_id, REPORTED, batches)
     ran: list[int] = []
     # Stored tickers lacking Gold, found once per run: a batch writes only its
     # own tickers, so the set restricted to a later batch does not change, and
@@ -179,7 +189,8 @@ def refresh(
         if without_gold is None:
             without_gold = _without_gold(
                 read_bars(spark, raw_path, requested), read_gold(spark, gold_path, requested)
-            ).checkpoint(eager=True)
+            )
+            without_gold = keep_plan(without_gold)
         in_batch = ticker_batch(batches) == b
         write_bars(plan.bars.where(in_batch), raw_path)
         targets = refreshed.unionByName(without_gold).distinct().where(in_batch)
@@ -187,25 +198,35 @@ def refresh(
         record_batch(spark, raw_path, run_id, b, batches)
         ran.append(b)
     if quarantine and ran:
-        plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
-        feed_quarantine(feed).write.mode("overwrite").parquet(quarantine_path(raw_path))
+        _write_beside(plan.rejected, rejected_path(raw_path), requested)
+        _write_beside(feed_quarantine(feed), quarantine_path(raw_path), requested)
     return RefreshOutcome(run_id=run_id, refreshed=refreshed, rejected=plan.rejected, batches_run=ran)
 
 
+def _write_beside(df: DataFrame, path: str, requested: list[str] | None) -> None:
+    """Replace a table beside the store; a run for named tickers replaces only their rows."""
+    if requested:
+        spark = df.sparkSession
+        try:
+            old = spark.read.schema(df.schema).parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            # Written elsewhere first, since a table can't be replaced while it is read.
+            others = ~F.coalesce(F.col("ticker").isin(requested), F.lit(False))
+            df = written_once(old.where(others).unionByName(df), "refresh-notes")
+    df.write.mode("overwrite").parquet(path)
+
+
 def write_report(report: DataFrame, raw_path: str, requested: list[str] | None = None) -> None:
-    """Write the refresh report; named tickers with no frame become 'empty' rows."""
+    """Write the refresh report; named tickers whose stored rows stay for want of a frame are 'empty'."""
     if requested:
-        spark = report.sparkSession
-        asked = spark.createDataFrame([(t,) for t in requested], "ticker string")
-        report = report.join(asked, "ticker", "left_semi").unionByName(
-            asked.join(report, "ticker", "left_anti").select(
-                "ticker",
-                F.lit("empty").alias("outcome"),
-                F.lit(0).cast("bigint").alias("bars_before"),
-                F.lit(0).cast("bigint").alias("bars_after"),
-            )
-        )
-    report.write.mode("overwrite").parquet(report_path(raw_path))
+        asked = report.sparkSession.createDataFrame([(t,) for t in requested], "ticker string").distinct()
+        outcome = F.coalesce(F.nullif("outcome", F.lit("kept")), F.lit("empty")).alias("outcome")
+        counts = [F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in ("bars_before", "bars_after")]
+        report = asked.join(report, "ticker", "left").select("ticker", outcome, *counts)
+    _write_beside(report, report_path(raw_path), requested)
 
 
 def read_report(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -226,19 +247,22 @@ def refresh_tickers(
 def incremental_gold(
     spark: SparkSession, new_bars: DataFrame, raw_path: str, gold_path: str, context_rows: int = 199
 ) -> None:
-    """Append Gold rows for bars that follow each ticker's stored history.
-
-    Each new row depends on at most the previous `context_rows` rows (the
-    200-row average is the widest frame), so only that tail of the stored
-    history is read back, via a per-ticker limit that Spark applies before
-    the shuffle.  Stored Gold rows are left as they are.
+    """Append bars that follow each ticker's stored history, then the Gold rows that the store lacks.
+
+    What Gold lacks is read from the stores: bars after a ticker's last Gold
+    day.  So a run that stopped after storing the bars is completed by the
+    next one.  Each new row depends on at most the previous `context_rows`
+    rows (the 200-row average is the widest frame), so only that tail of the
+    analysed history is read back, via a per-ticker limit that Spark applies
+    before the shuffle.  Stored Gold rows are left as they are.
     """
-    new_bars = new_bars.select(*BAR_COLUMNS).checkpoint(eager=True)
-    stored = read_bars(spark, raw_path).join(new_bars.select("ticker").distinct(), "ticker", "left_semi")
-    w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-    tail = stored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= context_rows).drop("_rn")
-    both = tail.withColumn("_new", F.lit(False)).unionByName(new_bars.withColumn("_new", F.lit(True)))
-    fresh = add_indicators(both).where(F.col("_new")).select(*GOLD_COLUMNS)
-    fresh = fresh.checkpoint(eager=True)
-    append_partitioned(new_bars, raw_path, BAR_COLUMNS)
-    append_partitioned(fresh, gold_path, GOLD_COLUMNS)
+    append_partitioned(keep_plan(new_bars.select(*BAR_COLUMNS)), raw_path, BAR_COLUMNS)
+    raw = read_bars(spark, raw_path)
+    analysed = read_gold(spark, gold_path).groupBy("ticker").agg(F.max("date").alias("_last"))
+    stored = raw.groupBy("ticker").agg(F.max("date").alias("_newest"))
+    is_new = F.col("_last").isNull() | (F.col("date") > F.col("_last"))
+    behind = stored.join(analysed, "ticker", "left").where(F.col("_last").isNull() | (F.col("_newest") > F.col("_last")))
+    rows = raw.join(keep_plan(behind.select("ticker", "_last")), "ticker").withColumn("_new", is_new).drop("_last")
+    tail = newest_rows(rows.where(~F.col("_new")), context_rows)
+    fresh = add_indicators(tail.unionByName(rows.where("_new"))).where("_new")
+    append_partitioned(keep_plan(fresh.select(*GOLD_COLUMNS)), gold_path, GOLD_COLUMNS)

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from marketbars.sources.workspace import new_run_dir
+from marketbars.sources.workspace import written_once
 
 # Takes the values of one call by column name; returns its bars, None for none, or raises.
 Ask = Callable[[dict[str, pa.Scalar]], "pa.StructArray | None"]
@@ -67,9 +68,6 @@ def make_calls(calls: DataFrame, bars: T.ArrayType, ask: Ask = recorded_reply, c
     repeats only if its task is lost before it has finished.  `concurrency`
     bounds how many calls run at a time.
     """
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    spark = calls.sparkSession
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = T.StructType(
@@ -78,6 +76,4 @@ def make_calls(calls: DataFrame, bars: T.ArrayType, ask: Ask = recorded_reply, c
     )
     if concurrency is not None:
         calls = calls.repartition(concurrency)
-    path = new_run_dir(spark, "provider-calls")
-    calls.mapInArrow(_asker(ask, to_arrow_type(bars)), schema).write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return written_once(calls.mapInArrow(_asker(ask, to_arrow_type(bars)), schema), "provider-calls")

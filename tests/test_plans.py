@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
-from marketbars.operators import serving
+from marketbars.operators import feed, serving
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans import jobs
+from marketbars.plans.refresh import keep_plan
+from marketbars.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -67,3 +69,16 @@ def test_headers_are_cleaned_with_their_values(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bar_feed.parquet")
     spark.createDataFrame([(1, 2.5)], "`Fetch Id` long, `Adj Close` double").write.parquet(path)
     assert [r.asDict() for r in jobs.normalize_headers(spark, scratch_dir).collect()] == [{"fetch_id": 1, "adj_close": 2.5}]
+
+
+def test_only_newest_frames_are_shuffled(spark, small_dir):
+    """With a small broadcast limit, as for a large feed, the feed is still filtered where it is read."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "200kB")
+    try:
+        rows = feed.latest_fetch_bars(read_table(spark, small_dir, "bar_feed"), keep_plan)
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

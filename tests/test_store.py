@@ -8,10 +8,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans import refresh as runs
-from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA
+from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA, FEED_SCHEMA
 from marketbars.sources import store, workspace
 
 T0 = dt.datetime(2025, 1, 1)
@@ -125,8 +126,6 @@ def test_incremental_gold_equals_full_recompute(spark, scratch_dir):
 
 
 def test_manual_refresh_reports_empty_and_rejected(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
     raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
     runs.import_store(bars(spark, {"A": 10, "R": 4, "Q": 3}), raw)
     store.write_gold(gold_metrics(store.read_bars(spark, raw)), gold)
@@ -140,6 +139,45 @@ def test_manual_refresh_reports_empty_and_rejected(spark, scratch_dir):
     assert store.read_bars(spark, raw, ["Q"]).count() == 3
 
 
+def test_one_ticker_run_keeps_the_notes_of_others(spark, scratch_dir):
+    raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
+    runs.import_store(bars(spark, {"A": 10, "R": 4, "S": 2}), raw)
+    bad = feed_frame(spark, "R", 2, fetch_id=9)
+    feed = feed_frame(spark, "A", 3).unionByName(bad).unionByName(bad.withColumn("close", F.col("close") + 1))
+    runs.refresh(spark, feed, raw, gold)
+    quarantined = spark.read.parquet(runs.quarantine_path(raw)).count()
+    runs.refresh_tickers(spark, feed, raw, gold, ["A", "S"])
+    assert [r["ticker"] for r in spark.read.parquet(runs.rejected_path(raw)).collect()] == ["R"]
+    assert spark.read.parquet(runs.quarantine_path(raw)).count() == quarantined > 0
+    report = {r["ticker"]: (r["outcome"], r["bars_before"]) for r in runs.read_report(spark, raw).collect()}
+    assert report == {"A": ("refreshed", 3), "R": ("rejected", 4), "S": ("empty", 2)}
+
+
+def test_report_survives_a_stop_in_the_first_batch(spark, scratch_dir, monkeypatch):
+    raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
+    runs.import_store(bars(spark, {"A": 10}), raw)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(runs, "write_gold", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            runs.refresh(spark, feed_frame(spark, "A", 3), raw, gold, run_id="r")
+    runs.refresh(spark, feed_frame(spark, "A", 3), raw, gold, run_id="r")
+    assert [tuple(r) for r in runs.read_report(spark, raw).collect()] == [("A", "refreshed", 10, 3)]
+    assert store.read_gold(spark, gold).count() == 3
+
+
+def test_next_run_adds_gold_that_a_stopped_run_left_out(spark, scratch_dir):
+    raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
+    old, new = bars(spark, {"A": 30}), bars(spark, {"A": 4}, start=dt.date(2024, 3, 1), close=50.0)
+    runs.import_store(old, raw)
+    store.write_gold(gold_metrics(old), gold)
+    # As left by a run that stored its bars and then stopped.
+    store.append_partitioned(new, raw, BAR_COLUMNS)
+    runs.incremental_gold(spark, new.limit(0), raw, gold)
+    got = store.read_gold(spark, gold).orderBy("date").collect()
+    want = gold_metrics(old.unionByName(new)).orderBy("date").collect()
+    assert [(r["date"], r["sma_50"]) for r in got] == [(r["date"], pytest.approx(r["sma_50"])) for r in want]
+
+
 def test_validate_bars_rejects_repeated_or_null_days(spark):
     from marketbars.operators.refresh import validate_bars
 
