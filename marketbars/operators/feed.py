@@ -50,11 +50,6 @@ def newest_fetches(catalog: DataFrame) -> DataFrame:
     return newest.select("ticker", F.col("k.fetch_id").alias("fetch_id"), F.col("k.fetched_at").alias("fetched_at"))
 
 
-def conformed_values(df: DataFrame) -> Column:
-    """Struct of a bar's values in the order used for comparisons."""
-    return F.struct(*(F.col(c) for c in VALUE_COLUMNS if c in df.columns))
-
-
 def latest_fetch_bars(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each ticker's newest fetch, conformed and adjusted, identical rows once.
 
@@ -71,23 +66,11 @@ def latest_fetch_bars(feed: DataFrame, materialize: Callable[[DataFrame], DataFr
     return bars.dropDuplicates()
 
 
-def date_conflicts(conformed: DataFrame) -> DataFrame:
-    """(fetch_id, date) pairs carried by rows with different values.
-
-    Two rows conflict when they share fetch and day but differ in any price
-    or volume; NULL equals NULL (NaN is already NULL after conforming).
-    """
-    vals = conformed_values(conformed)
-    return (
-        conformed.where(F.col("date").isNotNull())
-        .groupBy("fetch_id", "date")
-        .agg(F.min(vals).alias("lo"), F.max(vals).alias("hi"))
-        .where(~F.col("lo").eqNullSafe(F.col("hi")))
-        .select("fetch_id", "date")
-    )
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
 
 
-def feed_quarantine(feed: DataFrame) -> DataFrame:
+def feed_quarantine(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Feed rows that cannot enter the raw layer, with the reason.
 
     'bad_date' when the date text does not parse; otherwise 'conflict' when
@@ -95,16 +78,17 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
     equals NaN).  Both sides of a conflict are listed; exact repeats and
     missing prices are not bad on their own.
 
-    Whether a (fetch_id, day) conflicts is decided per column by its
-    smallest and largest value and non-NULL count (NaN equals NaN), with
-    partial aggregation on the map side, so copies of a row are folded
-    before the shuffle however many there are.  The bad rows are then listed by one scan of four columns,
-    left-joined to the conflicting keys (normally few, so adaptive execution
-    broadcasts them after measuring them; otherwise a shuffle join whose
-    skewed partitions it splits).  Every copy is listed by the task that
-    reads it.
+    Rows are counted per (fetch_id, day) first, and only days with several
+    rows have their values compared: by each column's smallest and largest
+    value and non-NULL count.  Both are hash aggregations with a map-side
+    part, so copies of a row are folded before the shuffle however many there
+    are.  `materialize` writes the short lists of repeated and of conflicting
+    days and reads them back; with their size known, the feed is filtered
+    where it is read, and every copy is listed by the task that reads it.
     """
-    day = trading_day(F.col("date"))
+    rows = feed.withColumn("_day", trading_day(F.col("date")))
+    several = rows.where(F.col("_day").isNotNull()).groupBy("fetch_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    several = materialize(several.where(F.col("_n") > 1).select("fetch_id", "_day"))
     aggs = [F.count(F.lit(1)).alias("_n")]
     agree = F.lit(True)
     for c in VALUE_COLUMNS:
@@ -113,39 +97,55 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
         all_null = F.col(f"_nn_{c}") == 0
         all_same = (F.col(f"_nn_{c}") == F.col("_n")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
         agree = agree & (all_null | all_same)
-    conflicts = (
-        feed.where(day.isNotNull())
-        .groupBy(F.col("fetch_id"), day.alias("_day"))
+    conflicts = materialize(
+        rows.join(several, ["fetch_id", "_day"], "left_semi")
+        .groupBy("fetch_id", "_day")
         .agg(*aggs)
         .where(~agree)
         .select("fetch_id", "_day", F.lit(True).alias("_conflict"))
     )
-    rows = feed.select("fetch_id", "ticker", F.col("date").alias("raw_date"), day.alias("_day"))
-    tagged = rows.join(conflicts, ["fetch_id", "_day"], "left")
+    tagged = rows.select("fetch_id", "ticker", F.col("date").alias("raw_date"), "_day").join(
+        conflicts, ["fetch_id", "_day"], "left"
+    )
     reason = F.when(F.col("_day").isNull(), F.lit("bad_date")).when(F.col("_conflict"), F.lit("conflict"))
     return tagged.select("fetch_id", "ticker", "raw_date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def fetch_summary(feed: DataFrame) -> DataFrame:
+def _repeats(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per call id, rows that repeat an identical one (NaN equal to NaN).
+
+    Identical rows share ticker and date text, so whole rows are compared only
+    where a call has several with the same ones.
+    """
+    key = ["fetch_id", "ticker", "date"]
+    several = feed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    several = materialize(several)
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
+    doubtful = feed.alias("f").join(several.alias("s"), same, "left_semi")
+    copies = doubtful.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy("fetch_id").agg(F.sum(F.col("_n") - 1).alias("repeats"))
+
+
+def fetch_summary(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Per call id: rows, date span, NULL dates, NULL/NaN closes and repeated rows.
 
-    Identical rows (NaN equal to NaN) are first counted in a partial
-    aggregation on the full row, then folded per frame and per call, so
-    repeats are counted without collecting any call into one place.  The
+    One aggregation per frame with a map-side part gives everything but the
+    repeats, for which only rows with a repeated date are compared in full.
+    `materialize` writes the list of repeated dates and reads it back, so that
+    its size is known before the feed is joined with it.  The
     reported ticker and fetched_at are those of the call's largest frame
     (ties: smaller ticker), so a stray row never decides them.
     """
-    per_row = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
     day = trading_day(F.col("date"))
-    bad_close = F.col("close").isNull() | F.isnan("close")
-    per_frame = per_row.groupBy("fetch_id", "ticker").agg(
+    per_frame = feed.groupBy("fetch_id", "ticker").agg(
         F.max("fetched_at").alias("fetched_at"),
-        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
-        F.sum(F.when(day.isNull(), F.col("n")).otherwise(0)).alias("bad_dates"),
-        F.sum(F.when(bad_close, F.col("n")).otherwise(0)).alias("null_closes"),
-        F.sum(F.col("n") - 1).alias("repeats"),
+        F.count_if(day.isNull()).alias("bad_dates"),
+        F.count_if(F.col("close").isNull() | F.isnan("close")).alias("null_closes"),
     )
     largest_first = F.struct((-F.col("rows")).alias("r"), F.col("ticker").alias("t"))
     summary = per_frame.groupBy("fetch_id").agg(
@@ -155,9 +155,8 @@ def fetch_summary(feed: DataFrame) -> DataFrame:
         F.max("last_date").alias("last_date"),
         F.sum("bad_dates").alias("bad_dates"),
         F.sum("null_closes").alias("null_closes"),
-        F.sum("repeats").alias("repeats"),
     )
-    return summary.select(
+    return summary.join(_repeats(feed, materialize), "fetch_id", "left").select(
         "fetch_id",
         F.col("_main.ticker").alias("ticker"),
         F.col("_main.fetched_at").alias("fetched_at"),
@@ -166,7 +165,7 @@ def fetch_summary(feed: DataFrame) -> DataFrame:
         "last_date",
         "bad_dates",
         "null_closes",
-        "repeats",
+        F.coalesce("repeats", F.lit(0).cast("bigint")).alias("repeats"),
     )
 
 

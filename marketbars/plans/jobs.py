@@ -293,11 +293,11 @@ def latest_fetch_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.feed_quarantine(_feed(spark, data_dir))
+    return feed.feed_quarantine(_feed(spark, data_dir), runs.keep_plan)
 
 
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.fetch_summary(_feed(spark, data_dir))
+    return feed.fetch_summary(_feed(spark, data_dir), runs.keep_plan)
 
 
 def late_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ completely, so no ticker keeps a half-replaced history.
 
 The per-day table behind the plan is written once to a run folder under the
 shared checkpoint folder, which cuts lineage so a lost executor does not force
-the feed to be re-read, and lets the bars and the report share one scan.
+the feed to be re-read, and lets the bars and the report share one scan.  The
+folder is removed when the run ends.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from marketbars.operators.indicators import add_indicators, gold_metrics, newest
 from marketbars.operators.refresh import RefreshPlan, plan_refresh, refresh_report, refreshed_tickers, validate_bars
 from marketbars.schema import BAR_COLUMNS, GOLD_COLUMNS
 from marketbars.sources.store import append_partitioned, read_bars, read_gold, write_bars, write_gold
-from marketbars.sources.workspace import written_once
+from marketbars.sources.workspace import Scratch, written_once
 
 JOURNAL_SCHEMA = T.StructType(
     [
@@ -46,8 +47,6 @@ JOURNAL_SCHEMA = T.StructType(
 
 class RefreshOutcome(NamedTuple):
     run_id: str
-    refreshed: DataFrame  # ticker
-    rejected: DataFrame  # ticker, fetch_id, reason
     batches_run: list[int]
 
 
@@ -118,7 +117,7 @@ def gold_targets(
 
 
 def _without_gold(raw: DataFrame, gold: DataFrame) -> DataFrame:
-    """Stored tickers that have no Gold partition (both sides read footers only)."""
+    """Stored tickers that have no Gold rows."""
     return raw.select("ticker").distinct().join(gold.select("ticker").distinct(), "ticker", "left_anti")
 
 
@@ -133,7 +132,7 @@ def _rebuild_gold(raw: DataFrame, gold_path: str, targets: DataFrame) -> None:
     write_gold(gold_metrics(raw.join(targets, "ticker", "left_semi")), gold_path)
 
 
-def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> RefreshPlan:
+def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> None:
     """Feed to Bronze: replace accepted tickers' histories, report and quarantine the rest.
 
     Rejected frames are listed in ``_rejected`` and the feed's unusable rows
@@ -141,12 +140,12 @@ def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> RefreshPlan:
     keep their stored rows.  Running it again on the same input leaves the
     same store.
     """
-    plan = plan_refresh(feed, materialize=keep_plan)
-    validate_bars(plan.bars)
-    write_bars(plan.bars, raw_path)
-    plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
-    feed_quarantine(feed).write.mode("overwrite").parquet(quarantine_path(raw_path))
-    return plan
+    with Scratch(spark, "ingest") as scratch:
+        plan = plan_refresh(feed, scratch.keep)
+        validate_bars(plan.bars)
+        write_bars(plan.bars, raw_path)
+        plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
+        feed_quarantine(feed, scratch.keep).write.mode("overwrite").parquet(quarantine_path(raw_path))
 
 
 def refresh(
@@ -164,12 +163,28 @@ def refresh(
     Works on an empty or absent store.  Rejected tickers keep their stored
     rows and Gold; their feed rows go to the quarantine beside the store.
     The per-ticker outcome is written to ``_refresh_report`` beside the
-    store.  When `requested` names the tickers of the run, store reads are
-    pruned to their partitions and those without any frame are reported as
-    'empty'.
+    store.  When `requested` names the tickers of the run, only their folders
+    of the stores are read and those without any frame are reported as 'empty'.
     """
     run_id = run_id or uuid.uuid4().hex
-    plan: RefreshPlan = plan_refresh(feed, materialize=keep_plan)
+    with Scratch(spark, "refresh") as scratch:
+        ran = _run_batches(spark, feed, raw_path, gold_path, run_id, batches, quarantine, requested, scratch)
+    return RefreshOutcome(run_id=run_id, batches_run=ran)
+
+
+def _run_batches(
+    spark: SparkSession,
+    feed: DataFrame,
+    raw_path: str,
+    gold_path: str,
+    run_id: str,
+    batches: int,
+    quarantine: bool,
+    requested: list[str] | None,
+    scratch: Scratch,
+) -> list[int]:
+    """Plan the run, do its unfinished batches and say which ones those were."""
+    plan: RefreshPlan = plan_refresh(feed, scratch.keep)
     refreshed = refreshed_tickers(plan)
     done = finished_batches(spark, raw_path, run_id)
     if not done:
@@ -178,29 +193,23 @@ def refresh(
         write_report(refresh_report(read_bars(spark, raw_path, requested), plan), raw_path, requested)
         # A resumed run finds the store half replaced, so it must not count again.
         record_batch(spark, raw_path, run_id, REPORTED, batches)
-    ran: list[int] = []
+    ran = [b for b in range(batches) if b not in done]
+    if not ran:
+        return ran
     # Stored tickers lacking Gold, found once per run: a batch writes only its
     # own tickers, so the set restricted to a later batch does not change, and
     # refreshed tickers are targets anyway.  Small (at most one row per ticker).
-    without_gold = None
-    for b in range(batches):
-        if b in done:
-            continue
-        if without_gold is None:
-            without_gold = _without_gold(
-                read_bars(spark, raw_path, requested), read_gold(spark, gold_path, requested)
-            )
-            without_gold = keep_plan(without_gold)
+    without_gold = scratch.keep(_without_gold(read_bars(spark, raw_path, requested), read_gold(spark, gold_path, requested)))
+    for b in ran:
         in_batch = ticker_batch(batches) == b
         write_bars(plan.bars.where(in_batch), raw_path)
         targets = refreshed.unionByName(without_gold).distinct().where(in_batch)
         _rebuild_gold(read_bars(spark, raw_path, requested), gold_path, targets)
         record_batch(spark, raw_path, run_id, b, batches)
-        ran.append(b)
-    if quarantine and ran:
+    if quarantine:
         _write_beside(plan.rejected, rejected_path(raw_path), requested)
-        _write_beside(feed_quarantine(feed), quarantine_path(raw_path), requested)
-    return RefreshOutcome(run_id=run_id, refreshed=refreshed, rejected=plan.rejected, batches_run=ran)
+        _write_beside(feed_quarantine(feed, scratch.keep), quarantine_path(raw_path), requested)
+    return ran
 
 
 def _write_beside(df: DataFrame, path: str, requested: list[str] | None) -> None:
@@ -215,7 +224,9 @@ def _write_beside(df: DataFrame, path: str, requested: list[str] | None) -> None
         else:
             # Written elsewhere first, since a table can't be replaced while it is read.
             others = ~F.coalesce(F.col("ticker").isin(requested), F.lit(False))
-            df = written_once(old.where(others).unionByName(df), "refresh-notes")
+            with Scratch(spark, "refresh-notes") as scratch:
+                scratch.keep(old.where(others).unionByName(df)).write.mode("overwrite").parquet(path)
+            return
     df.write.mode("overwrite").parquet(path)
 
 
@@ -256,13 +267,14 @@ def incremental_gold(
     analysed history is read back, via a per-ticker limit that Spark applies
     before the shuffle.  Stored Gold rows are left as they are.
     """
-    append_partitioned(keep_plan(new_bars.select(*BAR_COLUMNS)), raw_path, BAR_COLUMNS)
-    raw = read_bars(spark, raw_path)
-    analysed = read_gold(spark, gold_path).groupBy("ticker").agg(F.max("date").alias("_last"))
-    stored = raw.groupBy("ticker").agg(F.max("date").alias("_newest"))
-    is_new = F.col("_last").isNull() | (F.col("date") > F.col("_last"))
-    behind = stored.join(analysed, "ticker", "left").where(F.col("_last").isNull() | (F.col("_newest") > F.col("_last")))
-    rows = raw.join(keep_plan(behind.select("ticker", "_last")), "ticker").withColumn("_new", is_new).drop("_last")
-    tail = newest_rows(rows.where(~F.col("_new")), context_rows)
-    fresh = add_indicators(tail.unionByName(rows.where("_new"))).where("_new")
-    append_partitioned(keep_plan(fresh.select(*GOLD_COLUMNS)), gold_path, GOLD_COLUMNS)
+    with Scratch(spark, "incremental-gold") as scratch:
+        append_partitioned(scratch.keep(new_bars.select(*BAR_COLUMNS)), raw_path, BAR_COLUMNS)
+        raw = read_bars(spark, raw_path)
+        analysed = read_gold(spark, gold_path).groupBy("ticker").agg(F.max("date").alias("_last"))
+        stored = raw.groupBy("ticker").agg(F.max("date").alias("_newest"))
+        is_new = F.col("_last").isNull() | (F.col("date") > F.col("_last"))
+        behind = stored.join(analysed, "ticker", "left").where(F.col("_last").isNull() | (F.col("_newest") > F.col("_last")))
+        rows = raw.join(scratch.keep(behind.select("ticker", "_last")), "ticker").withColumn("_new", is_new).drop("_last")
+        tail = newest_rows(rows.where(~F.col("_new")), context_rows)
+        fresh = add_indicators(tail.unionByName(rows.where("_new"))).where("_new")
+        append_partitioned(scratch.keep(fresh.select(*GOLD_COLUMNS)), gold_path, GOLD_COLUMNS)

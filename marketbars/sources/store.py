@@ -8,12 +8,16 @@ the ticker and sorted by date before writing, which gives exactly one
 date-sorted file per ticker and never funnels the table into one task.
 
 Reads use a declared schema, so symbols such as ``000123.SZ`` or ``0700``
-stay text instead of being inferred as numbers, and a ticker filter prunes
-whole partitions before any file is opened.
+stay text instead of being inferred as numbers.  A read of named tickers
+opens their folders only, however many others the store has.
+
+A row without a date is no bar: it marks a ticker whose history was
+withdrawn, since a partition can only be replaced by rows.  Readers skip it.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -59,17 +63,30 @@ def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, tickers: Iterable[str] | None = None
 ) -> DataFrame:
     """Read a store; an absent store reads as an empty table, not an error."""
-    columns = [f.name for f in schema.fields]
+    folders = [path] if tickers is None else _ticker_folders(spark, path, tickers)
     try:
-        df = spark.read.schema(_store_schema(schema)).parquet(path)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        df = spark.read.schema(_store_schema(schema)).option("basePath", path).parquet(*folders)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
             raise
-        df = spark.createDataFrame([], schema)
-    df = df.select(*columns)
-    if tickers is not None:
-        df = df.where(F.col("ticker").isin(list(tickers)))
-    return df
+        return spark.createDataFrame([], schema)
+    return df.where(F.col("date").isNotNull()).select(*[f.name for f in schema.fields])
+
+
+def _ticker_folders(spark: SparkSession, path: str, tickers: Iterable[str]) -> list[str]:
+    """The existing partition folders of the named tickers."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    escaped = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    folders = [posixpath.join(path, f"ticker={escaped(ticker)}") for ticker in sorted(set(tickers)) if ticker]
+    places = [jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
+    return [folder for folder, place in zip(folders, places, strict=True) if place.getFileSystem(conf).exists(place)]
+
+
+def withdrawn(tickers: DataFrame) -> DataFrame:
+    """Rows that, once written, leave these tickers without any history."""
+    return tickers.select("ticker").distinct().withColumn("date", F.lit(None).cast("date"))
 
 
 def write_bars(bars: DataFrame, path: str) -> None:
@@ -78,7 +95,7 @@ def write_bars(bars: DataFrame, path: str) -> None:
 
 
 def read_bars(spark: SparkSession, path: str, tickers: Iterable[str] | None = None) -> DataFrame:
-    """Bronze scan, optionally limited to some tickers (partition pruning)."""
+    """Bronze scan, optionally of some tickers' folders only."""
     return read_partitioned(spark, path, BAR_SCHEMA, tickers)
 
 
@@ -88,7 +105,7 @@ def write_gold(gold: DataFrame, path: str) -> None:
 
 
 def read_gold(spark: SparkSession, path: str, tickers: Iterable[str] | None = None) -> DataFrame:
-    """Gold scan, optionally limited to some tickers (partition pruning)."""
+    """Gold scan, optionally of some tickers' folders only."""
     return read_partitioned(spark, path, GOLD_SCHEMA, tickers)
 
 

@@ -55,12 +55,40 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_root(spark), "marketbars-runs", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written_once(df: DataFrame, label: str) -> DataFrame:
     """`df` written to a fresh run folder and read back.
 
     The rows no longer depend on the executors that made them, and the planner
     knows the table's real size before it chooses a join.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_run_dir(df.sparkSession, label))
+
+
+class Scratch:
+    """Intermediate tables of one job: a fresh shared folder that goes when the job ends.
+
+    For jobs that write all their results inside the ``with`` block; a result
+    that is still lazy afterwards needs `written_once`.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._path = new_run_dir(spark, job)
+        self._tables = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """`df` written to the folder and read back."""
+        self._tables += 1
+        return _written(df, posixpath.join(self._path, f"table-{self._tables}"))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

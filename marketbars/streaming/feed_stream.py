@@ -33,8 +33,8 @@ from marketbars.operators.feed import FRAME_KEY, feed_quarantine, newer_key
 from marketbars.operators.indicators import gold_metrics
 from marketbars.operators.refresh import plan_refresh
 from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA
-from marketbars.sources.store import read_bars, read_gold, write_bars, write_gold
-from marketbars.sources.workspace import ensure_checkpoint_dir
+from marketbars.sources.store import read_bars, read_gold, withdrawn, write_bars, write_gold
+from marketbars.sources.workspace import Scratch
 
 FRAME_LOG_SCHEMA = T.StructType(
     [
@@ -52,8 +52,8 @@ LOG_BUCKETS = 64
 COMPACT_EVERY = 50
 
 
-def snapshot_bucket(buckets: int = SNAPSHOT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("ticker")), F.lit(buckets)).cast("int")
+def snapshot_bucket():
+    return F.pmod(F.xxhash64(F.col("ticker")), F.lit(SNAPSHOT_BUCKETS)).cast("int")
 
 
 def log_bucket():
@@ -86,11 +86,11 @@ def append_frame_log(entries: DataFrame, path: str, mode: str = "append") -> Non
 def compact_frame_log(spark: SparkSession, path: str) -> None:
     """Rewrite the log with one entry per ticker, bucket by bucket.
 
-    The compacted rows are checkpointed before the overwrite, so the write
+    The compacted rows are written elsewhere before the overwrite, so it
     never reads the files it replaces.
     """
-    compacted = current_frames(read_frame_log(spark, path)).checkpoint(eager=True)
-    append_frame_log(compacted, path, mode="overwrite")
+    with Scratch(spark, "frame-log") as scratch:
+        append_frame_log(scratch.keep(current_frames(read_frame_log(spark, path))), path, mode="overwrite")
 
 
 class StreamStores:
@@ -116,25 +116,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _delete_partitions(spark: SparkSession, root: str, column: str, values: list) -> None:
-    """Remove partition folders ``<root>/<column>=<value>`` that this stream wrote."""
-    if not values:
-        return
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    for value in values:
-        part = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, f"{column}={escape(str(value))}"))
-        fs = part.getFileSystem(conf)
-        if fs.exists(part):
-            fs.delete(part, True)
+def write_snapshot(snapshot: DataFrame, path: str, touched: DataFrame | None = None) -> None:
+    """Replace the snapshot buckets present in `snapshot` or listed in `touched` (one file per bucket).
 
-
-def write_snapshot(snapshot: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
-    """Replace the snapshot buckets present in `snapshot` (one file per bucket)."""
+    Each listed bucket gets a row without a ticker, which readers skip, so
+    that it is replaced even when no ticker is left in it.
+    """
+    rows = snapshot.withColumn("bucket", snapshot_bucket())
+    if touched is not None:
+        rows = rows.unionByName(touched, allowMissingColumns=True)
     (
-        snapshot.withColumn("bucket", snapshot_bucket(buckets))
-        .repartition("bucket")
+        rows.repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -142,13 +134,17 @@ def write_snapshot(snapshot: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKE
     )
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def _snapshot_rows(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("ticker", T.StringType())]
         + [T.StructField(c, T.DoubleType()) for c in serving.SNAPSHOT_COLUMNS[1:]]
         + [T.StructField("bucket", T.IntegerType())]
     )
-    return _read_or_empty(spark, path, schema).select(*serving.SNAPSHOT_COLUMNS)
+    return _read_or_empty(spark, path, schema).where(F.col("ticker").isNotNull())
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return _snapshot_rows(spark, path).select(*serving.SNAPSHOT_COLUMNS)
 
 
 def initialise_stores(spark: SparkSession, stores: StreamStores, base: DataFrame) -> None:
@@ -165,70 +161,57 @@ class FrameApplier:
         self.stores = stores
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession, "stream-batch") as scratch:
+            self._apply(batch, batch_id, scratch)
+
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         s = self.stores
-        frames = batch.checkpoint(eager=True)
-        plan = plan_refresh(frames)
+        frames = scratch.keep(batch)
+        plan = plan_refresh(frames, scratch.keep)
         flags = plan.refreshed.select(*FRAME_KEY, F.lit(True).alias("accepted")).unionByName(
             plan.rejected.select(*FRAME_KEY, F.lit(False).alias("accepted"))
         )
-        candidates = plan.newest.join(flags, FRAME_KEY).select(*FRAME_KEY, "fetched_at", "accepted")
-        candidates = candidates.checkpoint(eager=True)
+        candidates = scratch.keep(plan.newest.join(flags, FRAME_KEY).select(*FRAME_KEY, "fetched_at", "accepted"))
         touched = [r["bucket"] for r in candidates.select(log_bucket().alias("bucket")).distinct().collect()]
         # A batch that is run again after a stop must not lose against its own entries.
         log = read_frame_log(spark, s.frame_log, touched).where(F.col("batch_id") != batch_id)
         log = log.join(candidates.select("ticker"), "ticker", "left_semi")
         current = log.groupBy("ticker").agg(F.max(newer_key(F.col("fetched_at"), F.col("fetch_id"))).alias("_cur"))
         mine = newer_key(F.col("fetched_at"), F.col("fetch_id"))
-        winners = (
+        winners = scratch.keep(
             candidates.join(current, "ticker", "left")
             .where(F.col("_cur").isNull() | (mine > F.col("_cur")))
             .drop("_cur")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .checkpoint(eager=True)
         )
-        accepted = winners.where("accepted").select(*FRAME_KEY)
-        fallback = winners.where(~F.col("accepted")).select("ticker")
-        new_rows = plan.bars.join(accepted.select("ticker"), "ticker", "left_semi")
-        base_rows = spark.read.schema(BAR_SCHEMA).parquet(s.base).join(fallback, "ticker", "left_semi")
-        write_bars(new_rows.unionByName(base_rows.select(*new_rows.columns)), s.raw)
-        self._drop_partitions(spark, fallback.join(base_rows.select("ticker"), "ticker", "left_anti"))
-        set_aside = frames.join(winners.where(~F.col("accepted")).select(*FRAME_KEY), FRAME_KEY, "left_semi")
-        feed_quarantine(set_aside).write.mode("overwrite").parquet(posixpath.join(s.quarantine, f"batch_id={batch_id}"))
+        accepted = winners.where("accepted").select("ticker")
+        refused = winners.where(~F.col("accepted"))
+        new_rows = plan.bars.join(accepted, "ticker", "left_semi")
+        base = spark.read.schema(BAR_SCHEMA).parquet(s.base)
+        base_rows = base.join(refused.select("ticker"), "ticker", "left_semi").select(*new_rows.columns)
+        # Without a base history, a refused ticker loses what an older frame brought.
+        without_history = withdrawn(refused.join(base_rows.select("ticker"), "ticker", "left_anti"))
+        write_bars(new_rows.unionByName(base_rows).unionByName(without_history, allowMissingColumns=True), s.raw)
+        set_aside = frames.join(refused.select(*FRAME_KEY), FRAME_KEY, "left_semi")
+        unusable = feed_quarantine(set_aside, scratch.keep)
+        unusable.write.mode("overwrite").parquet(posixpath.join(s.quarantine, f"batch_id={batch_id}"))
         changed = winners.select("ticker")
         fresh_gold = gold_metrics(read_bars(spark, s.raw).join(changed, "ticker", "left_semi"))
-        write_gold(fresh_gold, s.gold)
-        self._upsert_snapshot(spark, changed)
+        write_gold(fresh_gold.unionByName(without_history, allowMissingColumns=True), s.gold)
+        self._upsert_snapshot(changed, scratch)
         # Last of all: a frame counts as applied only when every store has it.
         append_frame_log(winners, s.frame_log)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             compact_frame_log(spark, s.frame_log)
 
-    def _drop_partitions(self, spark: SparkSession, tickers: DataFrame) -> None:
-        """Empty the raw and Gold partitions of tickers whose newest frame was
-        rejected and that have no base history.  Such a partition can only hold
-        an older frame this stream applied itself; the list is at most the
-        rejected winners of one micro-batch."""
-        names = [r["ticker"] for r in tickers.distinct().collect()]
-        for root in (self.stores.raw, self.stores.gold):
-            _delete_partitions(spark, root, "ticker", names)
-
-    def _upsert_snapshot(self, spark: SparkSession, changed: DataFrame) -> None:
-        s = self.stores
+    def _upsert_snapshot(self, changed: DataFrame, scratch: Scratch) -> None:
+        s, spark = self.stores, changed.sparkSession
         fresh = serving.latest_snapshot(read_gold(spark, s.gold).join(changed, "ticker", "left_semi"))
-        buckets = changed.select(snapshot_bucket().alias("bucket")).distinct()
-        old = (
-            read_snapshot(spark, s.snapshot)
-            .withColumn("bucket", snapshot_bucket())
-            .join(buckets, "bucket", "left_semi")
-            .join(changed, "ticker", "left_anti")
-            .drop("bucket")
-        )
-        merged = old.unionByName(fresh).checkpoint(eager=True)
-        write_snapshot(merged, s.snapshot)
-        emptied = buckets.join(merged.select(snapshot_bucket().alias("bucket")), "bucket", "left_anti")
-        _delete_partitions(spark, s.snapshot, "bucket", [r["bucket"] for r in emptied.collect()])
+        touched = changed.select(snapshot_bucket().alias("bucket")).distinct()
+        others = _snapshot_rows(spark, s.snapshot).join(touched, "bucket", "left_semi").join(changed, "ticker", "left_anti")
+        merged = scratch.keep(others.select(*fresh.columns).unionByName(fresh))
+        write_snapshot(merged, s.snapshot, touched)
 
 
 def start_frame_stream(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Row
 
 from marketbars.operators import feed, requests
-from marketbars.operators.refresh import plan_refresh, refresh_report
+from marketbars.operators.refresh import plan_refresh, refresh_diff, refresh_report
 from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA, REQUEST_SCHEMA
 
 NAN = float("nan")
@@ -81,6 +81,28 @@ def test_nan_equals_nan_for_conflicts_and_repeats(spark):
     assert (summary["rows"], summary["repeats"], summary["null_closes"]) == (2, 1, 2)
 
 
+def test_summary_counts_repeats_with_and_without_a_date(spark):
+    # Made-up frame: one dated and one undated row come three times, one day has two different rows.
+    rows = frame_rows(1, "A", 10, 10, ["2024-01-01", None, "2024-01-02"]) + frame_rows(1, "A", 10, 10, ["2024-01-01", None] * 2)
+    rows += frame_rows(1, "A", 10, 10, ["2024-01-02"], close=NAN) + frame_rows(2, "B", 10, 10, ["2024-01-05"])
+    got = [tuple(r) for r in feed.fetch_summary(spark.createDataFrame(rows, FEED_SCHEMA)).orderBy("fetch_id").collect()]
+    first, second, fifth = (dt.date(2024, 1, d) for d in (1, 2, 5))
+    assert got == [(1, "A", ts(10), 8, first, second, 3, 1, 4), (2, "B", ts(10), 1, fifth, fifth, 0, 0, 0)]
+
+
+def test_refresh_diff_lists_every_kind_of_change(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    stored = [("A", days[0], 9.0, 9.0, 9.0, 9.0, 100), ("A", days[1], 10.0, 10.0, 10.0, 10.0, 100), ("K", days[0], 1.0, 1.0, 1.0, 1.0, 1)]
+    stored += [("A", dt.date(2023, 12, 29), 8.0, 8.0, 8.0, 8.0, 100)]
+    plan = plan_refresh(spark.createDataFrame(frame_rows(1, "A", 10, 10, [d.isoformat() for d in days]), FEED_SCHEMA))
+    got = refresh_diff(spark.createDataFrame(stored, BAR_SCHEMA), plan).orderBy("date").collect()
+    assert [tuple(r) for r in got] == [
+        ("A", dt.date(2023, 12, 29), "removed", 8.0, None),
+        ("A", days[0], "revised", 9.0, 10.0),
+        ("A", days[2], "added", None, 10.0),
+    ]
+
+
 def test_refresh_report_outcomes(spark):
     stored = spark.createDataFrame(
         [("A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1), ("K", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)],
@@ -113,6 +135,24 @@ def test_request_symbols_split_trim_and_period(spark):
     ]
 
 
+def test_fetch_status_of_answered_failed_and_empty_requests(spark):
+    # Made-up log: request 1 failed once before it was answered, 2 failed twice, 3 got nothing; 4 is a basket.
+    log = [(1, " a ", "1y", ts(0)), (1, " a ", "1y", ts(0)), (2, "B", None, ts(1)), (3, "C", "5d", ts(2)), (4, "D E", "1mo", ts(3))]
+    errors = [(1, 1, "timeout", ts(0)), (2, 2, "refused", ts(2)), (2, 1, "timeout", ts(1)), (2, 2, "refused", ts(2))]
+    out = requests.fetch_status(
+        spark.createDataFrame(log, REQUEST_SCHEMA),
+        spark.createDataFrame(frame_rows(1, "A", 1, 1, ["2024-01-01"] * 2 + ["bad"]), FEED_SCHEMA),
+        spark.createDataFrame([(4, "2024-01-01")] * 2, "fetch_id long, date string"),
+        spark.createDataFrame(errors, "request_id long, attempt int, error string, raised_at timestamp"),
+    )
+    assert sorted(map(tuple, out.collect())) == [
+        (1, " a ", "1y", "ok", "timeout", 3),
+        (2, "B", None, "error", "refused", 0),
+        (3, "C", "5d", "empty", None, 0),
+        (4, "D E", "1mo", "ok", None, 2),
+    ]
+
+
 def test_skip_empty_lists_symbols_without_bars(spark):
     reqs = spark.createDataFrame(
         [(1, " gone ", "5y", ts(0)), (2, "GONE", "1y", ts(1)), (3, "A", "5y", ts(2)), (4, "A B", "5y", ts(3))],

@@ -53,11 +53,28 @@ def test_snapshot_history_shares_the_indicator_shuffle_and_sort(spark, small_dir
 
 
 def test_quarantine_folds_copies_in_a_hash_aggregation_without_windows(spark, small_dir):
-    text = plan_text(jobs.feed_quarantine(spark, small_dir))
+    text = plan_text(feed.feed_quarantine(read_table(spark, small_dir, "bar_feed")))
     assert "HashAggregate" in text
     assert "Window" not in text and "SortAggregate" not in text
 
 
+def test_feed_checks_shuffle_keys_and_counts_only(spark, small_dir):
+    """The rows themselves are filtered where they are read, by a short list of repeated days."""
+    lists = []
+
+    def keep(df):
+        lists.append(plan_text(df))
+        return keep_plan(df)
+
+    rows = read_table(spark, small_dir, "bar_feed")
+    listed = plan_text(feed.feed_quarantine(rows, keep))
+    feed.fetch_summary(rows, keep)
+    assert "hashpartitioning" not in listed and "BroadcastHashJoin" in listed
+    repeated_days, conflicts, repeated_dates = lists
+    assert "close" not in repeated_days and "close" not in repeated_dates
+    assert "BroadcastHashJoin" in conflicts and "SortMergeJoin" not in conflicts
+
+
 def test_jobs_without_a_store(spark, small_dir, scratch_dir):
     shutil.copyfile(os.path.join(small_dir, "bar_feed.parquet"), os.path.join(scratch_dir, "bar_feed.parquet"))
     assert jobs.bronze_scan(spark, scratch_dir).count() == 0

@@ -52,6 +52,24 @@ def test_awkward_symbols_round_trip_as_text(spark, scratch_dir):
     assert store.read_bars(spark, path).schema["ticker"].dataType.typeName() == "string"
 
 
+def test_named_tickers_are_read_from_their_own_folders(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw")
+    store.write_bars(bars(spark, {t: 3 for t in AWKWARD}), path)
+    some = store.read_bars(spark, path, ["FX=X", "^IDX", "NONE"])
+    assert {r["ticker"] for r in some.collect()} == {"FX=X", "^IDX"}
+    assert len({os.path.dirname(file) for file in some.inputFiles()}) == 2
+    assert store.read_bars(spark, path, ["NONE"]).count() == store.read_bars(spark, path, []).count() == 0
+
+
+def test_withdrawn_history_reads_as_none(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw")
+    both = bars(spark, {"A": 3, "B": 2})
+    store.write_bars(both, path)
+    gone = store.withdrawn(both.where("ticker = 'A'"))
+    store.write_bars(both.limit(0).unionByName(gone, allowMissingColumns=True), path)
+    assert [r["ticker"] for r in store.list_tickers(store.read_bars(spark, path)).collect()] == ["B"]
+
+
 def test_refresh_replaces_one_ticker_and_keeps_others(spark, scratch_dir):
     raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
     runs.import_store(bars(spark, {"A": 30, "B": 20}), raw)
@@ -62,6 +80,7 @@ def test_refresh_replaces_one_ticker_and_keeps_others(spark, scratch_dir):
     assert sorted(tuple(r) for r in store.read_bars(spark, raw, ["B"]).collect()) == before_b
     # Gold exists for the refreshed ticker and for the stored one that had none.
     assert {r["ticker"] for r in store.read_gold(spark, gold).select("ticker").distinct().collect()} == {"A", "B"}
+    assert not glob.glob(os.path.join(workspace.shared_root(spark), "marketbars-runs", "refresh-*"))
 
 
 def test_empty_refresh_keeps_store(spark, scratch_dir):

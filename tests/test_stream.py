@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from marketbars.operators import serving
@@ -10,6 +11,7 @@ from marketbars.operators.indicators import gold_metrics
 from marketbars.operators.refresh import apply_refresh, plan_refresh
 from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA
 from marketbars.sources import store
+from marketbars.sources.workspace import shared_root
 from marketbars.streaming.feed_stream import (
     FrameApplier,
     StreamStores,
@@ -66,6 +68,7 @@ def test_stream_matches_batch_refresh(spark, scratch_dir):
     snap = {r["ticker"]: r["last_close"] for r in read_snapshot(spark, stores.snapshot).collect()}
     expected_snap = {r["ticker"]: r["last_close"] for r in serving.latest_snapshot(gold_metrics(expected_bars)).collect()}
     assert snap == expected_snap
+    assert not glob.glob(os.path.join(shared_root(spark), "marketbars-runs", "stream-batch-*"))
 
     compact_frame_log(spark, stores.frame_log)
     log = read_frame_log(spark, stores.frame_log)
