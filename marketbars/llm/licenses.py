@@ -20,27 +20,62 @@ CONTAINMENT = 0.8
 # so it misses the template with a probability of at most 0.8 ** 40, or 1 in 7,500.
 BANDS = 40
 
-# Common license notices by SPDX identifier.
+
+def _stated(name: str) -> list[str]:
+    """Sentences that put a work under a license by its name."""
+    return [f"{verb} under the {name}." for verb in ("Released", "Licensed", "Distributed")]
+
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+
+# Common license notices by SPDX identifier; reserved rights have none of their own.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
+        *_stated("Apache License, Version 2.0"),
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", MIT_GRANT, "Distributed under the MIT License."],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "GPL-3.0-or-later": [
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    "BSD-2-Clause": _stated("BSD 2-Clause License"),
+    "BSD-3-Clause": [*_stated("BSD 3-Clause License"), BSD_GRANT],
+    "ISC": [
+        *_stated("ISC License"),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\""
+    ],
+    "Unlicense": [*_stated("Unlicense"), "This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        *_stated("zlib License"),
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v2.0"],
+    "MPL-2.0": [*_stated("Mozilla Public License 2.0"), "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    **{
+        f"CC-{code}-4.0": [f"Licensed under CC {code} 4.0.", f"licensed under a Creative Commons {name} 4.0 International License"]
+        for code, name in CREATIVE_COMMONS.items()
+    },
+    "CC0-1.0": ["Licensed under CC0 1.0.", "CC0 1.0 Universal Public Domain Dedication", "has waived all copyright and related or neighboring rights"],
+    "LicenseRef-All-Rights-Reserved": [
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-4.0": ["licensed under a Creative Commons Attribution 4.0 International License"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 
 
@@ -49,14 +84,14 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def shingle_at(words: Column, place: Column) -> Column:
-    """Hash of the shingle that starts at a place of an array of words."""
-    return F.xxhash64(*[F.get(words, place + i) for i in range(SHINGLE)])
+def shingle_at(words: Column, place: Column, width: Column) -> Column:
+    """Hash of the shingle of `width` words that starts at a place of an array of words."""
+    return F.xxhash64(F.slice(words, place + 1, width))
 
 
-def places(words: Column) -> Column:
-    """Places at which a shingle starts; none in fewer words."""
-    last = F.size(words) - SHINGLE
+def places(words: Column, width: Column) -> Column:
+    """Places at which a shingle of `width` words starts; none in fewer words."""
+    last = F.size(words) - width
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
@@ -75,53 +110,55 @@ def _seeded(band: int):
 
 
 def template_table(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
-    """One row per template text with its distinct shingles, its window size and its MinHash values."""
+    """One row per template text with its distinct shingles, their width, its window size and its MinHash values.
+
+    A text of fewer words than a shingle is one shingle of its own width.
+    """
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, texts in templates.items() for text in texts]
-    texts = spark.range(1).select(F.inline(F.array(*rows)))
-    hashes = with_words(F.col("notice"), lambda w: F.array_distinct(F.transform(places(w), lambda p: shingle_at(w, p))))
-    found = texts.select("license", "notice", hashes.alias("shingles")).where(F.size("shingles") > 0)
+    texts = spark.range(1).select(F.inline(F.array(*rows))).select("license", words_of(F.col("notice")).alias("words"))
+    sized = texts.where(F.size("words") > 0).withColumn("width", F.least(F.size("words"), F.lit(SHINGLE)))
+    words, width = F.col("words"), F.col("width")
+    found = sized.withColumn("shingles", F.array_distinct(F.transform(places(words, width), lambda p: shingle_at(words, p, width))))
     # The template's number of shingles, rounded up to a power of two.
     scale = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")
-    return saved(found.select("*", scale.alias("scale"), minima(F.col("shingles")).alias("minima")), "license-templates")
+    return saved(found.select("license", "width", "shingles", scale.alias("scale"), minima(F.col("shingles")).alias("minima")), "license-templates")
 
 
 def license_matches(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """License notices in whole texts: doc_id, license, `containment` and the `word` where the best match's window starts.
 
     One row per document and license, for the window that holds most of a
-    template's shingles, at least the given part.  Null texts and texts of fewer
-    words than a shingle match nothing.
+    template's shingles, at least the given part.  Null texts match nothing.
     """
     known = template_table(docs.sparkSession, templates)
-    summary = known.agg(F.array_distinct(F.flatten(F.collect_list("shingles"))), F.collect_set("scale")).first()
-    shingles, scales = summary[0], sorted(summary[1])
+    widths = known.groupBy("width").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))), F.collect_set("scale")).collect()
 
     def marked(words: Column) -> Column:
-        return F.struct(words.alias("words"), F.filter(places(words), lambda p: shingle_at(words, p).isin(shingles)).alias("hits"))
+        hits = [F.filter(places(words, F.lit(width)), _held(words, width, shingles)).alias(f"hits_{width}") for width, shingles, _ in widths]
+        return F.struct(words.alias("words"), *hits)
 
-    held = docs.select("doc_id", with_words(F.col("text"), marked).alias("found")).where(F.size("found.hits") > 0)
-    held = saved(held.select("doc_id", "found.words", "found.hits"), "license-hits")
+    hits = [f"found.hits_{width}" for width, _, _ in widths]
+    held = docs.select("doc_id", with_words(F.col("text"), marked).alias("found")).where(F.greatest(F.lit(0), F.lit(0), *map(F.size, hits)) > 0)
+    held = saved(held.select("doc_id", "found.words", *hits), "license-hits")
 
     # Windows of twice the scale start every scale shingles, so any run of that many shingles lies in one of them.
     windows = F.flatten(
         F.array(
             *[
-                F.transform(
-                    F.array_distinct(F.flatten(F.transform("hits", _around(scale)))), _window(scale)
-                )
-                for scale in scales
+                F.transform(F.array_distinct(F.flatten(F.transform(f"hits_{width}", _around(scale)))), _window(width, scale))
+                for width, _, scales in widths
+                for scale in sorted(scales)
             ]
         )
     )
     spans = held.select("doc_id", "words", F.inline(windows))
-    inside = F.sequence(F.col("from"), F.least(F.col("from") + 2 * F.col("scale"), F.size("words") - SHINGLE + 1) - 1)
-    hashed = saved(
-        spans.select("doc_id", "scale", "from", F.transform(inside, lambda p: shingle_at(F.col("words"), p)).alias("window")), "license-windows"
-    )
+    inside = F.sequence(F.col("from"), F.least(F.col("from") + 2 * F.col("scale"), F.size("words") - F.col("width") + 1) - 1)
+    window = F.transform(inside, lambda p: shingle_at(F.col("words"), p, F.col("width")))
+    hashed = saved(spans.select("doc_id", "width", "scale", "from", window.alias("window")), "license-windows")
     bands = hashed.select("*", F.posexplode(minima(F.col("window"))).alias("band", "value"))
-    keys = known.select("license", "scale", "shingles", F.posexplode("minima").alias("band", "value"))
+    keys = known.select("license", "width", "scale", "shingles", F.posexplode("minima").alias("band", "value"))
     common = F.size(F.array_intersect("window", "shingles")) / F.size("shingles")
-    verified = bands.join(keys, ["scale", "band", "value"]).select("doc_id", "license", "from", common.alias("containment"))
+    verified = bands.join(keys, ["width", "scale", "band", "value"]).select("doc_id", "license", "from", common.alias("containment"))
     best = F.max_by(F.col("from"), F.struct("containment", -F.col("from")))
     return (
         verified.where(F.col("containment") >= containment)
@@ -130,6 +167,11 @@ def license_matches(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES
     )
 
 
+def _held(words: Column, width: int, shingles: list[int]):
+    """Whether one of the shingles starts at a place."""
+    return lambda place: shingle_at(words, place, F.lit(width)).isin(shingles)
+
+
 def _around(scale: int):
     """Starts of the windows that hold a shingle's place."""
     return lambda place: F.filter(
@@ -137,8 +179,8 @@ def _around(scale: int):
     )
 
 
-def _window(scale: int):
-    return lambda start: F.struct(F.lit(scale).alias("scale"), start.alias("from"))
+def _window(width: int, scale: int):
+    return lambda start: F.struct(F.lit(width).alias("width"), F.lit(scale).alias("scale"), start.alias("from"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

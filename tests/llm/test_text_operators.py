@@ -122,6 +122,23 @@ def test_licenses_are_found_at_either_end(spark, docs, no_docs):
     assert licenses.license_matches(no_docs).count() == 0
 
 
+def test_notices_of_few_words_and_of_common_licenses(spark):
+    # Made up for the test: texts around the wording of real notices.
+    texts = [
+        (1, "All rights reserved."),
+        (2, "some words before it. All Rights\nReserved, and more " + "words " * 99),
+        (3, "all rights are reserved"),
+        (4, "This is free and unencumbered software released into the public domain."),
+        (5, "The text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    reserved = "LicenseRef-All-Rights-Reserved"
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.license_matches(docs).collect())
+    assert found == [(1, reserved), (2, reserved), (4, "Unlicense"), (5, "CC-BY-SA-4.0")]
+    only = licenses.license_matches(docs, {"reserved": ["All rights reserved."]})
+    assert sorted(r["doc_id"] for r in only.collect()) == [1, 2]
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
