@@ -139,6 +139,32 @@ def test_notices_of_few_words_and_of_common_licenses(spark):
     assert sorted(r["doc_id"] for r in only.collect()) == [1, 2]
 
 
+def test_a_notice_is_reported_under_its_own_license_only(spark):
+    # Made up for the test: notices put together from the wording of the licenses.
+    def gnu(name, version):
+        return (
+            f"You can redistribute it under the terms of the GNU {name} as published by the Free Software Foundation, "
+            f"either version {version} of the License, or (at your option) any later version. "
+        )
+
+    bsd, end = licenses.BSD_CONDITIONS, "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    names = "Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products"
+    texts = {
+        gnu("General Public License", "2"): ["GPL-2.0-or-later"],
+        gnu("General Public License", "3"): ["GPL-3.0-or-later"],
+        gnu("Lesser General Public License", "2.1"): ["LGPL-2.1-or-later"],
+        gnu("Affero General Public License", "3"): ["AGPL-3.0-or-later"],
+        gnu("General Public License", "3") + gnu("Lesser General Public License", "3"): ["GPL-3.0-or-later", "LGPL-3.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        f"{bsd} {end}": ["BSD-2-Clause"],
+        f"{bsd} 3. {names} derived from this software without specific prior written permission. {end}": ["BSD-3-Clause"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.license_matches(docs).collect()
+    assert [sorted(r["license"] for r in found if r["doc_id"] == i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
