@@ -100,8 +100,9 @@ def _forest(group: pd.DataFrame, distance: int) -> pd.DataFrame:
 def near_links(fingerprints: DataFrame, distance: int = DISTANCE, segments: int = SEGMENTS) -> DataFrame:
     """Links (`a`, `b`) that connect all distinct fingerprints up to `distance` bits apart.
 
-    Where many fingerprints share a segment's value, they are compared in pairs
-    of blocks, each of which gives only as many links as it has fingerprints.
+    Where many fingerprints share a segment's value, they are compared among
+    themselves and with those that look the value up in pairs of blocks, each of
+    which gives only as many links as it has fingerprints.
     """
     own = F.col("fingerprint")
 
@@ -110,11 +111,11 @@ def near_links(fingerprints: DataFrame, distance: int = DISTANCE, segments: int
         around = F.transform(F.array(*[F.lit(mask).cast("long") for mask in masks]), lambda mask: value.bitwiseXOR(mask))
         # Of two values within a ball, the smaller one looks up the larger.
         return F.transform(
-            F.filter(around, lambda x: x >= value), lambda x: F.struct(F.lit(place).alias("segment"), x.alias("value"))
+            F.filter(around, lambda x: x >= value), lambda x: F.struct(F.lit(place).alias("segment"), x.alias("value"), (x == value).alias("owned"))
         )
 
     balls = segment_balls(distance, segments)
-    table = fingerprints.select(own, F.inline(F.concat(*[looked_up(i, start, width, [0]) for i, (start, width, _) in enumerate(balls)])))
+    table = fingerprints.select(own, F.inline(F.concat(*[looked_up(i, start, width, [0]) for i, (start, width, _) in enumerate(balls)]))).drop("owned")
     probes = fingerprints.select(own, F.inline(F.concat(*[looked_up(i, *ball) for i, ball in enumerate(balls)])))
     crowded = saved(table.groupBy("segment", "value").agg(F.count("*").alias("n")).where(F.col("n") > CROWD), "crowded")
     crowds = not crowded.isEmpty()
@@ -124,10 +125,14 @@ def near_links(fingerprints: DataFrame, distance: int = DISTANCE, segments: int
     links = probes.alias("p").join(few.alias("t"), ["segment", "value"]).where(near).select(a.alias("a"), b.alias("b"))
     if not crowds:
         return links
-    dealt = saved(probes.join(crowded, ["segment", "value"]), "crowds")
-    blocks = F.ceil(F.col("n") / CROWD).cast("int")
-    block = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
-    paired = dealt.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+    dealt = saved(probes.join(crowded.select("segment", "value"), ["segment", "value"]), "crowds")
+    # The first blocks hold the value's own fingerprints, the others those that only look it up and needn't meet each other.
+    blocks = [F.ceil(F.count_if(kind) / CROWD).cast("int").alias(name) for kind, name in ((F.col("owned"), "inner"), (~F.col("owned"), "outer"))]
+    sizes = saved(dealt.groupBy("segment", "value").agg(*blocks), "crowd-blocks")
+    digest = F.xxhash64("fingerprint")
+    block = F.when(F.col("owned"), F.pmod(digest, "inner")).otherwise(F.col("inner") + F.pmod(digest, "outer")).cast("int")
+    last = F.col("inner") + F.when(F.col("owned"), F.col("outer")).otherwise(0) - 1
+    paired = dealt.join(sizes, ["segment", "value"]).select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
         "segment", "value", "fingerprint", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
     forest = paired.groupBy("segment", "value", "i", "j").applyInPandas(lambda group: _forest(group, distance), "a long, b long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -78,6 +79,17 @@ def test_links_join_all_fingerprints_in_reach(spark, monkeypatch, crowd):
     assert [found.get(int(v), int(v)) for v in values] == roots.tolist()
 
 
+def test_blocks_stay_small_where_neighbours_look_up_a_crowded_value(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWD", 20)
+    monkeypatch.setattr(simhash, "_forest", lambda group, distance: pd.DataFrame({"a": [len(group)], "b": [-1]}))
+    random = np.random.default_rng(5)
+    value = (1 << 21) - 1
+    tops = [value] * 25 + [value ^ (1 << bit) for bit in range(21) for _ in range(15)]
+    rows = [((top << 42) | int(random.integers(0, 1 << 42)),) for top in tops]
+    sizes = [r["a"] for r in simhash.near_links(spark.createDataFrame(rows, "fingerprint long")).where("b = -1").collect()]
+    assert sizes and max(sizes) < 4 * simhash.CROWD
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark, docs, no_docs):
     for dims, bits in ((2, 4), (3, 2)):
         side = 1 << bits
