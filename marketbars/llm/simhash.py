@@ -147,28 +147,39 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     a group of such rows only has a null name.
     """
     marked = saved(with_fingerprints(docs.select("doc_id", "text"), shingle=shingle).select("doc_id", "fingerprint"), "fingerprints")
+    groups = fingerprint_groups(marked, distance, segments)
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def fingerprint_groups(marked: DataFrame, distance: int = DISTANCE, segments: int = SEGMENTS) -> DataFrame:
+    """Every distinct fingerprint with its group's smallest fingerprint (`root`) and smallest doc_id (`component_id`)."""
     distinct = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(near_links(distinct.select("fingerprint"), distance, segments))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = saved(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint-groups")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return saved(rooted.join(names, "root").select("fingerprint", "root", "component_id"), "fingerprint-groups")
 
 
 def distinct_documents(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id stay.  Of rows with one doc_id, one stays.
+    Documents are told apart by doc_id and text, so different texts with one
+    doc_id, or without any, are kept or left out each for itself.
     """
-    groups = saved(near_duplicates(docs, shingle, distance), "groups")
-    surplus = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "surplus")
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    named = F.col("doc_id").isNotNull()
-    if groups.where(named).groupBy("doc_id").count().where("count > 1").isEmpty():
+    digest = F.xxhash64("text")
+    marked = with_fingerprints(docs.select("doc_id", "text"), shingle=shingle).select("doc_id", digest.alias("digest"), "fingerprint")
+    marked = saved(marked, "fingerprints")
+    rooted = saved(marked.join(fingerprint_groups(marked, distance), "fingerprint").select("root", "doc_id", "digest"), "groups")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    firsts = rooted.groupBy("root").agg(F.min(row).alias("first"))
+    later = rooted.join(firsts, "root").where(row != F.col("first"))
+    surplus = saved(later.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct(), "surplus")
+    kept = docs.join(surplus, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+    if rooted.groupBy("doc_id", "digest").count().where("count > 1").isEmpty():
         return kept
-    return kept.where(named).dropDuplicates(["doc_id"]).union(kept.where(~named))
+    return kept.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,14 @@ def test_groups_of_near_copies(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_a_doc_id_are_kept_each_for_itself(spark):
+    # Made up for the test: a copy and a text of its own under one doc_id, and copies without any.
+    copied, alone, unnamed = ROWS[0][1], ROWS[2][1], "one more text that nobody gave a number or a name yet"
+    rows = [(1, copied), (2, copied), (2, alone), (None, unnamed), (None, unnamed.upper())]
+    kept = simhash.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [(0, unnamed), (1, copied), (2, alone)]
+
+
 @pytest.mark.parametrize("crowd", [simhash.CROWD, 2])
 def test_links_join_all_fingerprints_in_reach(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
