@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketbars.llm import context_tree, licenses, mixing, pieces, quality, sharding, simhash, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -123,6 +124,12 @@ def test_pieces_equal_the_library(docs):
     assert [ids.tolist() for ids in pieces.PieceEncoder(model).encode(odd)] == [library.encode(text) for text in odd]
 
 
+def test_the_corpus_ends_with_ids_and_their_text(spark, docs):
+    library = sentencepiece.SentencePieceProcessor(model_proto=pieces.read_model())
+    for row in corpus_pipeline.encoded_documents(spark, docs, "").collect():
+        assert row["n_tokens"] == len(row["ids"]) and row["decoded"] == (library.decode(row["ids"]) if row["ids"] else "")
+
+
 def test_sections_add_up_to_the_documents_tokens(docs):
     ranks = token_counts.read_ranks()
     tokenizer, _ = token_counts.encoding(ranks)
