@@ -49,7 +49,8 @@ def test_a_shared_passage_is_always_found():
 
 
 def test_columns(spark):
-    rows = [(1, "one text of a few words that is long enough"), (2, None), (3, ""), (4, "one text of a few words, and then some others")]
+    shared = "one text of a few words that is long enough"
+    rows = [(1, f"{shared} to have many hashes"), (2, None), (3, ""), (4, f"{shared}, and then it goes on with others")]
     prints = spark.createDataFrame(rows, "id int, text string").select("id", winnowing.fingerprint(F.col("text")).alias("own"))
     found = {r["id"]: r for r in prints.select("*", winnowing.digest(F.col("own")).alias("name")).collect()}
     assert found[2]["own"]["hashes"] == [] and found[2]["name"] == found[3]["name"] != found[1]["name"]
