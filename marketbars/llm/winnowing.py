@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from marketbars.llm.batches import chunks, with_text_columns
 
 # Characters hashed together, and neighbouring hashes of which one is kept.
 GRAM = 12
@@ -22,7 +25,6 @@ WINDOW = 16
 PIECE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
-PRINTS = "struct<hashes: array<bigint>, positions: array<int>>"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -118,29 +120,54 @@ def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return hashes[new], places[new]
 
 
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """`hashes` kept of a whole text with their `positions` in characters; null counts as empty."""
+def with_fingerprints(docs: DataFrame, column: str = "text", gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Add the `hashes` kept of every whole text and their `positions` in characters; null counts as empty."""
 
-    @F.arrow_udf(PRINTS)
-    def prints(texts: pa.Array) -> pa.Array:
-        kept = winnowed([text or "" for text in texts.to_pylist()], gram, window)
+    def compute(texts: list[str]) -> list[pa.Array]:
+        kept = winnowed(texts, gram, window)
         offsets = pa.array(np.cumsum([0] + [len(hashes) for hashes, _ in kept]), pa.int32())
-        hashes = np.concatenate([hashes for hashes, _ in kept] or [np.empty(0, np.uint64)]).view(np.int64)
-        places = np.concatenate([places for _, places in kept] or [np.empty(0)]).astype(np.int32)
-        columns = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (hashes, places)]
-        return pa.StructArray.from_arrays(columns, ["hashes", "positions"])
+        hashes = np.concatenate([hashes for hashes, _ in kept]).view(np.int64)
+        places = np.concatenate([places for _, places in kept]).astype(np.int32)
+        return [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (hashes, places)]
+
+    added = T.StructType().add("hashes", T.ArrayType(T.LongType())).add("positions", T.ArrayType(T.IntegerType()))
+    return with_text_columns(docs, column, added, lambda: compute)
+
 
-    return prints(text)
+def name(hashes: np.ndarray, places: np.ndarray) -> str:
+    """A fingerprint in 64 hex digits: equal for equal hashes at equal places."""
+    return sha256(np.concatenate([hashes.astype("<u8"), places.astype("<u8")]).tobytes()).hexdigest()
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of the hashes of either fingerprint that both have; 1 if neither has any."""
-    shared = F.size(F.array_intersect(one["hashes"], other["hashes"]))
-    either = F.size(F.array_union(one["hashes"], other["hashes"]))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+def likeness(one: np.ndarray, other: np.ndarray) -> float:
+    """Share of the different hashes of either text that both have; 1 if neither has any."""
+    one, other = np.unique(one), np.unique(other)
+    shared = len(one) + len(other) - len(np.union1d(one, other))
+    return shared / (len(one) + len(other) - shared) if len(one) or len(other) else 1.0
 
 
-def digest(prints: Column) -> Column:
-    """Short name of a fingerprint: equal for equal hashes at equal places."""
-    parts = [F.array_join(prints[name].cast("array<string>"), ",") for name in ("hashes", "positions")]
-    return F.sha2(F.concat_ws(";", *parts), 256)
+def compared(docs: DataFrame, column: str, others: list[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Compare a row's text with other texts of the row, without keeping any of their hashes.
+
+    In place of the texts come the `fingerprint` of `column`, and for every
+    other text its `<name>_fingerprint` and how like it is, `near_<name>`.
+    Columns of `docs` with such a name are replaced.  Null texts count as empty.
+    """
+    added = T.StructType().add("fingerprint", "string")
+    for other in others:
+        added = added.add(f"{other}_fingerprint", "string").add(f"near_{other}", "double")
+    kept = [field for field in docs.schema if field.name not in {column, *others, *added.names}]
+    places = [docs.columns.index(field.name) for field in kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, column):
+                own = winnowed([text or "" for text in part.column(column).to_pylist()], gram, window)
+                results = [pa.array([name(*prints) for prints in own], pa.string())]
+                for other in others:
+                    its = winnowed([text or "" for text in part.column(other).to_pylist()], gram, window)
+                    near = [likeness(a, b) for (a, _), (b, _) in zip(own, its, strict=True)]
+                    results += [pa.array([name(*prints) for prints in its], pa.string()), pa.array(near, pa.float64())]
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in places] + results, [f.name for f in kept] + added.names)
+
+    return docs.mapInArrow(run, T.StructType([*kept, *added]))

@@ -50,12 +50,16 @@ def test_a_shared_passage_is_always_found():
 
 def test_columns(spark):
     shared = "one text of a few words that is long enough"
-    rows = [(1, f"{shared} to have many hashes"), (2, None), (3, ""), (4, f"{shared}, and then it goes on with others")]
-    prints = spark.createDataFrame(rows, "id int, text string").select("id", winnowing.fingerprint(F.col("text")).alias("own"))
-    found = {r["id"]: r for r in prints.select("*", winnowing.digest(F.col("own")).alias("name")).collect()}
-    assert found[2]["own"]["hashes"] == [] and found[2]["name"] == found[3]["name"] != found[1]["name"]
-    pairs = prints.alias("a").join(prints.alias("b"), F.col("a.id") <= F.col("b.id"))
-    near = pairs.select(F.col("a.id"), F.col("b.id"), winnowing.likeness(F.col("a.own"), F.col("b.own"))).collect()
-    near = {(a, b): value for a, b, value in near}
-    assert near[1, 1] == near[2, 3] == 1 and near[1, 2] == 0 and 0 < near[1, 4] < 1
-    assert prints.limit(0).count() == 0
+    # Made up for the test: a copy, missing and empty texts, and a text that shares its beginning only.
+    rows = [(1, f"{shared} to have many hashes"), (1, f"{shared} to have many hashes"), (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "id int, text string").selectExpr("*", f"'{shared}, and then it goes on' AS other", "7 AS hashes")
+    found = {r["id"]: r for r in winnowing.with_fingerprints(docs).collect()}
+    assert found[2]["hashes"] == found[3]["hashes"] == found[2]["positions"] == []
+    assert list(zip(found[1]["hashes"], found[1]["positions"], strict=True)) == [
+        ((h + 2**63) % 2**64 - 2**63, p) for h, p in direct(rows[0][1], winnowing.GRAM, winnowing.WINDOW)
+    ]
+    near = {r["id"]: r for r in winnowing.compared(docs.withColumn("same", F.col("text")), "text", ["other", "same"]).collect()}
+    assert 0 < near[1]["near_other"] < 1 and near[2]["near_other"] == 0 and {r["near_same"] for r in near.values()} == {1}
+    assert near[2]["fingerprint"] == near[3]["same_fingerprint"] != near[1]["fingerprint"] != near[1]["other_fingerprint"]
+    assert near[1]["hashes"] == 7 and "text" not in near[1]
+    assert winnowing.compared(docs.limit(0), "text", ["other"]).collect() == winnowing.with_fingerprints(docs.limit(0)).collect() == []
