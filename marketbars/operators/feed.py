@@ -39,6 +39,31 @@ def fetch_catalog(feed: DataFrame) -> DataFrame:
     )
 
 
+def frame_catalog(feed: DataFrame) -> DataFrame:
+    """One row per frame (fetch_id, ticker, fetched_at) with what one pass over the feed tells about it.
+
+    Beside its rows, date span, undated rows and missing closes it holds the
+    days that several of its rows share (`repeated`), so later passes only
+    compare the values of rows that can repeat or contradict each other.
+    """
+    frame = [F.col("fetch_id"), F.col("ticker"), F.col("fetched_at")]
+    day = trading_day(F.col("date")).alias("_day")
+    days = feed.groupBy(*frame, day).agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("close").isNull() | F.isnan("close")).alias("_nulls"),
+    )
+    return days.groupBy(*frame).agg(
+        F.max("landed_at").alias("landed_at"),
+        F.sum("_n").alias("rows"),
+        F.min("_day").alias("first_date"),
+        F.max("_day").alias("last_date"),
+        F.coalesce(F.sum(F.when(F.col("_day").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("bad_dates"),
+        F.sum("_nulls").alias("null_closes"),
+        F.collect_list(F.when(F.col("_n") > 1, F.col("_day"))).alias("repeated"),
+    )
+
+
 def newer_key(fetched_at: Column, fetch_id: Column) -> Column:
     """Sort key of fetch recency: later fetched_at first, ties to the larger id."""
     return F.struct(fetched_at.alias("fetched_at"), fetch_id.alias("fetch_id"))
@@ -70,7 +95,9 @@ def _as_is(df: DataFrame) -> DataFrame:
     return df
 
 
-def feed_quarantine(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
+def feed_quarantine(
+    feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _as_is, frames: DataFrame | None = None
+) -> DataFrame:
     """Feed rows that cannot enter the raw layer, with the reason.
 
     'bad_date' when the date text does not parse; otherwise 'conflict' when
@@ -78,17 +105,24 @@ def feed_quarantine(feed: DataFrame, materialize: Callable[[DataFrame], DataFram
     equals NaN).  Both sides of a conflict are listed; exact repeats and
     missing prices are not bad on their own.
 
-    Rows are counted per (fetch_id, day) first, and only days with several
-    rows have their values compared: by each column's smallest and largest
-    value and non-NULL count.  Both are hash aggregations with a map-side
-    part, so copies of a row are folded before the shuffle however many there
-    are.  `materialize` writes the short lists of repeated and of conflicting
-    days and reads them back; with their size known, the feed is filtered
-    where it is read, and every copy is listed by the task that reads it.
+    `frames` (from `frame_catalog`, if the caller has it) tells which days come
+    several times.  One more pass over the feed keeps the rows of these days and
+    the undated ones, usually very few, and conflicts are judged on those alone:
+    by each column's smallest and largest value and non-NULL count, which folds
+    copies before the shuffle.  `materialize` writes short tables and reads them
+    back, so that their size is known when they are joined with the feed.
     """
-    rows = feed.withColumn("_day", trading_day(F.col("date")))
-    several = rows.where(F.col("_day").isNotNull()).groupBy("fetch_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    several = materialize(several.where(F.col("_n") > 1).select("fetch_id", "_day"))
+    if frames is None:
+        frames = materialize(frame_catalog(feed))
+    # Rows of several frames under one call can share a day without either frame repeating it.
+    calls = frames.groupBy("fetch_id").agg(
+        (F.count(F.lit(1)) > 1).alias("_mixed"), F.flatten(F.collect_list("repeated")).alias("_repeated")
+    )
+    calls = materialize(calls.where(F.col("_mixed") | (F.size("_repeated") > 0)))
+    day = F.col("_day")
+    doubtful = F.coalesce(F.col("_mixed") | F.array_contains("_repeated", day), F.lit(False))
+    rows = feed.select("fetch_id", "ticker", F.col("date").alias("raw_date"), trading_day(F.col("date")).alias("_day"), *VALUE_COLUMNS)
+    rows = materialize(rows.join(calls, "fetch_id", "left").where(day.isNull() | doubtful).drop("_mixed", "_repeated"))
     aggs = [F.count(F.lit(1)).alias("_n")]
     agree = F.lit(True)
     for c in VALUE_COLUMNS:
@@ -97,75 +131,30 @@ def feed_quarantine(feed: DataFrame, materialize: Callable[[DataFrame], DataFram
         all_null = F.col(f"_nn_{c}") == 0
         all_same = (F.col(f"_nn_{c}") == F.col("_n")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
         agree = agree & (all_null | all_same)
-    conflicts = materialize(
-        rows.join(several, ["fetch_id", "_day"], "left_semi")
-        .groupBy("fetch_id", "_day")
-        .agg(*aggs)
-        .where(~agree)
-        .select("fetch_id", "_day", F.lit(True).alias("_conflict"))
-    )
-    tagged = rows.select("fetch_id", "ticker", F.col("date").alias("raw_date"), "_day").join(
-        conflicts, ["fetch_id", "_day"], "left"
-    )
-    reason = F.when(F.col("_day").isNull(), F.lit("bad_date")).when(F.col("_conflict"), F.lit("conflict"))
+    conflicts = rows.where(day.isNotNull()).groupBy("fetch_id", "_day").agg(*aggs).where(~agree)
+    tagged = rows.join(conflicts.select("fetch_id", "_day", F.lit(True).alias("_conflict")), ["fetch_id", "_day"], "left")
+    reason = F.when(day.isNull(), F.lit("bad_date")).when(F.col("_conflict"), F.lit("conflict"))
     return tagged.select("fetch_id", "ticker", "raw_date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _repeats(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per call id, rows that repeat an identical one (NaN equal to NaN).
-
-    Identical rows share ticker and date text, so whole rows are compared only
-    where a call has several with the same ones.
-    """
-    key = ["fetch_id", "ticker", "date"]
-    several = feed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
-    several = materialize(several)
-    same = F.lit(True)
-    for c in key:
-        same = same & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
-    doubtful = feed.alias("f").join(several.alias("s"), same, "left_semi")
-    copies = doubtful.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.groupBy("fetch_id").agg(F.sum(F.col("_n") - 1).alias("repeats"))
-
-
 def fetch_summary(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
-    """Per call id: rows, date span, NULL dates, NULL/NaN closes and repeated rows.
-
-    One aggregation per frame with a map-side part gives everything but the
-    repeats, for which only rows with a repeated date are compared in full.
-    `materialize` writes the list of repeated dates and reads it back, so that
-    its size is known before the feed is joined with it.  The
-    reported ticker and fetched_at are those of the call's largest frame
-    (ties: smaller ticker), so a stray row never decides them.
+    """Per frame (fetch_id, ticker, fetched_at): rows, date span, bad dates, missing closes and repeated rows.
+
+    The frame catalogue gives everything but the repeats.  For these a second
+    pass compares whole rows, NaN equal to NaN, on the days that a frame has
+    several times.  `materialize` writes the catalogue and reads it back, so
+    that its size is known before the feed is joined with it.
     """
+    frames = materialize(frame_catalog(feed))
+    key = ["fetch_id", "ticker", "fetched_at"]
+    several = frames.where((F.size("repeated") > 0) | (F.col("bad_dates") > 1)).select(*key, "repeated")
     day = trading_day(F.col("date"))
-    per_frame = feed.groupBy("fetch_id", "ticker").agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        F.count_if(day.isNull()).alias("bad_dates"),
-        F.count_if(F.col("close").isNull() | F.isnan("close")).alias("null_closes"),
-    )
-    largest_first = F.struct((-F.col("rows")).alias("r"), F.col("ticker").alias("t"))
-    summary = per_frame.groupBy("fetch_id").agg(
-        F.min_by(F.struct("ticker", "fetched_at"), largest_first).alias("_main"),
-        F.sum("rows").alias("rows"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("bad_dates").alias("bad_dates"),
-        F.sum("null_closes").alias("null_closes"),
-    )
-    return summary.join(_repeats(feed, materialize), "fetch_id", "left").select(
-        "fetch_id",
-        F.col("_main.ticker").alias("ticker"),
-        F.col("_main.fetched_at").alias("fetched_at"),
-        "rows",
-        "first_date",
-        "last_date",
-        "bad_dates",
-        "null_closes",
-        F.coalesce("repeats", F.lit(0).cast("bigint")).alias("repeats"),
+    doubtful = feed.join(several, key).where(day.isNull() | F.array_contains("repeated", day))
+    copies = doubtful.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = copies.groupBy(*key).agg(F.sum(F.col("_n") - 1).alias("repeats"))
+    counted = ["rows", "first_date", "last_date", "bad_dates", "null_closes"]
+    return frames.join(repeats, key, "left").select(
+        *key, *counted, F.coalesce("repeats", F.lit(0).cast("bigint")).alias("repeats")
     )
 
 

@@ -51,11 +51,13 @@ def _day_groups(conformed: DataFrame) -> DataFrame:
     )
 
 
-def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> RefreshPlan:
+def plan_refresh(
+    feed: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None, frames: DataFrame | None = None
+) -> RefreshPlan:
     """Choose, validate and price each ticker's newest frame.
 
-    The feed is read once: per-frame facts pick each ticker's newest frame,
-    its rows are grouped per day, and everything else (accepted bars,
+    Per-frame facts (`frames`, from `frame_catalog` or `fetch_catalog`, if the
+    caller has them) pick each ticker's newest frame, its rows are grouped per day, and everything else (accepted bars,
     refreshed and rejected tickers) derives from that per-day table.
     `materialize` (a function that writes a table and reads it back) is
     applied to it, to the newest-frame list and to the per-frame verdicts, so
@@ -66,7 +68,7 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     A newest frame without any dated row has nothing to apply, and its
     ticker keeps its stored history.
     """
-    newest = newest_fetches(fetch_catalog(feed))
+    newest = newest_fetches(fetch_catalog(feed) if frames is None else frames)
     if materialize is not None:
         # One row per ticker; the report reads it again after planning.
         newest = materialize(newest)
@@ -75,7 +77,7 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     days = _day_groups(conformed)
     if materialize is not None:
         days = materialize(days)
-    frames = days.groupBy(*FRAME_KEY).agg(
+    verdicts = days.groupBy(*FRAME_KEY).agg(
         F.min(F.col("agrees").cast("int")).alias("_ok"),
         F.count_if(~F.col("agrees")).alias("_bad_days"),
     )
@@ -83,11 +85,11 @@ def plan_refresh(feed: DataFrame, materialize: Callable[[DataFrame], DataFrame]
         # One row per newest frame, read by every consumer of the plan (bars,
         # report, Gold targets, rejections): kept so the per-day table is not
         # aggregated again for each of them.
-        frames = materialize(frames)
-    rejected = frames.where(F.col("_ok") == 0).select(
+        verdicts = materialize(verdicts)
+    rejected = verdicts.where(F.col("_ok") == 0).select(
         *FRAME_KEY, F.format_string("conflicting values on %d date(s)", F.col("_bad_days")).alias("reason")
     )
-    refreshed = frames.where(F.col("_ok") == 1).select(*FRAME_KEY)
+    refreshed = verdicts.where(F.col("_ok") == 1).select(*FRAME_KEY)
     accepted = days.join(refreshed, FRAME_KEY, "left_semi").drop("agrees")
     bars = adjust_prices(accepted).select(*BAR_COLUMNS)
     return RefreshPlan(newest=newest, bars=bars, raw=accepted, refreshed=refreshed, rejected=rejected)

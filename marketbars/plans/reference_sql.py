@@ -265,19 +265,15 @@ WITH c AS (
       AS day
   FROM bar_feed
 ),
-d AS (SELECT fetch_id, count(*) AS n FROM (SELECT DISTINCT * FROM bar_feed) GROUP BY fetch_id),
-frames AS (
-  SELECT fetch_id, ticker, max(fetched_at) AS fetched_at, count(*) AS n FROM bar_feed GROUP BY fetch_id, ticker
-),
-main AS (
-  SELECT fetch_id, ticker, fetched_at FROM frames
-  QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY n DESC, ticker) = 1
+d AS (
+  SELECT fetch_id, ticker, fetched_at, count(*) AS n
+  FROM (SELECT DISTINCT * FROM bar_feed) GROUP BY fetch_id, ticker, fetched_at
 )
-SELECT c.fetch_id, any_value(m.ticker) AS ticker, any_value(m.fetched_at) AS fetched_at, count(*) AS rows,
+SELECT fetch_id, ticker, fetched_at, count(*) AS rows,
   min(day) AS first_date, max(day) AS last_date, count(*) FILTER (WHERE day IS NULL) AS bad_dates,
   count(*) FILTER (WHERE close IS NULL OR lower(CAST(close AS VARCHAR)) = 'nan') AS null_closes,
   count(*) - any_value(d.n) AS repeats
-FROM c JOIN d USING (fetch_id) JOIN main m USING (fetch_id) GROUP BY c.fetch_id"""
+FROM c JOIN d USING (fetch_id, ticker, fetched_at) GROUP BY fetch_id, ticker, fetched_at"""
 LATE_FETCH_REPORT_SQL = """
 WITH f AS (
   SELECT fetch_id, any_value(ticker) AS ticker, any_value(fetched_at) AS fetched_at,

@@ -1,14 +1,14 @@
 """Refresh runs: provider frames into the raw-layer store, then Gold for what changed.
 
-A run is split into ticker batches (by a hash of the ticker).  For each
-batch it replaces the accepted tickers' raw partitions, recomputes Gold for
-those tickers and for any stored ticker that has no Gold yet, and then
-appends the batch to a journal.  Every step rewrites whole ticker
-partitions from inputs that do not depend on the step's own earlier
-output, so repeating a step gives the same files' content.  A run that
-stopped partway is resumed by calling `refresh` again with the same
-``run_id``: finished batches are skipped, unfinished ones are redone
-completely, so no ticker keeps a half-replaced history.
+A run first reports what it will do, then works through batches of tickers (by
+a hash of the ticker), and last notes rejected frames and unusable feed rows.
+For each batch it replaces the accepted tickers' raw partitions and recomputes
+Gold for those tickers and for any stored ticker that has no Gold yet.  Every
+finished step is added to a journal.  Steps rewrite whole ticker partitions from
+inputs that do not depend on their own earlier output, so repeating one gives
+the same content.  A run that stopped anywhere is resumed by calling `refresh`
+again with the same ``run_id``: it keeps the number of batches it started with,
+skips finished steps and redoes the others completely.
 
 The per-day table behind the plan is written once to a run folder under the
 shared checkpoint folder, which cuts lineage so a lost executor does not force
@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.operators.feed import feed_quarantine
+from marketbars.operators.feed import feed_quarantine, frame_catalog
 from marketbars.operators.indicators import add_indicators, gold_metrics, newest_rows
 from marketbars.operators.refresh import RefreshPlan, plan_refresh, refresh_report, refreshed_tickers, validate_bars
 from marketbars.schema import BAR_COLUMNS, GOLD_COLUMNS
+from marketbars.sources.notes import read_notes, write_notes
 from marketbars.sources.store import append_partitioned, read_bars, read_gold, write_bars, write_gold
 from marketbars.sources.workspace import Scratch, written_once
 
@@ -50,13 +51,14 @@ class RefreshOutcome(NamedTuple):
     batches_run: list[int]
 
 
-# Journal entry of a run whose report is written: comes before its first batch.
+# Journal entries of steps that are no batches: the report, before the first, and the notes, after the last.
 REPORTED = -1
+NOTED = -2
 
 
 def keep_plan(df: DataFrame) -> DataFrame:
     """Write one table of a refresh plan to the run folders and read it back."""
-    return written_once(df, "refresh-plan")
+    return written_once(df, "lazy-plan")
 
 
 def journal_path(raw_path: str) -> str:
@@ -79,15 +81,16 @@ def report_path(raw_path: str) -> str:
     return posixpath.join(raw_path, "_refresh_report")
 
 
-def finished_batches(spark: SparkSession, raw_path: str, run_id: str) -> set[int]:
-    """Batches of `run_id` already recorded as finished (at most `batches` rows)."""
+def run_record(spark: SparkSession, raw_path: str, run_id: str) -> tuple[int | None, set[int]]:
+    """Number of batches a run started with, None if it never did, and its finished steps."""
     try:
         journal = spark.read.schema(JOURNAL_SCHEMA).parquet(journal_path(raw_path))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return set()
-        raise
-    return {r["batch"] for r in journal.where(F.col("run_id") == run_id).select("batch").distinct().collect()}
+        steps = journal.where(F.col("run_id") == run_id).select("batch", "batches").distinct().collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        steps = []
+    return (steps[0]["batches"] if steps else None), {step["batch"] for step in steps}
 
 
 def record_batch(spark: SparkSession, raw_path: str, run_id: str, batch: int, batches: int) -> None:
@@ -138,14 +141,15 @@ def ingest(spark: SparkSession, feed: DataFrame, raw_path: str) -> None:
     Rejected frames are listed in ``_rejected`` and the feed's unusable rows
     in ``_quarantine``, both beside the store; rejected and absent tickers
     keep their stored rows.  Running it again on the same input leaves the
-    same store.
+    same store.  The feed is read three times: for its frames, for the newest
+    frames' rows, and for rows that may be unusable.
     """
     with Scratch(spark, "ingest") as scratch:
-        plan = plan_refresh(feed, scratch.keep)
+        frames = scratch.keep(frame_catalog(feed))
+        plan = plan_refresh(feed, scratch.keep, frames)
         validate_bars(plan.bars)
         write_bars(plan.bars, raw_path)
-        plan.rejected.write.mode("overwrite").parquet(rejected_path(raw_path))
-        feed_quarantine(feed, scratch.keep).write.mode("overwrite").parquet(quarantine_path(raw_path))
+        _note_unusable(feed, frames, plan, raw_path, None, scratch)
 
 
 def refresh(
@@ -165,69 +169,67 @@ def refresh(
     The per-ticker outcome is written to ``_refresh_report`` beside the
     store.  When `requested` names the tickers of the run, only their folders
     of the stores are read and those without any frame are reported as 'empty'.
+    A resumed run goes on with the batches it started with, whatever `batches` says.
     """
     run_id = run_id or uuid.uuid4().hex
-    with Scratch(spark, "refresh") as scratch:
-        ran = _run_batches(spark, feed, raw_path, gold_path, run_id, batches, quarantine, requested, scratch)
-    return RefreshOutcome(run_id=run_id, batches_run=ran)
+    started_with, done = run_record(spark, raw_path, run_id)
+    batches = started_with or batches
+    left = [batch for batch in range(batches) if batch not in done]
+    if left or (quarantine and NOTED not in done):
+        with Scratch(spark, "refresh") as scratch:
+            frames = scratch.keep(frame_catalog(feed))
+            plan = plan_refresh(feed, scratch.keep, frames)
+            if REPORTED not in done:
+                # Before the store changes: a resumed run finds it half replaced and must not count again.
+                validate_bars(plan.bars)
+                write_report(refresh_report(read_bars(spark, raw_path, requested), plan), raw_path, requested)
+                record_batch(spark, raw_path, run_id, REPORTED, batches)
+            if left:
+                _run_batches(spark, plan, raw_path, gold_path, run_id, batches, left, requested, scratch)
+            if quarantine:
+                _note_unusable(feed, frames, plan, raw_path, requested, scratch)
+                record_batch(spark, raw_path, run_id, NOTED, batches)
+    return RefreshOutcome(run_id=run_id, batches_run=left)
 
 
 def _run_batches(
     spark: SparkSession,
-    feed: DataFrame,
+    plan: RefreshPlan,
     raw_path: str,
     gold_path: str,
     run_id: str,
     batches: int,
-    quarantine: bool,
+    left: list[int],
     requested: list[str] | None,
     scratch: Scratch,
-) -> list[int]:
-    """Plan the run, do its unfinished batches and say which ones those were."""
-    plan: RefreshPlan = plan_refresh(feed, scratch.keep)
-    refreshed = refreshed_tickers(plan)
-    done = finished_batches(spark, raw_path, run_id)
-    if not done:
-        # Fresh run: check the new histories and record the outcome before the store changes.
-        validate_bars(plan.bars)
-        write_report(refresh_report(read_bars(spark, raw_path, requested), plan), raw_path, requested)
-        # A resumed run finds the store half replaced, so it must not count again.
-        record_batch(spark, raw_path, run_id, REPORTED, batches)
-    ran = [b for b in range(batches) if b not in done]
-    if not ran:
-        return ran
+) -> None:
+    """Bring the raw store and Gold of the batches that are left in line with the plan."""
     # Stored tickers lacking Gold, found once per run: a batch writes only its
     # own tickers, so the set restricted to a later batch does not change, and
     # refreshed tickers are targets anyway.  Small (at most one row per ticker).
     without_gold = scratch.keep(_without_gold(read_bars(spark, raw_path, requested), read_gold(spark, gold_path, requested)))
-    for b in ran:
-        in_batch = ticker_batch(batches) == b
+    targets = refreshed_tickers(plan).unionByName(without_gold).distinct()
+    for batch in left:
+        in_batch = ticker_batch(batches) == batch
         write_bars(plan.bars.where(in_batch), raw_path)
-        targets = refreshed.unionByName(without_gold).distinct().where(in_batch)
-        _rebuild_gold(read_bars(spark, raw_path, requested), gold_path, targets)
-        record_batch(spark, raw_path, run_id, b, batches)
-    if quarantine:
-        _write_beside(plan.rejected, rejected_path(raw_path), requested)
-        _write_beside(feed_quarantine(feed, scratch.keep), quarantine_path(raw_path), requested)
-    return ran
+        _rebuild_gold(read_bars(spark, raw_path, requested), gold_path, targets.where(in_batch))
+        record_batch(spark, raw_path, run_id, batch, batches)
+
+
+def _note_unusable(
+    feed: DataFrame, frames: DataFrame, plan: RefreshPlan, raw_path: str, requested: list[str] | None, scratch: Scratch
+) -> None:
+    """List rejected frames and unusable feed rows beside the store."""
+    _write_beside(plan.rejected, rejected_path(raw_path), requested)
+    _write_beside(feed_quarantine(feed, scratch.keep, frames), quarantine_path(raw_path), requested)
 
 
 def _write_beside(df: DataFrame, path: str, requested: list[str] | None) -> None:
-    """Replace a table beside the store; a run for named tickers replaces only their rows."""
-    if requested:
-        spark = df.sparkSession
-        try:
-            old = spark.read.schema(df.schema).parquet(path)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-        else:
-            # Written elsewhere first, since a table can't be replaced while it is read.
-            others = ~F.coalesce(F.col("ticker").isin(requested), F.lit(False))
-            with Scratch(spark, "refresh-notes") as scratch:
-                scratch.keep(old.where(others).unionByName(df)).write.mode("overwrite").parquet(path)
-            return
-    df.write.mode("overwrite").parquet(path)
+    """Replace notes beside the store; a run for named tickers replaces only their rows."""
+    old = read_notes(df.sparkSession, path, df.schema) if requested else None
+    if old is not None:
+        df = old.where(~F.coalesce(F.col("ticker").isin(requested), F.lit(False))).unionByName(df)
+    write_notes(df, path)
 
 
 def write_report(report: DataFrame, raw_path: str, requested: list[str] | None = None) -> None:
@@ -240,8 +242,9 @@ def write_report(report: DataFrame, raw_path: str, requested: list[str] | None =
     _write_beside(report, report_path(raw_path), requested)
 
 
-def read_report(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.parquet(report_path(raw_path))
+def read_report(spark: SparkSession, raw_path: str) -> DataFrame | None:
+    """Per-ticker outcome of the latest refresh, None before the first."""
+    return read_notes(spark, report_path(raw_path))
 
 
 def refresh_tickers(

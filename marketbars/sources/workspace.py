@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Fallback folders chosen for applications whose session names none.
 _LOCAL_ROOTS: dict[str, str] = {}
+# Tables written for results that are still lazy, by application.
+_KEPT: dict[str, list[str]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,9 +66,25 @@ def written_once(df: DataFrame, label: str) -> DataFrame:
     """`df` written to a fresh run folder and read back.
 
     The rows no longer depend on the executors that made them, and the planner
-    knows the table's real size before it chooses a join.
+    knows the table's real size before it chooses a join.  The table stays until
+    `remove_kept_tables` is called.
     """
-    return _written(df, new_run_dir(df.sparkSession, label))
+    path = new_run_dir(df.sparkSession, label)
+    _KEPT.setdefault(df.sparkSession.sparkContext.applicationId, []).append(path)
+    return _written(df, path)
+
+
+def remove_kept_tables(spark: SparkSession) -> int:
+    """Remove what `written_once` wrote in this application, once no result needs it; returns the number of tables."""
+    paths = _KEPT.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        _remove(spark, path)
+    return len(paths)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class Scratch:
@@ -90,5 +108,4 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(self._spark, self._path)

@@ -11,8 +11,8 @@ batch refresh over everything landed so far, whatever the landing order:
   micro-batch replayed after a failure changes nothing.
 * A frame replaces its ticker's raw partition only if it is newer than the
   ticker's current frame, so a late-landing older frame is ignored.  A
-  newer frame with conflicting rows is quarantined and the ticker goes back
-  to its base history (the store the stream started from).
+  newer frame with conflicting rows, or without any readable date, is
+  quarantined and the ticker goes back to its base history (the store the stream started from).
 * Gold and the snapshot are recomputed only for tickers that changed.
 
 Progress is tracked by the stream's checkpoint, so a restart neither
@@ -169,10 +169,10 @@ class FrameApplier:
         s = self.stores
         frames = scratch.keep(batch)
         plan = plan_refresh(frames, scratch.keep)
-        flags = plan.refreshed.select(*FRAME_KEY, F.lit(True).alias("accepted")).unionByName(
-            plan.rejected.select(*FRAME_KEY, F.lit(False).alias("accepted"))
-        )
-        candidates = scratch.keep(plan.newest.join(flags, FRAME_KEY).select(*FRAME_KEY, "fetched_at", "accepted"))
+        # A frame without any dated row has nothing to apply, but still takes the place of older ones.
+        taken = plan.refreshed.select(*FRAME_KEY, F.lit(True).alias("_taken"))
+        accepted = F.coalesce("_taken", F.lit(False)).alias("accepted")
+        candidates = scratch.keep(plan.newest.join(taken, FRAME_KEY, "left").select(*FRAME_KEY, "fetched_at", accepted))
         touched = [r["bucket"] for r in candidates.select(log_bucket().alias("bucket")).distinct().collect()]
         # A batch that is run again after a stop must not lose against its own entries.
         log = read_frame_log(spark, s.frame_log, touched).where(F.col("batch_id") != batch_id)

@@ -7,6 +7,7 @@ import shutil
 
 from marketbars.operators import feed, serving
 from marketbars.operators.indicators import gold_metrics
+from marketbars.operators.refresh import plan_refresh
 from marketbars.plans import jobs
 from marketbars.plans.refresh import keep_plan
 from marketbars.sources.tables import read_table
@@ -58,21 +59,25 @@ def test_quarantine_folds_copies_in_a_hash_aggregation_without_windows(spark, sm
     assert "Window" not in text and "SortAggregate" not in text
 
 
-def test_feed_checks_shuffle_keys_and_counts_only(spark, small_dir):
-    """The rows themselves are filtered where they are read, by a short list of repeated days."""
-    lists = []
+def test_feed_is_read_once_for_its_frames_once_for_new_bars_and_once_for_bad_rows(spark, small_dir):
+    """Rows are filtered where they are read, by short lists of known size."""
+    plans = []
 
     def keep(df):
-        lists.append(plan_text(df))
+        plans.append(plan_text(df))
         return keep_plan(df)
 
     rows = read_table(spark, small_dir, "bar_feed")
-    listed = plan_text(feed.feed_quarantine(rows, keep))
-    feed.fetch_summary(rows, keep)
-    assert "hashpartitioning" not in listed and "BroadcastHashJoin" in listed
-    repeated_days, conflicts, repeated_dates = lists
-    assert "close" not in repeated_days and "close" not in repeated_dates
-    assert "BroadcastHashJoin" in conflicts and "SortMergeJoin" not in conflicts
+    frames = keep(feed.frame_catalog(rows))
+    plan = plan_refresh(rows, keep, frames)
+    plans += [plan_text(plan.bars), plan_text(plan.rejected), plan_text(feed.feed_quarantine(rows, keep, frames))]
+    catalogue, new_bars, bad_rows = [text for text in plans if "bar_feed.parquet" in text]
+    assert "adj_close" not in catalogue
+    assert "BroadcastHashJoin" in new_bars and "SortMergeJoin" not in new_bars
+    assert "BroadcastHashJoin" in bad_rows and "hashpartitioning" not in bad_rows
+    plans.clear()
+    plans.append(plan_text(feed.fetch_summary(rows, keep)))
+    assert sum("bar_feed.parquet" in text for text in plans) == 2
 
 
 def test_jobs_without_a_store(spark, small_dir, scratch_dir):

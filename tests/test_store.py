@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.indicators import gold_metrics
 from marketbars.plans import refresh as runs
 from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA, FEED_SCHEMA
-from marketbars.sources import store, workspace
+from marketbars.sources import notes, store, workspace
 
 T0 = dt.datetime(2025, 1, 1)
 AWKWARD = ["0700", "^IDX", "A-B", "FX=X", "000123.SZ", "abc", "ABC", "B.L"]
@@ -74,13 +74,15 @@ def test_refresh_replaces_one_ticker_and_keeps_others(spark, scratch_dir):
     raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
     runs.import_store(bars(spark, {"A": 30, "B": 20}), raw)
     before_b = sorted(tuple(r) for r in store.read_bars(spark, raw, ["B"]).collect())
+    run_folders = os.path.join(workspace.shared_root(spark), "marketbars-runs", "refresh-*")
+    before = set(glob.glob(run_folders))
     runs.refresh(spark, feed_frame(spark, "A", 5), raw, gold)
+    assert set(glob.glob(run_folders)) == before
     a = store.read_bars(spark, raw, ["A"]).collect()
     assert len(a) == 5 and min(r["date"] for r in a) == dt.date(2024, 6, 1)
     assert sorted(tuple(r) for r in store.read_bars(spark, raw, ["B"]).collect()) == before_b
     # Gold exists for the refreshed ticker and for the stored one that had none.
     assert {r["ticker"] for r in store.read_gold(spark, gold).select("ticker").distinct().collect()} == {"A", "B"}
-    assert not glob.glob(os.path.join(workspace.shared_root(spark), "marketbars-runs", "refresh-*"))
 
 
 def test_empty_refresh_keeps_store(spark, scratch_dir):
@@ -164,10 +166,10 @@ def test_one_ticker_run_keeps_the_notes_of_others(spark, scratch_dir):
     bad = feed_frame(spark, "R", 2, fetch_id=9)
     feed = feed_frame(spark, "A", 3).unionByName(bad).unionByName(bad.withColumn("close", F.col("close") + 1))
     runs.refresh(spark, feed, raw, gold)
-    quarantined = spark.read.parquet(runs.quarantine_path(raw)).count()
+    quarantined = notes.read_notes(spark, runs.quarantine_path(raw)).count()
     runs.refresh_tickers(spark, feed, raw, gold, ["A", "S"])
-    assert [r["ticker"] for r in spark.read.parquet(runs.rejected_path(raw)).collect()] == ["R"]
-    assert spark.read.parquet(runs.quarantine_path(raw)).count() == quarantined > 0
+    assert [r["ticker"] for r in notes.read_notes(spark, runs.rejected_path(raw)).collect()] == ["R"]
+    assert notes.read_notes(spark, runs.quarantine_path(raw)).count() == quarantined > 0
     report = {r["ticker"]: (r["outcome"], r["bars_before"]) for r in runs.read_report(spark, raw).collect()}
     assert report == {"A": ("refreshed", 3), "R": ("rejected", 4), "S": ("empty", 2)}
 
@@ -184,6 +186,70 @@ def test_report_survives_a_stop_in_the_first_batch(spark, scratch_dir, monkeypat
     assert store.read_gold(spark, gold).count() == 3
 
 
+# Every lasting write of a run with two batches: the report, bars and Gold of each batch, both notes, and the journal.
+WRITES = ["write_notes", "record_batch", *["write_bars", "write_gold", "record_batch"] * 2, "write_notes", "write_notes", "record_batch"]
+
+
+def everything(spark, raw, gold):
+    """Both stores and all notes of a run, but for the time of writing."""
+    tables = [store.read_bars(spark, raw), store.read_gold(spark, gold), runs.read_report(spark, raw)]
+    tables += [notes.read_notes(spark, path(raw)) for path in (runs.rejected_path, runs.quarantine_path)]
+    return [sorted(map(str, table.collect())) for table in tables]
+
+
+def test_a_run_stopped_after_any_write_is_completed(spark, scratch_dir, monkeypatch):
+    feed = feed_frame(spark, "A", 3).unionByName(feed_frame(spark, "B", 4, fetch_id=2)).unionByName(feed_frame(spark, "D", 2, fetch_id=3))
+    bad = feed_frame(spark, "R", 2, fetch_id=9)
+    feed = feed.unionByName(bad).unionByName(bad.withColumn("close", F.col("close") + 1)).coalesce(2).cache()
+    stored = bars(spark, {"A": 5, "C": 3, "R": 2}).coalesce(2).cache()
+
+    def run(stop: int | None) -> list:
+        raw, gold = (os.path.join(scratch_dir, f"{name}-{stop}") for name in ("raw", "gold"))
+        runs.import_store(stored, raw)
+        written = []
+        if stop is not None:
+            with monkeypatch.context() as stopped:
+                for name in set(WRITES):
+
+                    def write(*args, _write=getattr(runs, name), _name=name):
+                        _write(*args)
+                        written.append(_name)
+                        if len(written) > stop:
+                            raise KeyboardInterrupt
+
+                    stopped.setattr(runs, name, write)
+                with pytest.raises(KeyboardInterrupt):
+                    runs.refresh(spark, feed, raw, gold, run_id="r", batches=2)
+            assert written == WRITES[: stop + 1]
+        # Every other run is resumed with another number of batches.
+        runs.refresh(spark, feed, raw, gold, run_id="r", batches=2 if stop is None else 2 + stop % 2)
+        return everything(spark, raw, gold)
+
+    whole = run(None)
+    assert [len(table) for table in whole] == [14, 14, 5, 1, 4]
+    for stop in range(len(WRITES)):
+        assert run(stop) == whole, f"stopped after {WRITES[: stop + 1]}"
+
+
+def test_a_named_run_stopped_while_it_notes_keeps_the_notes_of_others(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "_notes")
+    assert notes.read_notes(spark, path) is None
+    notes.write_notes(spark.range(2), path)
+    # As left by a writer that stopped: a newer folder without a mark of success.
+    spark.range(5).write.parquet(os.path.join(path, "notes-9"))
+    os.remove(os.path.join(path, "notes-9", "_SUCCESS"))
+    assert notes.read_notes(spark, path).count() == 2
+
+
+def test_tables_of_lazy_results_can_be_removed(spark):
+    workspace.remove_kept_tables(spark)
+    table = workspace.written_once(spark.range(3), "lazy")
+    folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+    assert os.path.isdir(folder)
+    assert workspace.remove_kept_tables(spark) == 1 and not os.path.exists(folder)
+    assert workspace.remove_kept_tables(spark) == 0
+
+
 def test_next_run_adds_gold_that_a_stopped_run_left_out(spark, scratch_dir):
     raw, gold = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "gold")
     old, new = bars(spark, {"A": 30}), bars(spark, {"A": 4}, start=dt.date(2024, 3, 1), close=50.0)

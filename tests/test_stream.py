@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from itertools import permutations
 
 from marketbars.operators import serving
 from marketbars.operators.indicators import gold_metrics
@@ -95,3 +96,26 @@ def test_batch_run_again_after_a_stop_completes_every_store(spark, scratch_dir):
     store.write_gold(gold_metrics(base), stores.gold)
     FrameApplier(stores)(batch, 0)
     assert state() == whole
+
+
+def test_any_landing_order_gives_the_batch_result(spark, scratch_dir):
+    """A ticker for each order in which a good, a rejected and an undated frame can be called and can land."""
+    landings: list[list] = [[], [], []]
+    kinds = ["good", "rejected", "undated"]
+    orders = [(called, landed) for called in permutations(kinds) for landed in permutations(kinds)]
+    for number, (called, landed) in enumerate(orders):
+        for batch, kind in enumerate(landed):
+            # Made up for the test: every third frame has no readable date, every third contradicts itself.
+            rows = frame(number * 3 + called.index(kind), f"T{number}", called.index(kind), 2, close=5.0 + batch, conflict=kind == "rejected")
+            landings[batch] += [(*row[:2], "n/a", *row[3:]) for row in rows] if kind == "undated" else rows
+    base = spark.createDataFrame([(f"T{i}", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1) for i in range(0, len(orders), 2)], BAR_SCHEMA)
+    base = base.coalesce(1)
+    stores = StreamStores(os.path.join(scratch_dir, "stream"), os.path.join(scratch_dir, "base"))
+    base.write.parquet(stores.base)
+    initialise_stores(spark, stores, base)
+    for batch, rows in enumerate(landings):
+        FrameApplier(stores)(spark.createDataFrame(rows, FEED_SCHEMA).coalesce(2), batch)
+    expected = apply_refresh(base, plan_refresh(spark.createDataFrame(sum(landings, []), FEED_SCHEMA)))
+    got = sorted(map(tuple, store.read_bars(spark, stores.raw).collect()))
+    assert got == sorted(map(tuple, expected.collect()))
+    assert sorted(map(tuple, store.read_gold(spark, stores.gold).select("ticker", "date").collect())) == [row[:2] for row in got]
