@@ -30,8 +30,8 @@ class RefreshPlan(NamedTuple):
     rejected: DataFrame  # ticker, fetch_id, reason: newest frames with conflicting days
 
 
-def _day_groups(conformed: DataFrame) -> DataFrame:
-    """One row per (fetch, day): the common values, or a flag if rows disagree.
+def day_groups(conformed: DataFrame, frame: list[str] = FRAME_KEY) -> DataFrame:
+    """One row per frame and day: the common values, or a flag if rows disagree.
 
     Per-column min/max/count keep this a hash aggregation with map-side
     partial aggregation.  Rows agree when each column is NULL everywhere or
@@ -40,14 +40,14 @@ def _day_groups(conformed: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in _VALUES:
         aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    grouped = conformed.groupBy("fetch_id", "ticker", "date").agg(*aggs)
+    grouped = conformed.groupBy(*frame, "date").agg(*aggs)
     agree: Column = F.lit(True)
     for c in _VALUES:
         all_null = F.col(f"_nn_{c}") == 0
         all_same = (F.col(f"_nn_{c}") == F.col("_n")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
         agree = agree & (all_null | all_same)
     return grouped.select(
-        "fetch_id", "ticker", "date", agree.alias("agrees"), *(F.col(f"_lo_{c}").alias(c) for c in _VALUES)
+        *frame, "date", agree.alias("agrees"), *(F.col(f"_lo_{c}").alias(c) for c in _VALUES)
     )
 
 
@@ -57,8 +57,9 @@ def plan_refresh(
     """Choose, validate and price each ticker's newest frame.
 
     Per-frame facts (`frames`, from `frame_catalog` or `fetch_catalog`, if the
-    caller has them) pick each ticker's newest frame, its rows are grouped per day, and everything else (accepted bars,
-    refreshed and rejected tickers) derives from that per-day table.
+    caller has them) pick each ticker's newest frame, its rows are grouped per
+    day, and everything else (accepted bars, refreshed and rejected tickers)
+    derives from that per-day table.
     `materialize` (a function that writes a table and reads it back) is
     applied to it, to the newest-frame list and to the per-frame verdicts, so
     a job that writes bars and reports does not scan the feed again or
@@ -74,7 +75,7 @@ def plan_refresh(
         newest = materialize(newest)
     rows = feed.join(newest.select(*FRAME_KEY), FRAME_KEY, "left_semi")
     conformed = conform_bars(rows).where(F.col("date").isNotNull())
-    days = _day_groups(conformed)
+    days = day_groups(conformed)
     if materialize is not None:
         days = materialize(days)
     verdicts = days.groupBy(*FRAME_KEY).agg(

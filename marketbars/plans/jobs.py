@@ -15,7 +15,7 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators import clean, corporate_actions, feed, replies, requests, serving, stats
+from marketbars.operators import clean, corporate_actions, feed, market, replies, requests, serving, stats, versions
 from marketbars.operators import indicators as ind
 from marketbars.operators import refresh as rf
 from marketbars.plans import provider_runs
@@ -230,6 +230,14 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.refresh_diff(_stored(spark, data_dir), _plan(spark, data_dir))
 
 
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar in the feed, written as a table of its own."""
+    path = posixpath.join(new_run_dir(spark, "bar-versions"), "versions")
+    found = versions.bar_versions(_feed(spark, data_dir))
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 # ---- provider calls -------------------------------------------------------
 
 
@@ -266,6 +274,18 @@ def analyse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_gold(spark, gold_path)
 
 
+# ---- the market as a whole -------------------------------------------------
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_breadth(_stored(spark, data_dir))
+
+
+def trend_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the moving averages would have earned, against holding every ticker."""
+    return market.trend_portfolio(_stored(spark, data_dir))
+
+
 # ---- feed hygiene ---------------------------------------------------------
 
 

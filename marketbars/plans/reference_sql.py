@@ -532,8 +532,71 @@ SELECT ticker, date, open, high, low, close, volume, sma_20, sma_50, sma_200, rs
 FROM saved_gold ANTI JOIN _redo USING (ticker)"""
 )
 
+MARKET_BREADTH_SQL = (
+    _STORED_INDICATORS
+    + """,
+_days AS (
+  SELECT date, count(*) AS tickers,
+    count(*) FILTER (WHERE close > prev_close) AS advancers, count(*) FILTER (WHERE close < prev_close) AS decliners,
+    count(*) FILTER (WHERE close - sma_50 > sma_50 * 1e-6) AS above_sma_50,
+    count(*) FILTER (WHERE close - sma_200 > sma_200 * 1e-6) AS above_sma_200,
+    count(*) FILTER (WHERE round(rsi_14, 6) > 70) AS overbought, count(*) FILTER (WHERE round(rsi_14, 6) < 30) AS oversold
+  FROM indicators GROUP BY date
+)
+SELECT *, CAST(sum(advancers - decliners) OVER (ORDER BY date) AS BIGINT) AS advance_decline FROM _days"""
+)
+TREND_PORTFOLIO_BACKTEST_SQL = (
+    _STORED_INDICATORS
+    + """,
+_bars AS (
+  SELECT date, daily_return, daily_return IS NOT NULL
+    AND lag(sma_50 - sma_200 > sma_200 * 1e-6) OVER (PARTITION BY ticker ORDER BY date) AS held
+  FROM gold
+),
+_days AS (
+  SELECT date, count(*) FILTER (WHERE held) AS held, coalesce(avg(daily_return) FILTER (WHERE held), 0) AS portfolio_return,
+    coalesce(avg(daily_return), 0) AS market_return
+  FROM _bars GROUP BY date
+),
+_values AS (
+  SELECT *, product(1 + portfolio_return) OVER (ORDER BY date) AS portfolio_value,
+    product(1 + market_return) OVER (ORDER BY date) AS market_value
+  FROM _days
+)
+SELECT date, held, portfolio_return, portfolio_value,
+  portfolio_value / greatest(1, max(portfolio_value) OVER (ORDER BY date)) - 1 AS drawdown, market_value
+FROM _values"""
+)
+BAR_VERSIONS_SQL = (
+    "WITH "
+    + _CONFORMED
+    + """,
+_distinct AS (
+  SELECT DISTINCT fetch_id, ticker, fetched_at, date, open, high, low, close, adj_close, volume
+  FROM conformed WHERE date IS NOT NULL
+),
+_sound AS (
+  SELECT *, count(*) OVER (PARTITION BY fetch_id, ticker, fetched_at) = n_days AS sound
+  FROM _distinct JOIN (
+    SELECT fetch_id, ticker, fetched_at, count(DISTINCT date) AS n_days FROM _distinct GROUP BY ALL
+  ) USING (fetch_id, ticker, fetched_at)
+),
+_ordered AS (
+  SELECT *, row(open, high, low, close, volume) AS v, row_number() OVER w AS n,
+    lag(row(open, high, low, close, volume)) OVER w AS before
+  FROM _sound WHERE sound WINDOW w AS (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id)
+)
+SELECT ticker, date, CAST(row_number() OVER w AS INTEGER) AS version, open, high, low, close, volume, fetch_id,
+  fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM _ordered WHERE n = 1 OR v IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id)"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "bar_versions": BAR_VERSIONS_SQL,
+    "market_breadth": MARKET_BREADTH_SQL,
+    "trend_portfolio_backtest": TREND_PORTFOLIO_BACKTEST_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
     "previous_close": PREVIOUS_CLOSE_SQL,
     "price_change": PRICE_CHANGE_SQL,
