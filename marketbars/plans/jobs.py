@@ -13,9 +13,11 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.operators import clean, corporate_actions, feed, market, replies, requests, serving, stats, versions
+from marketbars.operators import clean, corporate_actions, feed, forecast, market, portfolio, replies, requests, serving, stats, versions
 from marketbars.operators import indicators as ind
 from marketbars.operators import refresh as rf
 from marketbars.plans import provider_runs
@@ -27,7 +29,7 @@ from marketbars.schema import gold_projection as project_gold
 from marketbars.sources import store
 from marketbars.sources.calls import make_calls
 from marketbars.sources.tables import read_table, table_path
-from marketbars.sources.workspace import new_run_dir
+from marketbars.sources.workspace import new_run_dir, written_once
 
 # The ticker the single-ticker jobs serve or refresh.
 SELECTED_TICKER = "ZQXW-A"
@@ -429,3 +431,31 @@ def approx_volatility_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def ticker_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_for(_gold(spark, data_dir), SELECTED_TICKER)
+
+
+# ---- risk -----------------------------------------------------------------
+
+# Forecasts are made from this day on, with a model that knows nothing later.
+FORECAST_FROM = "2024-01-01"
+# The year over which portfolios are compared: after the first day, up to the second.
+RISK_AFTER, RISK_UNTIL = "2023-06-28", "2024-06-28"
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts with a model that is learned, saved and loaded again."""
+    bars = _stored(spark, data_dir)
+    path = posixpath.join(new_run_dir(spark, "volatility-model"), "model")
+    forecast.learn_volatility(bars, FORECAST_FROM).save(path)
+    found = forecast.forecast_volatility(bars, PipelineModel.load(path))
+    return found.where(F.col("date") >= F.lit(FORECAST_FROM).cast("date"))
+
+
+def least_risk_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every ticker in the mix that would have varied least over the year."""
+    returns, days = portfolio.yearly_returns(_stored(spark, data_dir), RISK_AFTER, RISK_UNTIL)
+    returns = written_once(returns, "yearly-returns")
+    mix = portfolio.least_risk_mix(returns, days) or portfolio.Mix({}, 0.0)
+    weights = spark.createDataFrame(list(mix.weights.items()), "ticker string, weight double")
+    weight = F.coalesce("weight", F.lit(0.0)).alias("weight")
+    tickers = returns.select("ticker").distinct()
+    return tickers.join(weights, "ticker", "left").select("ticker", weight, F.lit(mix.volatility).alias("volatility"))

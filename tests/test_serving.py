@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from marketbars.operators import serving
-from marketbars.operators.indicators import gold_metrics
+from marketbars.operators.indicators import add_indicators, gold_metrics
 from marketbars.plans import jobs
 from marketbars.plans.dashboard import ticker_dashboard
-from marketbars.schema import GOLD_SCHEMA
+from marketbars.schema import GOLD_COLUMNS, GOLD_SCHEMA, gold_projection
+from marketbars.sources import store
 from tests.helpers import bars_from_closes, close_enough
 
 
@@ -157,3 +158,24 @@ def test_saved_indicators_are_served_as_saved(spark, scratch_dir):
     assert (found["A"]["last_close"], found["A"]["prev_close"], found["A"]["change_pct"]) == (12.0, 10.0, 20.0)
     assert (found["A"]["rsi_14"], found["A"]["sma_50"], found["A"]["volatility_30d"]) == (33.0, 2.0, 0.25)
     assert found["B"]["prev_close"] is None and found["B"]["rsi_14"] is None
+
+
+def test_series_are_numbered_by_day(spark):
+    # Days come in any order and with gaps; a missing close keeps its place.
+    shuffled = bars_from_closes(spark, {"b": [3.0, None, 1.0], "B": [5.0]}, step_days=3).orderBy("close")
+    found = serving.chronological_series(shuffled).collect()
+    assert [(r["ticker"], r["seq"], r["close"]) for r in found] == [("B", 1, 5.0), ("b", 1, 3.0), ("b", 2, None), ("b", 3, 1.0)]
+
+
+def test_scan_of_one_ticker_matches_it_byte_for_byte(spark):
+    gold = gold_metrics(bars_from_closes(spark, {"ab": [10.0, 12.0], "AB": [1.0], "ab ": [2.0]}))
+    found = store.scan_ticker(gold, "ab").orderBy("date").collect()
+    assert [(r["close"], r["sma_20"], r["rsi_14"]) for r in found] == [(10.0, 10.0, 100.0), (12.0, 11.0, 100.0)]
+    assert store.scan_ticker(gold, "Ab").count() == 0
+
+
+def test_projection_to_gold_columns_names_what_is_missing(spark):
+    full = add_indicators(bars_from_closes(spark, {"A": [10.0]}))
+    assert gold_projection(full).columns == GOLD_COLUMNS
+    with pytest.raises(ValueError, match=r"\['rsi_14'\]"):
+        gold_projection(full.drop("rsi_14"))
