@@ -126,6 +126,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = TOP) -> Dat
     """About the `k` largest cosines of every query with other rows; the scores themselves are exact.
 
     `vectors` has vec_id and vector, an array of doubles that aren't all zero.
+    A vector shorter than others counts as if zeros followed.
     """
 
     def unit(matrix: np.ndarray) -> np.ndarray:
@@ -137,7 +138,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = TOP) -> Dat
         graph = Graph(exact.astype(np.float32))
 
         def answer(queries: np.ndarray, asked: np.ndarray):
-            asked = unit(asked)
+            # What a query has beyond the shard's longest vector meets only zeros there.
+            asked = unit(asked)[:, : exact.shape[1]]
+            asked = np.pad(asked, ((0, 0), (0, exact.shape[1] - asked.shape[1])))
             near = graph.nearest(asked.astype(np.float32))
             query, found, score = [], [], []
             for row, (name, places) in enumerate(zip(queries.tolist(), near, strict=True)):

@@ -70,7 +70,8 @@ def mix_cuts(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, max_epochs
     running totals of words find the document on which a source's budget ends.
     A row tells how often the source is taken whole (`epochs`), and for the
     partial pass after that the document it ends on (`cut_key`, `cut_id`) with
-    the `cut_words` it takes of that document; null if there is no such pass.
+    its `cut_size` and the `cut_words` it takes of that document; null if there
+    is no such pass.  Rows of a source with one id count as one document.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = share_out(cycled_weights(sizes, weights), share, max_epochs)
@@ -85,7 +86,7 @@ def mix_cuts(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, max_epochs
         "mix-targets",
     )
     placed = running_totals(
-        sized.withColumn("key", mix_key(seed)), ["source", "key", "doc_id"], {"before": F.col("size")}, "mix-order"
+        sized.groupBy("source", "doc_id").agg(F.sum("size").alias("size")).withColumn("key", mix_key(seed)), ["source", "key", "doc_id"], {"before": F.col("size")}, "mix-order"
     )
     words = F.col("p.start") + F.col("p.rest") - F.col("d.before")
     ends = (
@@ -93,7 +94,7 @@ def mix_cuts(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, max_epochs
         .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
         .where((words > 0) & (words <= F.col("d.size")) & (F.col("p.rest") > 0))
         .groupBy("d.source")
-        .agg(F.min(F.struct("d.key", "d.doc_id", words.alias("words"))).alias("end"))
+        .agg(F.min(F.struct("d.key", "d.doc_id", "d.size", words.alias("words"))).alias("end"))
     )
     return saved(
         plan.alias("p")
@@ -105,6 +106,7 @@ def mix_cuts(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, max_epochs
             "epochs",
             F.col("end.key").alias("cut_key"),
             F.col("end.doc_id").alias("cut_id"),
+            F.col("end.size").alias("cut_size"),
             F.col("end.words").alias("cut_words"),
         ),
         "mix-cuts",
@@ -119,10 +121,13 @@ def _against_cut(seed: int) -> tuple[Column, Column]:
 
 
 def mixed_words(sized: DataFrame, cuts: DataFrame, seed: int = 0) -> DataFrame:
-    """Words the mix takes of every document (`taken`), repeats counted."""
+    """Words the mix takes of every document (`taken`), repeats counted.
+
+    Rows with one id share what is taken of the last document by their sizes, in whole words.
+    """
     before, on_cut = _against_cut(seed)
     size = F.col("d.size")
-    part = F.when(before, size).when(on_cut, F.col("c.cut_words")).otherwise(0)
+    part = F.when(before, size).when(on_cut, F.expr("d.size * c.cut_words DIV c.cut_size")).otherwise(0)
     return (
         sized.alias("d")
         .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))

@@ -24,6 +24,7 @@ SAMPLE = 4_000
 LONGEST = 32_000
 # A long text is compressed in pieces of so many bytes, or its own beginning would replace the dictionary.
 PIECE_BYTES = 1_000
+# Labelled texts that a dictionary holds, in bytes; those beyond serve to calibrate the scores.
 DICTIONARY_BYTES = 1 << 20
 LEVEL = 3
 # Keeps the fitted weights finite when the texts can be told apart perfectly.
@@ -73,20 +74,30 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     return weights
 
 
+def dealt(texts: list[str]) -> tuple[bytes, list[str]]:
+    """A dictionary of every other text, as long as there is room for it, and all texts that aren't in it."""
+    held, size, rest = [], 0, []
+    for place, text in enumerate(texts):
+        raw = text.encode()
+        if place % 2 == 0 and size + len(raw) < DICTIONARY_BYTES:
+            held.append(raw)
+            size += len(raw) + 1
+        else:
+            rest.append(text)
+    return b"\n".join(held) or b" " * 8, rest
+
+
 def fit(good: list[str], bad: list[str]) -> CompressionClassifier:
-    """Learn from labelled texts: of each class every other one fills the dictionary, the rest calibrate.
+    """Learn from labelled texts: of each class about half fill the dictionary, the rest calibrate.
 
     Without texts of both classes there is nothing to tell apart: every text scores 0.5.
     """
-    def content(texts: list[str]) -> bytes:
-        return "\n".join(texts[::2]).encode()[-DICTIONARY_BYTES:] or b" " * 8
-
-    model = CompressionClassifier(content(good), content(bad), (0.0, 0.0, 0.0))
-    checks = [(text, 1) for text in good[1::2]] + [(text, 0) for text in bad[1::2]]
-    y = np.array([label for _, label in checks], dtype=float)
-    if len(set(y)) < 2:
+    (good_content, good_checks), (bad_content, bad_checks) = dealt(good), dealt(bad)
+    model = CompressionClassifier(good_content, bad_content, (0.0, 0.0, 0.0))
+    if not good_checks or not bad_checks:
         return model
-    x = np.array([model.features(text) for text, _ in checks])
+    x = np.array([model.features(text) for text in good_checks + bad_checks])
+    y = np.repeat([1.0, 0.0], [len(good_checks), len(bad_checks)])
     return CompressionClassifier(model.good, model.bad, tuple(logistic_fit(x, y).tolist()))
 
 
@@ -96,15 +107,20 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
-    """Fit a classifier on a bounded sample of the labelled documents that aren't held out."""
+    """Fit a classifier on a bounded sample of the labelled documents that aren't held out.
+
+    The sample has up to SAMPLE documents of up to LONGEST bytes; of rows with
+    one id it takes one text.
+    """
     marked = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    usable = docs.where(F.octet_length("text").between(1, LONGEST)).select("doc_id")
-    chosen = usable.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE)
+    usable = docs.where(F.octet_length("text").between(1, LONGEST))
+    chosen = usable.select("doc_id").join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE)
     # Only ids are sorted; the chosen ones, a small table of known size, then pick their texts from a scan.
     chosen = saved(chosen.distinct(), "quality-sample")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id", "text", "quality").collect()
-    texts = {label: [row["text"] for row in rows if row["quality"] == label and 0 < len(row["text"] or "")] for label in (0, 1)}
-    return fit(texts[1], texts[0])
+    rows = usable.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").collect()
+    good, bad = ([row["text"] for row in rows if row["quality"] == label] for label in (1, 0))
+    return fit(good, bad)
 
 
 def quality_score(model: CompressionClassifier, text: Column) -> Column:

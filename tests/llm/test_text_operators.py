@@ -49,6 +49,30 @@ def test_mix_reaches_every_target(docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_rows_with_one_id_share_the_end_of_a_budget(spark, seed):
+    # Made up for the test: repeated ids of very different sizes, an exact copy, and sources that fill up.
+    sizes = [(1, 100), (1, 1), (2, 40), (2, 40), (3, 7), (None, 5), (None, 60)]
+    rows = [(doc_id, source, "w " * size) for source in "ab" for doc_id, size in sizes] + [(9, "c", "w")]
+    sized = mixing.sized_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    found = mixing.mixed_words(sized, mixing.mix_cuts(sized, seed=seed), seed).collect()
+    assert sorted((r["doc_id"] or 0, r["source"], r["size"]) for r in found) == sorted((i or 0, s, len(t) // 2 or 1) for i, s, t in rows)
+    # 150% of 507 words by weights 3, 1, 2; c takes twice its word, a twice its 253, b the rest.
+    targets = {"a": 506, "b": 252.5, "c": 2}
+    for source, target in targets.items():
+        own = [r for r in found if r["source"] == source]
+        assert own[0]["target"] == pytest.approx(target) and sum(r["taken"] for r in own) == pytest.approx(target, abs=2.5)
+        assert all(r["taken"] <= 2 * r["size"] for r in own)
+
+
+def test_dictionaries_hold_texts_until_they_are_full(monkeypatch):
+    monkeypatch.setattr(quality, "DICTIONARY_BYTES", 40)
+    texts = [f"text number {i}" for i in range(9)]
+    content, rest = quality.dealt(texts)
+    assert content.decode().split("\n") == [texts[0], texts[2]] and rest == [texts[1], *texts[3:]]
+    assert quality.dealt([]) == (b" " * 8, [])
+
+
 def test_shares_are_dealt_anew_when_a_source_is_full(spark):
     sizes = spark.createDataFrame([("a", 10, 3.0), ("b", 100, 1.0), ("c", 100, 2.0)], "source string, source_size long, weight double")
     targets = {r["source"]: r["target"] for r in mixing.share_out(sizes).collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketbars.llm import graph_search, maxscore, vector_search
@@ -35,6 +36,19 @@ def test_graph_finds_most_neighbours(spark, monkeypatch):
     assert hits >= 0.9 * 5 * 40 and 5 in found[0]
 
 
+def test_shorter_vectors_count_as_filled_with_zeros(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 20)
+    draw = np.random.default_rng(6)
+    points = [draw.normal(size=size) for size in draw.integers(1, 6, 60)]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    unit = np.array([np.pad(p, (0, 5 - len(p))) / np.linalg.norm(p) for p in points])
+    found = graph_search.nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=3).collect()
+    assert len(found) == 6 * 3
+    for row in found:
+        others = np.delete(unit @ unit[row["query_id"]], row["query_id"])
+        assert row["score"] == pytest.approx(np.sort(others)[-row["rank"]]) == pytest.approx(unit[row["vec_id"]] @ unit[row["query_id"]])
+
+
 def test_unusable_vectors(spark):
     rows = [(None,), ([],), ([1.0, None],), ([float("nan")],), ([float("inf")],), ([0.0, 2.0],)]
     table = spark.createDataFrame(rows, "vector array<double>")
