@@ -25,9 +25,9 @@ MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 # Distinct words whose ids a Python process remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 # Characters of new words merged at once.
-MERGED_AT_ONCE = 2_000_000
+MERGED_AT_ONCE = 500_000
 
 
 class PieceEncoder:
