@@ -73,22 +73,25 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
 
 
-def cell_starts(df: DataFrame, column: str, cells: int) -> list:
-    """Smallest values of up to `cells` ranges of a column that hold about as many rows each.
+def cell_starts(df: DataFrame, column: str, cells: int) -> list[tuple[int, object]]:
+    """Up to `cells` ranges of a column: the cell of each and its smallest value.
 
+    A range's cell tells which part of all rows comes before it.  So a column of
+    few values reaches over the whole axis too, and has its share in the cuts.
     Works for any type with an order.  Only these values reach the driver.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
     counts = saved(counts, "cell-values")
     total = counts.agg(F.sum("n")).first()[0] or 0
     before = running_totals(counts, ["value"], {"before": F.col("n")}, "cell-order")
-    cell = F.floor(F.col("before") * cells / F.lit(max(total, 1)))
-    return sorted(row[0] for row in before.groupBy(cell.alias("cell")).agg(F.min("value")).select("min(value)").collect())
+    cell = F.floor(F.col("before") * cells / F.lit(max(total, 1))).cast("int")
+    starts = before.groupBy(cell.alias("cell")).agg(F.min("value").alias("start")).collect()
+    return sorted(((row["cell"], row["start"]) for row in starts), key=lambda start: start[0])
 
 
-def cell_of(column: Column, starts: list) -> Column:
-    """Number of the range a value lies in; 0 for null."""
-    later = [F.when(column >= F.lit(start), 1).otherwise(0) for start in starts[1:]]
+def cell_of(column: Column, starts: list[tuple[int, object]]) -> Column:
+    """Cell of the range a value lies in; 0 for null."""
+    later = [F.when(column >= F.lit(start), cell - before).otherwise(0) for (before, _), (cell, start) in zip(starts, starts[1:])]
     return reduce(lambda x, y: x + y, later, F.lit(0))
 
 
@@ -101,7 +104,7 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], size: str, key: str, sh
     curve order.  Rows of one cell are ordered by `key`.
     """
     cells = [cell_of(F.col(d), cell_starts(df, d, 1 << bits)) for d in dimensions]
-    placed = df.withColumn("curve", hilbert_index(cells, bits))
+    placed = saved(df.withColumn("curve", hilbert_index(cells, bits)), "curve-index")
     placed = saved(running_totals(placed, ["curve", *dimensions, key], {"before": F.col(size), "place": F.lit(1)}, "curve-order"), "curve")
     total = placed.agg(F.sum(size)).first()[0] or 1
     middle = (F.col("before") * 2 + F.col(size)) * shards
