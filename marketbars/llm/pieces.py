@@ -207,17 +207,20 @@ def encoder(model: bytes) -> PieceEncoder:
 def encode_documents(docs: DataFrame, model: bytes, column: str = "text") -> DataFrame:
     """Add `ids`, the ids of every whole text, and `decoded`, the text these ids stand for.
 
-    A null text counts as empty and has no ids.
+    A null text counts as empty and has no ids.  Copies of a text that stand
+    near each other, as in a mix that repeats documents, are encoded once.
     """
 
     def work():
         coder = encoder(model)
 
         def compute(texts: list[str]) -> list[pa.Array]:
-            ids = coder.encode(texts)
+            distinct = list(dict.fromkeys(texts))
+            encoded = dict(zip(distinct, coder.encode(distinct), strict=True))
+            decoded = {text: coder.decode(row.tolist()) if len(row) else "" for text, row in encoded.items()}
+            ids = [encoded[text] for text in texts]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            decoded = [coder.decode(row.tolist()) if len(row) else "" for row in ids]
-            return [pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(decoded, pa.string())]
+            return [pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array([decoded[text] for text in texts], pa.string())]
 
         return compute
 
