@@ -30,8 +30,12 @@ from marketbars.sources.tables import read_table
 
 # Bytes of context.
 DEPTH = 5
-# Contexts are dealt to tasks by so many of their last bytes.
+# Contexts with so many last bytes in common form a subtree; subtrees are dealt to tasks.
+FAR = 3
+# The nodes on top of the subtrees are dealt by so many last bytes, and what lies above these is mixed in one task.
 NEAR = 2
+# Distinct contexts with a byte behind them that a task handles at once, on average.
+ITEMS_AT_ONCE = 1 << 18
 BLOCK_BYTES = 16 << 20
 # Text of a block whose contexts are sorted at once.
 PART_BYTES = 2 << 20
@@ -145,8 +149,39 @@ class Level:
         return p + left * self.share * self.one, left * (1 - self.share)
 
 
-def subtree(items: np.ndarray, n: np.ndarray) -> tuple[list[Level], np.ndarray, np.ndarray]:
-    """Levels from DEPTH up to NEAR bytes of context; per item its eight nodes in the first one, and its bits."""
+NODES = "key long, zeros double, ones double, weighted double, share double"
+STARTS = "key long, p double, remaining double"
+
+
+def climb(nodes: Level, length: int, top: int) -> list[Level]:
+    """The levels from these nodes, with `length` bytes of context, up to those with `top` bytes."""
+    levels = [nodes]
+    for shorter in range(length - 1, top - 1, -1):
+        levels.append(levels[-1].above(shorter))
+    return levels
+
+
+def descend(levels: list[Level], start: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """What `Level.below` gives for the first of the levels; `start` holds it for the last one."""
+    order = np.argsort(start["key"].to_numpy())
+    p, left = start["p"].to_numpy()[order], start["remaining"].to_numpy()[order]
+    for level in reversed(levels[:-1]):
+        p, left = level.below(p, left)
+    return p, left
+
+
+def node_table(nodes: Level) -> pa.Table:
+    return pa.table({name: getattr(nodes, name) for name in ("key", "zeros", "ones", "weighted", "share")})
+
+
+def sorted_nodes(table: pa.Table) -> Level:
+    """Nodes of a table in the order of their keys, as every other level has them."""
+    table = table.sort_by("key")
+    return Level(*[table[name].to_numpy() for name in ("key", "zeros", "ones", "weighted", "share")])
+
+
+def subtrees(items: np.ndarray, n: np.ndarray) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """Levels from DEPTH up to FAR bytes of context; per item its eight nodes in the first one, and its bits."""
     places = np.arange(8)
     byte = items[:, None] & 255
     bits = (byte >> (7 - places)) & 1
@@ -157,39 +192,39 @@ def subtree(items: np.ndarray, n: np.ndarray) -> tuple[list[Level], np.ndarray,
     zeros = np.bincount(node.ravel(), (n[:, None] * (1 - bits)).ravel(), len(key))
     own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
     # At the deepest level there is nothing to mix with.
-    levels = [Level(key, zeros, ones, own, np.ones(len(key)))]
-    for length in range(DEPTH - 1, NEAR - 1, -1):
-        levels.append(levels[-1].above(length))
-    return levels, node, bits
+    return climb(Level(key, zeros, ones, own, np.ones(len(key))), DEPTH, FAR), node, bits
+
+
+def far_nodes(table: pa.Table) -> pa.Table:
+    """The topmost level of some subtrees."""
+    return node_table(subtrees(table["item"].to_numpy(), table["n"].to_numpy())[0][-1])
 
 
 def near_nodes(table: pa.Table) -> pa.Table:
-    """The topmost level of one subtree."""
-    top = subtree(table["item"].to_numpy(), table["n"].to_numpy())[0][-1]
-    return pa.table({name: getattr(top, name) for name in ("key", "zeros", "ones", "weighted", "share")})
+    """The level with NEAR bytes of context above that of the subtrees."""
+    return node_table(climb(sorted_nodes(table), FAR, NEAR)[-1])
 
 
 def tree_top(table: pa.Table) -> pa.Table:
-    """Mix the levels above the subtrees: what these start with."""
-    nodes = Level(*[table[name].to_numpy() for name in ("key", "zeros", "ones", "weighted", "share")])
-    levels = [nodes]
-    for length in range(NEAR - 1, -1, -1):
-        levels.append(levels[-1].above(length))
-    root = levels.pop()
-    p, left = root.share * root.one, 1 - root.share
-    for level in reversed(levels):
-        p, left = level.below(p, left)
-    return pa.table({"near": nodes.key >> 8, "key": nodes.key, "p": p, "remaining": left})
+    """Mix the levels above the near nodes: what these start with."""
+    levels = climb(sorted_nodes(table), NEAR, 0)
+    root = levels[-1]
+    p, left = descend(levels, pa.table({"key": root.key, "p": root.share * root.one, "remaining": 1 - root.share}))
+    return pa.table({"key": levels[0].key, "p": p, "remaining": left})
+
+
+def far_starts(nodes: pa.Table, start: pa.Table) -> pa.Table:
+    """What the subtrees start with, from what the near nodes above them have."""
+    levels = climb(sorted_nodes(nodes), FAR, NEAR)
+    p, left = descend(levels, start)
+    return pa.table({"key": levels[0].key, "p": p, "remaining": left})
 
 
 def subtree_values(counts: pa.Table, start: pa.Table) -> pa.Table:
-    """log10 probability of each byte of one subtree in its context."""
+    """log10 probability of each byte of some subtrees in its context."""
     items = counts["item"].to_numpy()
-    levels, node, bits = subtree(items, counts["n"].to_numpy())
-    order = np.argsort(start["key"].to_numpy())
-    p, left = start["p"].to_numpy()[order], start["remaining"].to_numpy()[order]
-    for level in reversed(levels[:-1]):
-        p, left = level.below(p, left)
+    levels, node, bits = subtrees(items, counts["n"].to_numpy())
+    p = descend(levels, start)[0]
     return pa.table({"item": items, "value": np.log10(np.where(bits == 1, p[node], 1 - p[node])).sum(axis=1)})
 
 
@@ -197,15 +232,24 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
     """log10 probability of each byte in its context: item, value.
 
     `counts` has an item, a byte with the DEPTH bytes before it as one number,
-    and its count `n` in the training texts, which may be 0.  Contexts with the
-    same last NEAR bytes form a subtree, which one task handles.  What lies
-    above these is small: at most 256 ** NEAR contexts.
+    and its count `n` in the training texts, which may be 0.  The tree is mixed
+    from its leaves to its root and read from the root to the leaves, both in
+    three steps.  Every task has whole subtrees, by a hash of the last bytes of
+    their contexts.  With more texts there are more tasks, not larger ones: a
+    subtree has at most 256 ** (DEPTH - FAR) contexts, and the last step, which
+    one task does, 256 ** NEAR.
     """
-    near = F.shiftright("item", 8).bitwiseAND((1 << (8 * NEAR)) - 1).alias("near")
-    dealt = counts.select("item", "n", near)
-    nodes = dealt.groupBy("near").applyInArrow(near_nodes, "key long, zeros double, ones double, weighted double, share double")
-    top = saved(nodes.groupBy(F.lit(0).alias("all")).applyInArrow(tree_top, "near long, key long, p double, remaining double"), "contexts")
-    return dealt.groupBy("near").cogroup(top.groupBy("near")).applyInArrow(subtree_values, "item long, value double")
+    tasks = max(1, -(-counts.count() // ITEMS_AT_ONCE))
+
+    def dealt(df: DataFrame, context: str, length: int) -> DataFrame:
+        ending = F.shiftright(context, 8).bitwiseAND((1 << (8 * length)) - 1)
+        return df.withColumn("task", F.pmod(F.xxhash64(ending), F.lit(tasks)).cast("int"))
+
+    leaves = dealt(counts.select("item", "n"), "item", FAR).groupBy("task")
+    nodes = dealt(saved(leaves.applyInArrow(far_nodes, NODES), "context-nodes"), "key", NEAR).groupBy("task")
+    top = nodes.applyInArrow(near_nodes, NODES).groupBy(F.lit(0).alias("all")).applyInArrow(tree_top, STARTS)
+    starts = nodes.cogroup(dealt(saved(top, "contexts"), "key", NEAR).groupBy("task")).applyInArrow(far_starts, STARTS)
+    return leaves.cogroup(dealt(starts, "key", FAR).groupBy("task")).applyInArrow(subtree_values, "item long, value double")
 
 
 def block_scores(texts: pa.Table, values: pa.Table, unknown: float) -> pa.Table:
@@ -244,7 +288,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     training = dealt.select("block", "text", (~F.col("held_out")).alias("trains"))
     counts = saved(training.groupBy("block").applyInArrow(block_counts, "block int, item long, n long"), "text-counts")
     totals = saved(counts.groupBy("item").agg(F.sum("n").alias("n")), "text-totals")
