@@ -12,13 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import indicators as X
 from marketbars.functions.formatting import label
 from marketbars.functions.periods import period_window
-from marketbars.schema import GOLD_COLUMNS
 
 SNAPSHOT_METRICS = ["rsi_14", "volatility_30d", "sma_50"]
 SNAPSHOT_COLUMNS = ["ticker", "last_close", "prev_close", "change_pct", *SNAPSHOT_METRICS]
@@ -98,10 +97,11 @@ def snapshot_history(gold: DataFrame, key: str = "ticker", order: str = "date")
 
 def format_snapshot(snapshot: DataFrame) -> DataFrame:
     """Display labels: '$' price, '%' change, RSI, volatility in %, '$' 50-row average."""
-    return snapshot.select("ticker", *_labels())
+    return snapshot.select("ticker", *snapshot_labels())
 
 
-def _labels():
+def snapshot_labels() -> list[Column]:
+    """The labels of a snapshot's numbers, as columns over these numbers."""
     return [
         label(F.col("last_close"), prefix="$").alias("price_label"),
         label(F.col("change_pct"), suffix="%").alias("change_label"),
@@ -113,7 +113,7 @@ def _labels():
 
 def snapshot_report(snapshot: DataFrame) -> DataFrame:
     """Snapshot numbers followed by their labels, one row per ticker."""
-    return snapshot.select(*SNAPSHOT_COLUMNS, *_labels())
+    return snapshot.select(*SNAPSHOT_COLUMNS, *snapshot_labels())
 
 
 def recent_rows(gold: DataFrame, n: int = 100, key: str = "ticker", order: str = "date") -> DataFrame:
@@ -227,7 +227,3 @@ def top_movers(snapshot: DataFrame, n: int = 10) -> DataFrame:
     up = top_by(snapshot, "change_pct", n, descending=True).withColumn("direction", F.lit("up"))
     down = top_by(snapshot, "change_pct", n, descending=False).withColumn("direction", F.lit("down"))
     return up.unionByName(down).select("direction", "rank", "ticker", "change_pct")
-
-
-def gold_columns_only(gold: DataFrame) -> DataFrame:
-    return gold.select(*GOLD_COLUMNS)

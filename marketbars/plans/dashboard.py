@@ -2,41 +2,40 @@
 
 The page has four parts: headline labels, the price chart with its
 moving-average overlays, the RSI series with its 70/30 zones, and the
-newest 100 rows.  `dashboard_sections` returns them separately, as a UI
-would consume them; `ticker_dashboard` lays them side by side in one table
-with a row per Gold row of the ticker.
+newest 100 rows.  They lie side by side in one table with a row per Gold row
+of the ticker, which one pass over the ticker's rows gives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions import indicators as X
 from marketbars.operators import serving
 from marketbars.sources.store import scan_ticker
 
 
-def dashboard_sections(gold: DataFrame, ticker: str, recent: int = 100) -> dict[str, DataFrame]:
-    mine = scan_ticker(gold, ticker)
-    snapshot = serving.latest_snapshot(mine)
-    return {
-        "headline": serving.snapshot_report(snapshot),
-        "chart": serving.price_chart_series(mine),
-        "rsi": serving.rsi_bands(mine),
-        "recent": serving.recent_rows(mine, recent),
-    }
-
-
 def ticker_dashboard(gold: DataFrame, ticker: str, recent: int = 100) -> DataFrame:
-    """Chart and RSI series per date, the newest-rows position, and the headline labels."""
-    parts = dashboard_sections(gold, ticker, recent)
-    chart = parts["chart"]
-    zones = parts["rsi"].select("ticker", "date", "rsi_14", "zone")
-    pos = parts["recent"].select("ticker", "date", F.col("pos").alias("recent_pos"))
-    labels = parts["headline"].select("ticker", *serving.LABEL_COLUMNS)
+    """Chart and RSI series per date, the newest-rows position, and the headline labels.
+
+    The labels are those of the ticker's last day and stand in every row.
+    """
+    mine = scan_ticker(gold, ticker)
+    chart = serving.price_chart_series(mine).columns
+    history = Window.partitionBy("ticker").orderBy("date")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    change = X.percent_change(F.col("close"), F.lag("close").over(history))
+    days = serving.default_missing_metrics(mine).withColumns({"last_close": F.col("close"), "change_pct": change})
+    position = F.row_number().over(history) - F.greatest(F.count("*").over(whole) - recent, F.lit(0))
     return (
-        chart.join(zones, ["ticker", "date"])
-        .join(pos, ["ticker", "date"], "left")
-        .join(labels, "ticker", "left")
+        days.select("*", *serving.snapshot_labels())
+        .select(
+            *chart,
+            "rsi_14",
+            X.rsi_zone(F.col("rsi_14")).alias("zone"),
+            F.when(position > 0, position).cast("int").alias("recent_pos"),
+            *[F.last(name).over(whole).alias(name) for name in serving.LABEL_COLUMNS],
+        )
         .orderBy("date")
     )

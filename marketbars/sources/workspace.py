@@ -44,13 +44,6 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[app]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` usable: point the context at the shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(posixpath.join(shared_root(spark), "rdd-checkpoints"))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of `job`; writers create it on demand."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
