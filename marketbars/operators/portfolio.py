@@ -84,20 +84,18 @@ def least_risk_mix(returns: DataFrame, days: int) -> Mix | None:
     one column per day and those that join reach the driver.
     """
     held: dict[str, np.ndarray] = {}
+    best: Mix | None = None
     per_ticker = returns.groupBy("ticker")
     score = F.var_samp("daily_return")
     while True:
         cheapest = per_ticker.agg(score.alias("score")).orderBy("score", "ticker").limit(JOINING).collect()
         if not cheapest:
             return None
-        if held:
-            moves = mix - mix.mean()
-            variance = moves @ moves / (days - 1)
+        joining = [row["ticker"] for row in cheapest]
+        if best is not None:
             joining = [row["ticker"] for row in cheapest if row["score"] < variance * (1 - TOLERANCE) and row["ticker"] not in held]
             if not joining:
-                return Mix(dict(zip(held, weights.tolist(), strict=True)), float(np.sqrt(variance * TRADING_DAYS)))
-        else:
-            joining = [row["ticker"] for row in cheapest]
+                return best
         columns = {ticker: np.zeros(days) for ticker in joining}
         for row in returns.where(F.col("ticker").isin(joining)).collect():
             columns[row["ticker"]][row["day"]] = row["daily_return"]
@@ -107,6 +105,14 @@ def least_risk_mix(returns: DataFrame, days: int) -> Mix | None:
         held = {ticker: column for (ticker, column), weight in zip(held.items(), weights, strict=True) if weight > 0}
         weights = weights[weights > 0]
         mix = np.column_stack(list(held.values())) @ weights
+        moves = mix - mix.mean()
+        variance = moves @ moves / (days - 1)
+        volatility = float(np.sqrt(variance * TRADING_DAYS))
+        if best is not None and not volatility < best.volatility:
+            # Tickers that join always lower the risk, unless all that is left of it is rounding:
+            # more tickers than days can cancel each other's moves completely.
+            return best
+        best = Mix(dict(zip(held, weights.tolist(), strict=True)), volatility)
         # Covariance of a ticker with the mix: its returns weighted by how far the mix was from its mean.
-        apart = F.array(*[F.lit(float(move)) for move in (mix - mix.mean()) / (days - 1)])
+        apart = F.array(*[F.lit(float(move)) for move in moves / (days - 1)])
         score = F.sum(F.col("daily_return") * F.get(apart, F.col("day")))

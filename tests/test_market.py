@@ -81,6 +81,15 @@ def test_no_ticker_outside_the_mix_would_lower_its_risk(spark, monkeypatch):
     assert portfolio.least_risk_mix(returns.limit(0), 40) is None
 
 
+def test_more_tickers_than_days_can_cancel_all_risk(spark):
+    draw = random.Random(3)
+    rows = [(f"T{ticker:03}", day, draw.gauss(0, 0.01)) for ticker in range(200) for day in range(8)]
+    returns = spark.createDataFrame(rows, "ticker string, day int, daily_return double").coalesce(2).cache()
+    mix = portfolio.least_risk_mix(returns, 8)
+    assert sum(mix.weights.values()) == pytest.approx(1) and min(mix.weights.values()) > 0
+    assert mix.volatility < 1e-12
+
+
 def test_forecasts_beat_the_last_volatility_and_know_nothing_later(spark, scratch_dir):
     draw = random.Random(4)
     series = {}
