@@ -331,3 +331,20 @@ def test_batched_refresh_builds_gold_for_stored_tickers_in_every_batch(spark, sc
     assert counts == {"P": 3, "Q": 3, "R": 3, "S": 3, "T": 3, "U": 3, "V": 4}
     batches = {r["b"] for r in spark.createDataFrame([(t,) for t in counts], "ticker string").select(runs.ticker_batch(4).alias("b")).collect()}
     assert len(batches) > 1
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw")
+    store.write_bars(bars(spark, {f"T{i}": 1 for i in range(70)}), path)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.sparkContext.setJobGroup("listing", "opening a store")
+    try:
+        opened = store.read_bars(spark, path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before
+    assert opened.count() == 70
