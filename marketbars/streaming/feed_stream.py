@@ -189,25 +189,25 @@ class FrameApplier:
         refused = winners.where(~F.col("accepted"))
         new_rows = plan.bars.join(accepted, "ticker", "left_semi")
         base = spark.read.schema(BAR_SCHEMA).parquet(s.base)
-        base_rows = base.join(refused.select("ticker"), "ticker", "left_semi").select(*new_rows.columns)
+        base_rows = base.where(F.col("date").isNotNull()).join(refused.select("ticker"), "ticker", "left_semi")
+        # Whole histories, so that Gold and the snapshot need nothing from the stores.
+        history = scratch.keep(new_rows.unionByName(base_rows))
         # Without a base history, a refused ticker loses what an older frame brought.
-        without_history = withdrawn(refused.join(base_rows.select("ticker"), "ticker", "left_anti"))
-        write_bars(new_rows.unionByName(base_rows).unionByName(without_history, allowMissingColumns=True), s.raw)
+        without_history = scratch.keep(withdrawn(refused.join(history.select("ticker"), "ticker", "left_anti")))
+        write_bars(history.unionByName(without_history, allowMissingColumns=True), s.raw)
         set_aside = frames.join(refused.select(*FRAME_KEY), FRAME_KEY, "left_semi")
         unusable = feed_quarantine(set_aside, scratch.keep)
         unusable.write.mode("overwrite").parquet(posixpath.join(s.quarantine, f"batch_id={batch_id}"))
-        changed = winners.select("ticker")
-        fresh_gold = gold_metrics(read_bars(spark, s.raw).join(changed, "ticker", "left_semi"))
+        fresh_gold = scratch.keep(gold_metrics(history))
         write_gold(fresh_gold.unionByName(without_history, allowMissingColumns=True), s.gold)
-        self._upsert_snapshot(changed, scratch)
+        self._upsert_snapshot(winners.select("ticker"), serving.latest_snapshot(fresh_gold), scratch)
         # Last of all: a frame counts as applied only when every store has it.
         append_frame_log(winners, s.frame_log)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             compact_frame_log(spark, s.frame_log)
 
-    def _upsert_snapshot(self, changed: DataFrame, scratch: Scratch) -> None:
+    def _upsert_snapshot(self, changed: DataFrame, fresh: DataFrame, scratch: Scratch) -> None:
         s, spark = self.stores, changed.sparkSession
-        fresh = serving.latest_snapshot(read_gold(spark, s.gold).join(changed, "ticker", "left_semi"))
         touched = changed.select(snapshot_bucket().alias("bucket")).distinct()
         others = _snapshot_rows(spark, s.snapshot).join(touched, "bucket", "left_semi").join(changed, "ticker", "left_anti")
         merged = scratch.keep(others.select(*fresh.columns).unionByName(fresh))
