@@ -44,7 +44,12 @@ def learn_volatility(bars: DataFrame, before: str) -> PipelineModel:
         VectorAssembler(inputCols=[f"{name}_filled" for name in FEATURES], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="actual", predictionCol="forecast", regParam=1e-6),
     ]
-    return Pipeline(stages=stages).fit(known)
+    # Every stage reads all rows, at times more than once; the windows behind them are computed only once.
+    known = known.select(*FEATURES, "actual").persist()
+    try:
+        return Pipeline(stages=stages).fit(known)
+    finally:
+        known.unpersist()
 
 
 def forecast_volatility(bars: DataFrame, model: PipelineModel) -> DataFrame:
