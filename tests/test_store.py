@@ -61,6 +61,17 @@ def test_named_tickers_are_read_from_their_own_folders(spark, scratch_dir):
     assert store.read_bars(spark, path, ["NONE"]).count() == store.read_bars(spark, path, []).count() == 0
 
 
+def test_many_short_histories_are_written_by_several_tasks(spark, scratch_dir):
+    short = bars(spark, {f"T{i}": 1 for i in range(64)})
+    for write in (store.write_partitioned, store.append_partitioned):
+        path = os.path.join(scratch_dir, write.__name__)
+        write(short, path, BAR_COLUMNS)
+        files = [os.path.basename(file) for file in glob.glob(os.path.join(path, "ticker=*", "*.parquet"))]
+        assert len(files) == 64
+        # A file's name holds the number of the task that wrote it.
+        assert len({name.split("-")[1] for name in files}) > 8
+
+
 def test_withdrawn_history_reads_as_none(spark, scratch_dir):
     path = os.path.join(scratch_dir, "raw")
     both = bars(spark, {"A": 3, "B": 2})
