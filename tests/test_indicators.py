@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -150,3 +151,10 @@ def test_bad_price_leaves_no_trace_beyond_its_frame(spark, bad):
     means = [r["sma_20"] for r in df.orderBy("date").collect()]
     assert means[0] == 5.0
     assert means[21:] == [5.0] * 11
+
+
+def test_no_frame_is_wider_than_its_averages_need(spark):
+    """Every row of a frame is read again for every bar, so wide averages are put together from short sums."""
+    plan = ind.moving_averages(bars_from_closes(spark, {"A": [1.0, 2.0]}))._jdf.queryExecution().executedPlan().toString()
+    widths = {int(rows) for rows in re.findall(r"specifiedwindowframe\(RowFrame, -(\d+), currentrow", plan)}
+    assert widths == {9}
