@@ -73,6 +73,21 @@ def test_identical_rows_once_conflicts_reject_the_ticker(spark):
     assert sorted((r["ticker"], r["reason"]) for r in q) == [("A", "bad_date"), ("B", "conflict"), ("B", "conflict")]
 
 
+def test_plan_is_the_same_when_only_shared_days_are_compared(spark):
+    # Made-up frames: copies, a conflict, undated rows, and two calls of C under one id that disagree on a day.
+    rows = frame_rows(1, "A", 10, 10, ["2024-01-01", "2024-01-01", "2024-01-02", "N/A"], close=NAN)
+    rows += frame_rows(2, "B", 10, 10, ["2024-01-01", "2024-01-02"]) + frame_rows(2, "B", 10, 10, ["2024-01-01"], close=99.0)
+    rows += frame_rows(3, "C", 10, 10, ["2024-01-01"]) + frame_rows(3, "C", 20, 20, ["2024-01-01"], close=99.0)
+    rows += frame_rows(4, "D", 10, 10, ["2024-01-03", "2024-01-01"]) + frame_rows(5, "E", 10, 10, [None])
+    df = spark.createDataFrame(rows, FEED_SCHEMA)
+    one, other = plan_refresh(df), plan_refresh(df, frames=feed.frame_catalog(df))
+    for name in one._fields:
+        a, b = getattr(one, name), getattr(other, name)
+        assert a.columns == b.columns or name == "raw"
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.select(a.columns).collect())), name
+    assert sorted(r["ticker"] for r in other.rejected.collect()) == ["B", "C"]
+
+
 def test_nan_equals_nan_for_conflicts_and_repeats(spark):
     rows = frame_rows(1, "A", 10, 10, ["2024-01-01"], close=NAN) * 2
     df = spark.createDataFrame(rows, FEED_SCHEMA)

@@ -74,6 +74,7 @@ def test_feed_is_read_once_for_its_frames_once_for_new_bars_and_once_for_bad_row
     catalogue, new_bars, bad_rows = [text for text in plans if "bar_feed.parquet" in text]
     assert "adj_close" not in catalogue
     assert "BroadcastHashJoin" in new_bars and "SortMergeJoin" not in new_bars
+    assert "hashpartitioning" not in new_bars
     assert "BroadcastHashJoin" in bad_rows and "hashpartitioning" not in bad_rows
     plans.clear()
     plans.append(plan_text(feed.fetch_summary(rows, keep)))
