@@ -14,6 +14,8 @@ batch refresh over everything landed so far, whatever the landing order:
   newer frame with conflicting rows, or without any readable date, is
   quarantined and the ticker goes back to its base history (the store the stream started from).
 * Gold and the snapshot are recomputed only for tickers that changed.
+* Many tickers change with every micro-batch, so they share files in the raw
+  store and in Gold: a batch writes a few files, not two per ticker.
 
 Progress is tracked by the stream's checkpoint, so a restart neither
 reprocesses finished batches nor loses landed files.
@@ -32,7 +34,8 @@ from marketbars.operators import serving
 from marketbars.operators.feed import FRAME_KEY, feed_quarantine, newer_key
 from marketbars.operators.indicators import gold_metrics
 from marketbars.operators.refresh import plan_refresh
-from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA
+from marketbars.schema import BAR_SCHEMA, FEED_SCHEMA, GOLD_SCHEMA
+from marketbars.sources.shared_store import gather_histories, is_shared, start_shared_store
 from marketbars.sources.store import read_bars, read_gold, withdrawn, write_bars, write_gold
 from marketbars.sources.workspace import Scratch
 
@@ -48,7 +51,7 @@ FRAME_LOG_SCHEMA = T.StructType(
 
 SNAPSHOT_BUCKETS = 16
 LOG_BUCKETS = 64
-# Every this many micro-batches the frame log is rewritten to one entry per ticker.
+# Every this many micro-batches the frame log is rewritten to one entry per ticker, and replaced histories are dropped.
 COMPACT_EVERY = 50
 
 
@@ -149,6 +152,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def initialise_stores(spark: SparkSession, stores: StreamStores, base: DataFrame) -> None:
     """Start from a base history: raw store, its Gold and its snapshot."""
+    start_shared_store(spark, stores.raw)
+    start_shared_store(spark, stores.gold)
     write_bars(base, stores.raw)
     write_gold(gold_metrics(read_bars(spark, stores.raw)), stores.gold)
     write_snapshot(serving.latest_snapshot(read_gold(spark, stores.gold)), stores.snapshot)
@@ -205,6 +210,9 @@ class FrameApplier:
         append_frame_log(winners, s.frame_log)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             compact_frame_log(spark, s.frame_log)
+            for path, schema in ((s.raw, BAR_SCHEMA), (s.gold, GOLD_SCHEMA)):
+                if is_shared(spark, path):
+                    gather_histories(spark, path, schema)
 
     def _upsert_snapshot(self, changed: DataFrame, fresh: DataFrame, scratch: Scratch) -> None:
         s, spark = self.stores, changed.sparkSession
