@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ FRAME = ["fetch_id", "ticker", "fetched_at"]
 VALUES = ["open", "high", "low", "close", "volume"]
 # Frames of one day are compared among themselves first, so a ticker fetched very often is no single task's work.
 CHUNK = "day"
+# Rows of the feed that one task compares, so a task needs no more memory when the feed grows.
+ROWS_PER_TASK = 250_000
 
 
 def bar_versions(feed: DataFrame) -> DataFrame:
@@ -24,12 +27,16 @@ def bar_versions(feed: DataFrame) -> DataFrame:
     Frames count in the order of their calls, however late they landed.  Frames
     that contradict themselves on any day are ignored; so are undated rows.
     """
-    days = day_groups(conform_bars(feed).where(F.col("date").isNotNull()), FRAME)
+    tasks = max(feed.sparkSession.sparkContext.defaultParallelism, math.ceil(feed.count() / ROWS_PER_TASK))
+    # Whole frames are dealt out once, for the comparison of their rows and for their verdict.
+    dated = conform_bars(feed).where(F.col("date").isNotNull()).repartition(tasks, *FRAME)
+    days = day_groups(dated, FRAME)
     # A frame has few days, so its verdict needs no second reading of the feed.
     sound = days.withColumn("_sound", F.min("agrees").over(Window.partitionBy(*FRAME))).where("_sound")
     rows = sound.select("ticker", "date", *VALUES, "fetch_id", F.col("fetched_at").alias("valid_from"))
-    changed = _changes(rows.withColumn("_chunk", F.date_trunc(CHUNK, "valid_from")), "ticker", "date", "_chunk")
-    changed = _changes(changed.drop("_chunk"), "ticker", "date")
+    chunk = ["ticker", "date", "_chunk"]
+    changed = _changes(rows.withColumn("_chunk", F.date_trunc(CHUNK, "valid_from")).repartition(tasks, *chunk), *chunk)
+    changed = _changes(changed.drop("_chunk").repartition(tasks, "ticker", "date"), "ticker", "date")
     order = Window.partitionBy("ticker", "date").orderBy("valid_from", "fetch_id")
     return changed.select(
         "ticker",

@@ -112,3 +112,12 @@ def test_forecasts_beat_the_last_volatility_and_know_nothing_later(spark, scratc
     again = forecast.forecast_volatility(earlier, forecast.learn_volatility(earlier, day)).where(F.col("date") >= day)
     then = {(r["ticker"], r["date"]): r["forecast"] for r in found.collect()}
     assert all(r["forecast"] == pytest.approx(then[r["ticker"], r["date"]]) for r in again.collect())
+
+
+def test_versions_are_compared_by_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    called = dt.datetime(2025, 1, 1)
+    rows = [(i, f"T{i}", "2024-06-03", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, called, called) for i in range(400)]
+    found = versions.bar_versions(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == 400
