@@ -6,8 +6,11 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from marketbars.operators.indicators import gold_metrics
+from marketbars.plans import jobs
 from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA
 from marketbars.sources import store
 from marketbars.sources.shared_store import gather_histories, start_shared_store, write_shared
@@ -56,3 +59,14 @@ def test_files_of_a_stream_do_not_grow_with_its_tickers(spark, scratch_dir):
     for path in (stores.raw, stores.gold):
         assert len(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True)) < 50
     assert store.read_gold(spark, stores.gold).count() == 600
+
+
+@pytest.mark.parametrize("job", ["analyse_backlog"])
+def test_jobs_write_few_files_for_many_tickers(spark, scratch_dir, monkeypatch, job):
+    stores = [os.path.join(scratch_dir, name) for name in ("raw", "gold")]
+    monkeypatch.setattr(jobs, "_run_stores", lambda *_: tuple(stores))
+    stored = bars(spark, [f"T{i}" for i in range(100)], 1.0)
+    stored.write.parquet(os.path.join(scratch_dir, "stored_bars.parquet"))
+    gold_metrics(stored.where("ticker <> 'T7'")).write.parquet(os.path.join(scratch_dir, "saved_gold.parquet"))
+    assert getattr(jobs, job)(spark, scratch_dir).count() == 200
+    assert len(glob.glob(os.path.join(stores[0], "**", "*.parquet"), recursive=True)) < 50
