@@ -61,12 +61,15 @@ def test_files_of_a_stream_do_not_grow_with_its_tickers(spark, scratch_dir):
     assert store.read_gold(spark, stores.gold).count() == 600
 
 
-@pytest.mark.parametrize("job", ["analyse_backlog"])
+@pytest.mark.parametrize("job", ["analyse_backlog", "provider_to_gold"])
 def test_jobs_write_few_files_for_many_tickers(spark, scratch_dir, monkeypatch, job):
     stores = [os.path.join(scratch_dir, name) for name in ("raw", "gold")]
     monkeypatch.setattr(jobs, "_run_stores", lambda *_: tuple(stores))
     stored = bars(spark, [f"T{i}" for i in range(100)], 1.0)
     stored.write.parquet(os.path.join(scratch_dir, "stored_bars.parquet"))
     gold_metrics(stored.where("ticker <> 'T7'")).write.parquet(os.path.join(scratch_dir, "saved_gold.parquet"))
+    # Only how the stored bars are kept matters here, so no calls are made.
+    monkeypatch.setattr(jobs, "_answered", lambda *_: None)
+    monkeypatch.setattr(jobs.provider_runs, "analyse_replies", lambda _, raw, gold: store.read_bars(spark, raw))
     assert getattr(jobs, job)(spark, scratch_dir).count() == 200
     assert len(glob.glob(os.path.join(stores[0], "**", "*.parquet"), recursive=True)) < 50
